@@ -60,7 +60,12 @@ def audit_files(footers: DataFrame, contract: Sequence[str] = TRIP_CONTRACT) ->
 def schema_drift(footers: DataFrame, contract: Sequence[str] = TRIP_CONTRACT) -> DataFrame:
     """Files and batches per (column name, stored type), exposing renames, case changes and type drift."""
     pairs = footers.filter(F.col("column_names").isNotNull()).select(
-        F.explode(F.arrays_zip(F.col("column_names").alias("n"), F.col("column_types").alias("t"))).alias("p"),
+        F.explode(
+            F.arrays_zip(
+                F.col("column_names").alias("n"),
+                F.coalesce("column_types", F.array().cast("array<string>")).alias("t"),
+            )
+        ).alias("p"),
         "file_path",
         (F.col("batch_year") * 100 + F.col("batch_month")).alias("_batch"),
     )
