@@ -40,7 +40,6 @@ def plain_double_text(c: str | Column) -> Column:
     (``10000000``). Finite values only need this; NaN and infinities keep their text.
     """
     s = (F.col(c) if isinstance(c, str) else c).cast("string")
-    is_sci = s.rlike(_SCI)
     sign = F.regexp_extract(s, _SCI, 1)
     lead = F.regexp_extract(s, _SCI, 2)
     frac = F.regexp_replace(F.regexp_extract(s, _SCI, 3), "0+$", "")
@@ -52,8 +51,13 @@ def plain_double_text(c: str | Column) -> Column:
         flen <= exp, F.concat(sign, lead, frac, F.repeat(F.lit("0"), exp - flen))
     ).otherwise(F.concat(sign, lead, head, F.lit("."), tail))
     negative = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), lead, frac)
-    plain = F.when(is_sci, F.when(exp >= 0, positive).otherwise(negative)).otherwise(s)
-    return F.regexp_replace(plain, r"\.0$", "")
+    # The regular expressions run only for the rare scientific texts; the usual
+    # text just loses a trailing ".0" (a converted text never ends in ".0").
+    return (
+        F.when(s.contains("E"), F.when(exp >= 0, positive).otherwise(negative))
+        .when(s.endswith(".0"), F.substr(s, F.lit(1), F.length(s) - 2))
+        .otherwise(s)
+    )
 
 
 def key_text(c: Column, kind: str) -> Column:

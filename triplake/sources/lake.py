@@ -88,7 +88,10 @@ def replace_batches(
 
     Uses dynamic partition overwrite, so batches absent from ``df`` are untouched.
     ``empty_batches`` are batches the caller processed that produced no rows; their
-    old folders are replaced by empty ones.
+    old folders are replaced by empty ones. The rows are rebalanced on the batch
+    columns first: adaptive execution then writes files of the advisory size,
+    splitting a batch that holds a third of all rows over many tasks and merging
+    small batches, instead of every task writing a small file into every batch.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -96,6 +99,7 @@ def replace_batches(
     try:
         (
             _with_partition_columns(df)
+            .hint("rebalance", *PARTITION_COLUMNS)
             .write.mode("overwrite")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(base)
