@@ -10,9 +10,11 @@ which also cuts the lineage a lost executor would otherwise recompute.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,23 @@ def _batch_set(cond: Column | None = None) -> Column:
     return F.collect_set(b if cond is None else F.when(cond, b))
 
 
+def _observation_name(kind: str) -> str:
+    # Observations are looked up by name within a session, so each gets its own.
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
+def observed(obs: Observation) -> dict:
+    """The metrics of an observation, or an empty dict when nothing was observed.
+
+    Adaptive execution replaces a plan it proves empty (an empty shuffle, say)
+    by an empty relation, and the observation goes with it; that means zero rows.
+    """
+    try:
+        return dict(obs.get)
+    except Py4JJavaError:
+        return {}
+
+
 def _as_batches(rows) -> set[Batch]:
     return {(int(r["y"]), int(r["m"])) for r in rows or [] if r["y"] is not None and r["m"] is not None}
 
@@ -62,9 +81,9 @@ def write_batches(df: DataFrame, base: str, wanted: Iterable[Batch] = ()) -> tup
 
     Returns rows written and the batches that got rows, both observed during the write.
     """
-    obs = Observation("written")
+    obs = Observation(_observation_name("written"))
     lake_io.replace_batches(df.observe(obs, F.count(F.lit(1)).alias("rows"), _batch_set().alias("batches")), base)
-    metrics = obs.get
+    metrics = observed(obs)
     present = _as_batches(metrics.get("batches"))
     for y, m in sorted(set(wanted) - present):
         lake_io.replace_batch(df.limit(0), base, y, m)
@@ -84,24 +103,37 @@ def clean_batches(
     suspicious counts and the batches seen are observed during the writes.
     """
     classified = cleaning.classify(only_batches(trips, batches))
-    seen = Observation("input")
-    observed = classified.observe(
+    invalid = F.col(cleaning.INVALID_FLAG)
+    seen = Observation(_observation_name("input"))
+    # Observed on the input, above both filters: the Silver write scans every
+    # row, so this one observation carries all counts and batch sets.
+    counted = classified.observe(
         seen,
         F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(~F.col(cleaning.INVALID_FLAG) & F.col("is_suspicious")).alias("suspicious_rows"),
+        F.count_if(~invalid).alias("valid_rows"),
+        F.count_if(invalid).alias("quarantined_rows"),
+        F.count_if(~invalid & F.col("is_suspicious")).alias("suspicious_rows"),
         _batch_set().alias("batches"),
+        _batch_set(~invalid).alias("valid_batches"),
+        _batch_set(invalid).alias("invalid_batches"),
     )
-    valid_rows, silver_present = write_batches(cleaning.valid_rows(observed), lake.silver)
-    wanted = _as_batches(seen.get.get("batches")) | set(batches or ())
-    for y, m in sorted(wanted - silver_present):
-        lake_io.replace_batch(cleaning.valid_rows(classified).limit(0), lake.silver, y, m)
-    quarantined_rows, _ = write_batches(cleaning.quarantine_rows(classified, run_at), lake.quarantine, wanted)
+    lake_io.replace_batches(cleaning.valid_rows(counted), lake.silver)
+    m = observed(seen)
+    wanted = _as_batches(m.get("batches")) | set(batches or ())
+    empty = cleaning.valid_rows(classified).limit(0)
+    for y, mo in sorted(wanted - _as_batches(m.get("valid_batches"))):
+        lake_io.replace_batch(empty, lake.silver, y, mo)
+    quarantined = cleaning.quarantine_rows(classified, run_at)
+    if m.get("quarantined_rows", 0):
+        lake_io.replace_batches(quarantined, lake.quarantine)
+    for y, mo in sorted(wanted - _as_batches(m.get("invalid_batches"))):
+        lake_io.replace_batch(quarantined.limit(0), lake.quarantine, y, mo)
     return CleaningResult(
         batches=sorted(wanted),
-        input_rows=int(seen.get.get("input_rows", 0)),
-        valid_rows=valid_rows,
-        quarantined_rows=quarantined_rows,
-        suspicious_rows=int(seen.get.get("suspicious_rows", 0)),
+        input_rows=int(m.get("input_rows", 0)),
+        valid_rows=int(m.get("valid_rows", 0)),
+        quarantined_rows=int(m.get("quarantined_rows", 0)),
+        suspicious_rows=int(m.get("suspicious_rows", 0)),
         silver_path=lake.silver,
         quarantine_path=lake.quarantine,
     )
