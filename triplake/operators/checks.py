@@ -1,9 +1,10 @@
 """Declarative data-quality checks.
 
 A check returns its offending rows and passes when there are none. The
-suite counts failures of many checks in a few passes: all ``not_null``
-checks on one relation are fused into one aggregate, and each ``unique`` or
-``relationships`` check is one aggregation or one broadcast anti-join.
+suite counts failures of many checks in a few passes: the ``not_null`` and
+``relationships`` checks of one relation share a single scan (the parents'
+key sets are broadcast after a size check), and each ``unique`` check is one
+aggregation.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
@@ -23,14 +24,22 @@ def not_null_failures(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
 
 
-def unique_failures(df: DataFrame, column: str) -> DataFrame:
-    """(unique_field, n_records) for every non-NULL value held by more than one row."""
-    return (
+def unique_failures(df: DataFrame, column: str, hex_key: bool = False) -> DataFrame:
+    """(unique_field, n_records) for every non-NULL value held by more than one row.
+
+    With ``hex_key`` the column holds lower-case hex digests (the MD5 trip key):
+    it is grouped as binary, which halves the bytes every row sends through the
+    shuffle, and turned back into hex only for the failing values.
+    """
+    key = F.unhex(column) if hex_key else F.col(column)
+    counts = (
         df.filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("unique_field"))
+        .groupBy(key.alias("_k"))
         .agg(F.count(F.lit(1)).alias("n_records"))
         .filter(F.col("n_records") > 1)
     )
+    value = F.lower(F.hex("_k")) if hex_key else F.col("_k")
+    return counts.select(value.alias("unique_field"), "n_records")
 
 
 def accepted_values_failures(df: DataFrame, column: str, values: Iterable) -> DataFrame:
@@ -78,41 +87,70 @@ def not_null_rows(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
     )
 
 
-def run_checks(relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Failures per check as (test, relation, column_name, failures, status).
+def _row_check_counts(
+    rel: str, df: DataFrame, cs: Sequence[Check], relations: dict[str, DataFrame], max_broadcast_rows: int
+) -> DataFrame:
+    """not_null and relationships failure counts of one relation, from a single scan.
+
+    Each parent's distinct keys carry a marker column and are joined (broadcast,
+    size-checked) to the needed key columns; an orphan is a non-NULL key whose
+    marker stayed NULL. Distinct parent keys mean no child row is multiplied.
+    """
+    scan = df.select(*sorted({c.column for c in cs}))
+    aggs = []
+    for i, c in enumerate(cs):
+        key = F.col(c.column)
+        if c.test == "not_null":
+            aggs.append(F.count_if(key.isNull()).alias(f"_f{i}"))
+        else:
+            parent = relations[c.parent].select(
+                F.col(c.parent_column).alias(f"_p{i}"), F.lit(True).alias(f"_m{i}")
+            ).distinct()
+            parent = bounded_broadcast(parent, max_broadcast_rows)
+            scan = scan.join(parent, scan[c.column] == parent[f"_p{i}"], "left")
+            aggs.append(F.count_if(key.isNotNull() & F.col(f"_m{i}").isNull()).alias(f"_f{i}"))
+    counts = scan.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c.test).alias("test"),
+            F.lit(rel).alias("relation"),
+            F.lit(c.column).alias("column_name"),
+            F.col(f"_f{i}").cast("long").alias("failures"),
+        )
+        for i, c in enumerate(cs)
+    ]
+    return counts.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+
+
+def run_checks(
+    relations: dict[str, DataFrame],
+    checks: Sequence[Check],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hex_keys: Sequence[str] = ("trip_id",),
+) -> DataFrame:
+    """Failures per check as (test, relation, column_name, failures, status), in declaration order.
 
-    ``not_null`` checks are fused per relation into one pass; the others run
-    one aggregation each. The result is small: one row per check.
+    ``not_null`` and ``relationships`` checks of one relation are fused into a
+    single scan; each ``unique`` check is one aggregation (hex keys such as the
+    MD5 trip key are shuffled as 16-byte binaries); ``accepted_values`` is one
+    aggregation over the checked column. The result is one row per check.
     """
-    spark: SparkSession = next(iter(relations.values())).sparkSession
+    order = {(c.test, c.relation, c.column): i for i, c in enumerate(checks)}
     parts: list[DataFrame] = []
-    by_relation: dict[str, list[str]] = {}
+    row_checks: dict[str, list[Check]] = {}
     for c in checks:
-        if c.test == "not_null":
-            by_relation.setdefault(c.relation, []).append(c.column)
-    for rel, cols in by_relation.items():
-        counts = relations[rel].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stacked = counts.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("long").alias("failures"))
-                        for c in cols
-                    ]
-                )
-            ).alias("s")
-        ).select(F.lit("not_null").alias("test"), F.lit(rel).alias("relation"), "s.column_name", "s.failures")
-        parts.append(stacked)
+        if c.test in ("not_null", "relationships"):
+            row_checks.setdefault(c.relation, []).append(c)
+    for rel, cs in row_checks.items():
+        parts.append(_row_check_counts(rel, relations[rel], cs, relations, max_broadcast_rows))
     for c in checks:
-        df = relations.get(c.relation)
-        if c.test == "not_null":
+        if c.test in ("not_null", "relationships"):
             continue
+        df = relations[c.relation]
         if c.test == "unique":
-            failures = unique_failures(df, c.column)
+            failures = unique_failures(df, c.column, hex_key=c.column in hex_keys)
         elif c.test == "accepted_values":
             failures = accepted_values_failures(df, c.column, c.values)
-        elif c.test == "relationships":
-            failures = relationship_failures(df, c.column, relations[c.parent], c.parent_column)
         else:
             raise ValueError(f"unknown test {c.test!r}")
         parts.append(
@@ -126,8 +164,13 @@ def run_checks(relations: dict[str, DataFrame], checks: Sequence[Check]) -> Data
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    rank = F.create_map(*[x for k, i in order.items() for x in (F.lit("|".join(k)), F.lit(i))])
+    return (
+        out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+        .withColumn("_order", rank[F.concat_ws("|", "test", "relation", "column_name")])
+        .orderBy("_order")
+        .drop("_order")
+    )
 
 
 def declared_checks() -> list[Check]:
@@ -215,7 +258,3 @@ def conditional_nulls(trips: DataFrame, columns: Sequence[str] = FLEX_FARE_NULL_
 def negative_values(fact: DataFrame, column: str) -> DataFrame:
     """Fact rows with ``column`` < 0 (zero passes)."""
     return fact.filter(F.col(column) < 0).select("trip_id", "batch_year", "batch_month", column)
-
-
-def _key_equal_null_safe(cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])

@@ -179,16 +179,21 @@ def duplicate_row_report(trips: DataFrame) -> DataFrame:
 def cross_batch_key_collisions(stg: DataFrame) -> DataFrame:
     """Trip keys whose rows lie in two or more batches.
 
-    Two partial aggregations (key and batch, then key) instead of a distinct count.
+    Two partial aggregations (key and batch, then key) instead of a distinct
+    count; the hex key travels as its 16-byte binary form.
     """
-    per_batch = stg.groupBy("trip_id", batch_number().alias("_batch")).agg(F.count(F.lit(1)).alias("_rows"))
-    per_key = per_batch.groupBy("trip_id").agg(
+    per_batch = stg.groupBy(F.unhex("trip_id").alias("_k"), batch_number().alias("_batch")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    per_key = per_batch.groupBy("_k").agg(
         F.count(F.lit(1)).alias("batches"),
         F.sum("_rows").alias("rows"),
         F.min("_batch").cast("int").alias("first_batch"),
         F.max("_batch").cast("int").alias("last_batch"),
     )
-    return per_key.filter(F.col("batches") >= 2)
+    return per_key.filter(F.col("batches") >= 2).select(
+        F.lower(F.hex("_k")).alias("trip_id"), "batches", "rows", "first_batch", "last_batch"
+    )
 
 
 def _differs(c: str) -> Column:

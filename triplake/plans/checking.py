@@ -23,7 +23,7 @@ def check_not_null_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique_trip_id(spark: SparkSession, root: str) -> DataFrame:
     """Trip keys held by more than one fact row across all batches."""
-    return checks.unique_failures(Warehouse(spark, root).fact_trips, "trip_id")
+    return checks.unique_failures(Warehouse(spark, root).fact_trips, "trip_id", hex_key=True)
 
 
 def check_accepted_payment_types(spark: SparkSession, root: str) -> DataFrame:
