@@ -196,63 +196,113 @@ def cross_batch_key_collisions(stg: DataFrame) -> DataFrame:
     )
 
 
-def _differs(c: str) -> Column:
-    col = F.col(f"`{c}`")
-    n_non_null = F.count(col)
-    mixed_null = (n_non_null > 0) & (n_non_null < F.count(F.lit(1)))
-    return F.coalesce(F.min(col) != F.max(col), F.lit(False)) | mixed_null
+def _level_stats(df: DataFrame, key: Sequence[str], columns: Sequence[str], first: bool) -> DataFrame:
+    """Per key value: rows and, for every column, its min, max and non-NULL count.
+
+    ``first`` aggregates raw rows; otherwise ``df`` is a finer level whose
+    statistics are combined (min of mins, max of maxes, sums of counts).
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")] if first else [F.sum("_n").alias("_n")]
+    for c in columns:
+        if c in key:
+            continue
+        col = F.col(f"`{c}`")
+        if first:
+            aggs += [F.min(col).alias(f"_lo_{c}"), F.max(col).alias(f"_hi_{c}"), F.count(col).alias(f"_c_{c}")]
+        else:
+            aggs += [
+                F.min(f"`_lo_{c}`").alias(f"_lo_{c}"),
+                F.max(f"`_hi_{c}`").alias(f"_hi_{c}"),
+                F.sum(f"`_c_{c}`").alias(f"_c_{c}"),
+            ]
+    out = df.groupBy(*key).agg(*aggs)
+    # Key columns are constant within a group; give them the same statistics.
+    return out.withColumns(
+        {
+            name: expr
+            for c in key
+            for name, expr in (
+                (f"_lo_{c}", F.col(c)),
+                (f"_hi_{c}", F.col(c)),
+                (f"_c_{c}", F.when(F.col(c).isNotNull(), F.col("_n")).otherwise(F.lit(0))),
+            )
+        }
+    )
+
+
+def _collision_summary(name: str, stats: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    others = [c for c in columns if c not in key]
+
+    def differs(c: str) -> Column:
+        cnt = F.col(f"`_c_{c}`")
+        mixed = (cnt > 0) & (cnt < F.col("_n"))
+        return (F.coalesce(F.col(f"`_lo_{c}`") != F.col(f"`_hi_{c}`"), F.lit(False)) | mixed).cast("int")
+
+    # One 0/1 flag column per field first, so later expressions only reference them.
+    flags = stats.filter(F.col("_n") > 1).select(
+        "_n", *[differs(c).alias(f"_d{i}") for i, c in enumerate(others)]
+    )
+    any_diff = F.greatest(*[F.col(f"_d{i}") for i in range(len(others))]) if len(others) > 1 else (
+        F.col("_d0") if others else F.lit(0)
+    )
+    summary = flags.agg(
+        F.count(F.lit(1)).alias("colliding_keys"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_in_collisions"),
+        F.count_if(any_diff == 0).alias("exact_duplicate_keys"),
+        *[F.max(f"_d{i}").alias(f"_any{i}") for i in range(len(others))],
+    )
+    differing = F.array_sort(
+        F.filter(F.array(*[F.when(F.col(f"_any{i}") == 1, F.lit(c)) for i, c in enumerate(others)]),
+                 lambda x: x.isNotNull())
+    )
+    return summary.select(
+        F.lit(name).alias("key_name"),
+        "colliding_keys",
+        "rows_in_collisions",
+        "exact_duplicate_keys",
+        differing.alias("differing_fields"),
+    )
 
 
 def key_collisions(stg: DataFrame, candidates: dict[str, tuple[str, ...]] = KEY_CANDIDATES) -> DataFrame:
     """Collisions under each candidate key (NULL equals NULL) and the fields that differ inside them.
 
-    The candidates nest (k8 within k7 within k5), so the rows of the widest
-    collisions are found first with a narrow count on the shortest key, and the
-    per-field comparison runs only on those rows.
+    A narrow count on the shortest key first keeps only rows that can collide.
+    One hash aggregation at the widest key keeps, per key value, the row count
+    and each column's min, max and non-NULL count; narrower keys are rolled up
+    from that result (min of mins, max of maxes), so the rows are shuffled once.
+    A field differs inside a group when its min and max differ or when only
+    some of its values are NULL. ``trip_id`` is left out of the comparison: it is
+    the hash of fields that are compared, so rows agreeing on those agree on it.
     """
-    names = list(candidates)
-    shortest = min(names, key=lambda n: len(candidates[n]))
-    base_key = list(candidates[shortest])
-    nested = all(set(base_key) <= set(candidates[n]) for n in names)
-    rows = stg
+    columns = [c for c in stg.columns if c != "trip_id"]
+    ordered = sorted(candidates, key=lambda n: -len(candidates[n]))
+    nested = all(
+        set(candidates[ordered[i + 1]]) <= set(candidates[ordered[i]]) for i in range(len(ordered) - 1)
+    )
+    rows = stg.select(*columns)
     if nested:
+        # Only rows whose narrowest key collides can collide under any key. A
+        # narrow count finds those keys; the wide statistics then run on their
+        # rows alone. The key set is an aggregate whose size adaptive execution
+        # measures when its shuffle completes, and it broadcasts it only when
+        # that measured size is under the broadcast threshold.
+        narrow = list(candidates[ordered[-1]])
         colliding = (
-            stg.groupBy(*base_key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+            rows.groupBy(*narrow).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
         )
-        cond = reduce(lambda a, b: a & b, [stg[c].eqNullSafe(colliding[c]) for c in base_key])
-        rows = stg.join(colliding, cond, "left_semi")
-    columns = list(stg.columns)
-    parts = []
-    for name in names:
+        cond = reduce(lambda x, y: x & y, [rows[c].eqNullSafe(colliding[c]) for c in narrow])
+        rows = rows.join(colliding, cond, "left_semi")
+    parts = {}
+    level = None
+    for name in ordered:
         key = list(candidates[name])
-        others = [c for c in columns if c not in key and c != "trip_id"]
-        per_key = rows.groupBy(*key).agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[_differs(c).alias(f"_d_{c}") for c in others],
-            *[_differs(c).alias(f"_x_{c}") for c in columns if c not in others],
-        ).filter(F.col("_n") > 1)
-        any_diff = reduce(lambda a, b: a | b, [F.col(f"_d_{c}") for c in others] + [F.col(f"_x_{c}") for c in columns if c not in others])
-        summary = per_key.agg(
-            F.count(F.lit(1)).alias("colliding_keys"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_in_collisions"),
-            F.count_if(~any_diff).alias("exact_duplicate_keys"),
-            *[F.max(F.col(f"_d_{c}").cast("int")).alias(f"_any_{c}") for c in others],
-        )
-        differing = F.array_sort(
-            F.filter(
-                F.array(*[F.when(F.col(f"_any_{c}") == 1, F.lit(c)) for c in others]), lambda x: x.isNotNull()
-            )
-        )
-        parts.append(
-            summary.select(
-                F.lit(name).alias("key_name"),
-                "colliding_keys",
-                "rows_in_collisions",
-                "exact_duplicate_keys",
-                differing.alias("differing_fields"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        if level is None or not nested:
+            level = _level_stats(rows, key, columns, first=True)
+        else:
+            level = _level_stats(level, key, columns, first=False)
+        parts[name] = _collision_summary(name, level, key, columns)
+    return reduce(lambda x, y: x.unionByName(y), [parts[n] for n in candidates])
 
 
 def reconcile_layer_counts(

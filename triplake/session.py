@@ -28,12 +28,22 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def local_session(app_name: str = "triplake", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs expect (tests and single-machine runs)."""
+def local_session(
+    app_name: str = "triplake", cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "8g"
+) -> SparkSession:
+    """A local session with the settings the jobs expect (tests and single-machine runs).
+
+    In local mode the driver JVM runs every task, so its heap is the memory knob.
+    Python call-site capture for DataFrame errors is switched off: it walks the
+    Python stack and makes three JVM calls for every Column operation, which
+    made building the wider plans take seconds.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", memory)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for k, v in RECOMMENDED_CONF.items():
