@@ -139,16 +139,16 @@ def clean_batches(
     )
 
 
-def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    return lake_io.read_batches(spark, lake.silver).select(*silver_columns())
+def read_silver(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:
+    return lake_io.read_batches(spark, lake.silver, batches).select(*silver_columns())
 
 
-def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
-    return lake_io.read_batches(spark, lake.quarantine).select(*quarantine_columns())
+def read_quarantine(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:
+    return lake_io.read_batches(spark, lake.quarantine, batches).select(*quarantine_columns())
 
 
-def read_staging(spark: SparkSession, lake: Lake) -> DataFrame:
-    return lake_io.read_batches(spark, lake.staging).select(*silver_columns())
+def read_staging(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:
+    return lake_io.read_batches(spark, lake.staging, batches).select(*silver_columns())
 
 
 def load_staging(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:
@@ -158,9 +158,9 @@ def load_staging(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | Non
     cleared. Returns the rows now staged per loaded batch.
     """
     wanted = set(batches) if batches is not None else set(lake_io.list_batches(spark, lake.silver))
-    silver = only_batches(read_silver(spark, lake), wanted)
-    _, present = write_batches(models.staging_rows(silver), lake.staging, wanted)
-    loaded = only_batches(read_staging(spark, lake), wanted).groupBy(*BATCH_COLUMNS).agg(
+    silver = read_silver(spark, lake, wanted)
+    write_batches(models.staging_rows(silver), lake.staging, wanted)
+    loaded = read_staging(spark, lake, wanted).groupBy(*BATCH_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows_loaded")
     )
     all_batches = spark.createDataFrame(sorted(wanted), "batch_year int, batch_month int")
@@ -189,15 +189,15 @@ def build_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame, batches: I
     """
     staging = read_staging(spark, lake)
     wanted = set(batches) if batches is not None else set(lake_io.list_batches(spark, lake.staging))
-    fact = models.fact_trips(models.stg_trips(only_batches(staging, wanted)))
+    fact = models.fact_trips(models.stg_trips(read_staging(spark, lake, wanted)))
     rows, _ = write_batches(fact, lake.gold("fact_trips"), wanted)
     publish_dimensions(spark, lake, staging, zone_seed)
     return rows
 
 
-def read_gold(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+def read_gold(spark: SparkSession, lake: Lake, table: str, batches: Iterable[Batch] | None = None) -> DataFrame:
     if table == "fact_trips":
-        return lake_io.read_batches(spark, lake.gold(table)).select(*models.FACT_COLUMNS)
+        return lake_io.read_batches(spark, lake.gold(table), batches).select(*models.FACT_COLUMNS)
     return spark.read.parquet(lake.gold(table))
 
 

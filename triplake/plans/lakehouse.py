@@ -53,7 +53,7 @@ def clean_batch(
     batches = _batch(year, month)
     raw = trip_sources.read_trips(spark, root)
     jobs.clean_batches(raw, lake, batches, run_at)
-    return jobs.only_batches(jobs.read_silver(spark, lake), batches)
+    return jobs.read_silver(spark, lake, batches)
 
 
 def quarantine_batch(
@@ -68,7 +68,7 @@ def quarantine_batch(
     lake = _lake(spark, lake)
     batches = _batch(year, month)
     jobs.clean_batches(trip_sources.read_trips(spark, root), lake, batches, run_at)
-    return jobs.only_batches(jobs.read_quarantine(spark, lake), batches)
+    return jobs.read_quarantine(spark, lake, batches)
 
 
 def clean_all_batches(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
@@ -257,8 +257,8 @@ def monthly_run(
     jobs.build_gold(spark, lake, zones, [(year, month)])
     suite = jobs.run_quality_suite(jobs.gold_relations(spark, lake))
     failed_checks = suite.filter(F.col("failures") > 0).count()
-    staged = jobs.only_batches(jobs.read_staging(spark, lake), [(year, month)]).count()
-    fact = jobs.only_batches(jobs.read_gold(spark, lake, "fact_trips"), [(year, month)]).count()
+    staged = jobs.read_staging(spark, lake, [(year, month)]).count()
+    fact = jobs.read_gold(spark, lake, "fact_trips", [(year, month)]).count()
     row = (
         year,
         month,

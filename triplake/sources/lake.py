@@ -111,16 +111,22 @@ def replace_batches(
         replace_batch(empty, base, y, m)
 
 
-def read_batches(spark: SparkSession, base: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a batch-partitioned table, dropping the folder columns (the data carries the batch)."""
+def read_batches(
+    spark: SparkSession, base: str, batches: Iterable[tuple[int, int]] | None = None
+) -> DataFrame:
+    """Read a batch-partitioned table, dropping the folder columns (the data carries the batch).
+
+    With ``batches`` only those batches' folders are read (partition pruning by
+    path, so no other batch's files are even listed); batches without a folder
+    contribute no rows.
+    """
     reader = spark.read.option("basePath", base)
-    if schema is not None:
-        full = T.StructType(
-            list(schema.fields)
-            + [T.StructField("year", T.StringType()), T.StructField("month", T.StringType())]
-        )
-        reader = reader.schema(full)
-    df = reader.parquet(base)
+    if batches is None:
+        df = reader.parquet(base)
+    else:
+        present = set(list_batches(spark, base))
+        leaves = [batch_leaf(base, y, m) for y, m in sorted(set(batches)) if (y, m) in present]
+        df = reader.parquet(*leaves) if leaves else reader.parquet(base).limit(0)
     return df.drop(*[c for c in PARTITION_COLUMNS if c in df.columns])
 
 
