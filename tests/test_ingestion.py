@@ -175,3 +175,20 @@ def test_replay_matches_a_sequential_loop(spark):
     got = {r.request_id: (r.year, r.month, r.status, r.attempt_number)
            for r in ingestion.replay_run_requests(spark, root, lake=lake).collect()}
     assert got == _replay_by_hand(spark, root)
+
+
+def test_batch_file_audit_agrees_with_file_verdicts(spark):
+    root = data_dir("sf0.01")
+    files = ingestion.audit_files(spark, root).collect()
+    by_batch: dict = {}
+    for f in files:
+        by_batch.setdefault((f.batch_year, f.batch_month), []).append(f)
+    got = {(r.batch_year, r.batch_month): r for r in ingestion.batch_file_audit(spark, root).collect()}
+    assert set(got) == set(by_batch)
+    for key, fs in by_batch.items():
+        r = got[key]
+        failed = [f for f in fs if f.status == "failed"]
+        assert (r.files, r.failed_files) == (len(fs), len(failed))
+        assert r.audit_status == ("failed" if failed else "success")
+        assert r.audit_rows == (None if failed else sum(f.row_count for f in fs))
+        assert (r.audit_error is None) == (not failed)

@@ -197,3 +197,17 @@ def text_profile(df: DataFrame, column: str) -> DataFrame:
         F.sum("_rows").alias("rows"),
         F.max(F.length("_raw")).alias("max_length"),
     )
+
+
+def time_range(trips: DataFrame, layout: str) -> DataFrame:
+    """Per batch: rows, earliest and latest pickup and dropoff, and NULL timestamps, tagged with the layout."""
+    p, d = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    return trips.groupBy("batch_year", "batch_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(p).alias("min_pickup"),
+        F.max(p).alias("max_pickup"),
+        F.min(d).alias("min_dropoff"),
+        F.max(d).alias("max_dropoff"),
+        F.count_if(p.isNull()).alias("null_pickups"),
+        F.count_if(d.isNull()).alias("null_dropoffs"),
+    ).select(F.lit(layout).alias("layout"), "*")

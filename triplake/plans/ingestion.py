@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from triplake.operators import ingest
+from triplake.operators.joins import bounded_broadcast
 from triplake.schemas import LEDGER_SCHEMA, LEDGER_STATUSES
 from triplake.session import lake_root
 from triplake.sources import lake as lake_io
@@ -41,6 +42,18 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return ingest.schema_drift(_read(spark, root, FOOTERS))
 
 
+def batch_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The gate's verdict per batch: its files, how many fail, and the rows it would ingest."""
+    audited = ingest.audit_files(_read(spark, root, FOOTERS))
+    counts = audited.groupBy("batch_year", "batch_month").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "failed").alias("failed_files")
+    )
+    verdict = ingest.batch_audit(audited).withColumnsRenamed({"year": "batch_year", "month": "batch_month"})
+    return counts.join(verdict, ["batch_year", "batch_month"]).select(
+        "batch_year", "batch_month", "files", "failed_files", "audit_status", "audit_rows", "audit_error"
+    )
+
+
 def ledger_latest(spark: SparkSession, root: str) -> DataFrame:
     """Whether each batch counts as ingested: only if its last appended attempt succeeded."""
     return ingest.ledger_latest(_read(spark, root, ATTEMPTS))
@@ -110,7 +123,7 @@ def _promote(spark: SparkSession, root: str, lake: Lake, passing: DataFrame) ->
     Each layout keeps its own schema; a rerun replaces the batch folder, so no
     Bronze row is ever duplicated.
     """
-    keys = F.broadcast(passing.select(F.col("year").alias("batch_year"), F.col("month").alias("batch_month")))
+    keys = bounded_broadcast(passing.select(F.col("year").alias("batch_year"), F.col("month").alias("batch_month")))
     for table in (trip_sources.CURRENT_TRIPS, trip_sources.LEGACY_TRIPS):
         rows = trip_sources.read_table(spark, root, table).join(keys, ["batch_year", "batch_month"], "left_semi")
         lake_io.replace_batches(rows, lake.bronze)

@@ -9,6 +9,7 @@ answer is the published table itself.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -278,8 +279,8 @@ def monthly_run(
 
 
 # Embedded, in-process database used when no warehouse URL is given: it lives
-# inside the job's own JVM and opens no port.
-EMBEDDED_WAREHOUSE_URL = "jdbc:derby:memory:triplake_warehouse;create=true"
+# inside the job's own JVM and opens no port. Each run gets its own database.
+EMBEDDED_WAREHOUSE_URL = "jdbc:derby:memory:triplake_warehouse_{run};create=true"
 EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
@@ -299,7 +300,8 @@ def export_warehouse_jdbc(
     jobs.load_staging(spark, lake)
     staging = jobs.read_staging(spark, lake)
     if url is None:
-        url, properties = EMBEDDED_WAREHOUSE_URL, {"driver": EMBEDDED_DRIVER, **(properties or {})}
+        url = EMBEDDED_WAREHOUSE_URL.format(run=uuid.uuid4().hex[:12])
+        properties = {"driver": EMBEDDED_DRIVER, **(properties or {})}
     jdbc.export_batches(staging, url, table, result.batches, properties)
     back = jdbc.read_table(spark, url, table, properties)
     return back.select(*[back[c].cast(staging.schema[c].dataType).alias(c) for c in staging.columns])

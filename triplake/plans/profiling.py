@@ -150,3 +150,10 @@ def quarantine_review_sample(spark: SparkSession, root: str, n: int = 20, seed:
     """A repeatable random sample of min(n, rows) quarantined rows per rejection reason."""
     quarantined = Warehouse(spark, root).quarantine
     return sketches.sample_per_group(quarantined, "rejection_reason", n=n, seed=seed, columns=SAMPLE_COLUMNS)
+
+
+def profile_time_range(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest pickup and dropoff per batch of each trip layout."""
+    current = profiling.time_range(trip_sources.read_table(spark, root, trip_sources.CURRENT_TRIPS), "current")
+    legacy = profiling.time_range(trip_sources.read_table(spark, root, trip_sources.LEGACY_TRIPS), "legacy")
+    return current.unionByName(legacy)
