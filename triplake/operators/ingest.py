@@ -17,8 +17,6 @@ from pyspark.sql.window import Window
 
 from triplake.schemas import TRIP_CONTRACT
 
-REASONS = ("absent", "empty", "unreadable", "missing columns", "no rows")
-
 
 def _sorted_unique(c: Column) -> Column:
     return F.array_sort(F.array_distinct(c))

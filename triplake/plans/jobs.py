@@ -239,7 +239,3 @@ def assert_suite_passes(suite: DataFrame) -> None:
     if failing:
         names = ", ".join(f"{r['test']}({r['relation']}.{r['column_name']})={r['failures']}" for r in failing)
         raise QualityCheckFailed(f"{len(failing)} data checks failed: {names}")
-
-
-def batch_counts(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy(*BATCH_COLUMNS).agg(F.count(F.lit(1)).alias(name))

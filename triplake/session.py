@@ -79,7 +79,3 @@ def lake_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     return f"{checkpoint_dir(spark).rstrip('/')}/triplake-run-{uuid.uuid4().hex[:12]}"
 
-
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared checkpoint dir for one run's scratch tables."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/triplake-{name}-{uuid.uuid4().hex[:12]}"

@@ -130,11 +130,6 @@ def read_batches(
     return df.drop(*[c for c in PARTITION_COLUMNS if c in df.columns])
 
 
-def read_batch(spark: SparkSession, base: str, year: int, month: int) -> DataFrame:
-    """Read one batch folder."""
-    return spark.read.parquet(batch_leaf(base, year, month))
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its Hadoop file system."""
     jvm = spark._jvm
