@@ -105,8 +105,8 @@ def clean_batches(
     classified = cleaning.classify(only_batches(trips, batches))
     invalid = F.col(cleaning.INVALID_FLAG)
     seen = Observation(_observation_name("input"))
-    # Observed on the input, above both filters: the Silver write scans every
-    # row, so this one observation carries all counts and batch sets.
+    # Observed on the input: the write sees every row, so this one observation
+    # carries all counts and the batch sets of both outcomes.
     counted = classified.observe(
         seen,
         F.count(F.lit(1)).alias("input_rows"),
@@ -117,17 +117,24 @@ def clean_batches(
         _batch_set(~invalid).alias("valid_batches"),
         _batch_set(invalid).alias("invalid_batches"),
     )
-    lake_io.replace_batches(cleaning.valid_rows(counted), lake.silver)
+    stamp = F.current_timestamp() if run_at is None else F.lit(run_at).cast("timestamp")
+    both = counted.select(
+        *[c for c in silver_columns() if c != "is_suspicious"],
+        F.when(~invalid, F.col("is_suspicious")).alias("is_suspicious"),
+        F.when(invalid, F.col("rejection_reason")).alias("rejection_reason"),
+        F.when(invalid, stamp).alias("pipeline_timestamp"),
+        F.when(invalid, F.lit("quarantined")).otherwise(F.lit("valid")).alias("outcome"),
+    )
+    # One job writes both outcomes: a single scan of the input, one commit.
+    lake_io.replace_batches(both, lake.cleaned, outer=("outcome",))
     m = observed(seen)
     wanted = _as_batches(m.get("batches")) | set(batches or ())
-    empty = cleaning.valid_rows(classified).limit(0)
+    empty_valid = cleaning.valid_rows(classified).limit(0)
     for y, mo in sorted(wanted - _as_batches(m.get("valid_batches"))):
-        lake_io.replace_batch(empty, lake.silver, y, mo)
-    quarantined = cleaning.quarantine_rows(classified, run_at)
-    if m.get("quarantined_rows", 0):
-        lake_io.replace_batches(quarantined, lake.quarantine)
+        lake_io.replace_batch(empty_valid, lake.silver, y, mo)
+    empty_quarantine = cleaning.quarantine_rows(classified, run_at).limit(0)
     for y, mo in sorted(wanted - _as_batches(m.get("invalid_batches"))):
-        lake_io.replace_batch(quarantined.limit(0), lake.quarantine, y, mo)
+        lake_io.replace_batch(empty_quarantine, lake.quarantine, y, mo)
     return CleaningResult(
         batches=sorted(wanted),
         input_rows=int(m.get("input_rows", 0)),

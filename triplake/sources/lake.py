@@ -2,15 +2,17 @@
 
 Layer tables live under one lake root::
 
-    <root>/bronze/year=YYYY/month=MM/      landed trips, unchanged
-    <root>/silver/year=YYYY/month=MM/      valid trips
-    <root>/quarantine/year=YYYY/month=MM/  invalid trips with reasons
+    <root>/bronze/year=YYYY/month=MM/                        landed trips, unchanged
+    <root>/cleaned/outcome=valid/year=YYYY/month=MM/         Silver: valid trips
+    <root>/cleaned/outcome=quarantined/year=YYYY/month=MM/   quarantine: invalid trips with reasons
     <root>/staging/year=YYYY/month=MM/     staged trips (warehouse input)
     <root>/gold/fact_trips/year=YYYY/month=MM/
     <root>/gold/dim_date/ ... one folder per dimension
     <root>/ledger/                         ingest attempts, append-only
 
-The batch folder names are zero-padded. Files keep ``batch_year`` and
+Silver and quarantine are the two outcome folders of one cleaned table, so
+one job writes both from a single scan of the input. The batch folder names
+are zero-padded. Files keep ``batch_year`` and
 ``batch_month`` as data columns, so a reader does not depend on partition
 inference. A batch is replaced by overwriting its leaf folder: this also
 clears the batch when the new rows are empty, which dynamic partition
@@ -39,13 +41,17 @@ class Lake:
     def bronze(self) -> str:
         return f"{self.root}/bronze"
 
+    @property
+    def cleaned(self) -> str:
+        return f"{self.root}/cleaned"
+
     @property
     def silver(self) -> str:
-        return f"{self.root}/silver"
+        return f"{self.cleaned}/outcome=valid"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+        return f"{self.cleaned}/outcome=quarantined"
 
     @property
     def staging(self) -> str:
@@ -82,13 +88,18 @@ def replace_batch(df: DataFrame, base: str, year: int, month: int) -> None:
 
 
 def replace_batches(
-    df: DataFrame, base: str, batches: Iterable[tuple[int, int]] = (), empty_batches: Iterable[tuple[int, int]] = ()
+    df: DataFrame,
+    base: str,
+    batches: Iterable[tuple[int, int]] = (),
+    empty_batches: Iterable[tuple[int, int]] = (),
+    outer: Iterable[str] = (),
 ) -> None:
     """Replace every batch present in ``df`` in one job; clear ``empty_batches``.
 
     Uses dynamic partition overwrite, so batches absent from ``df`` are untouched.
     ``empty_batches`` are batches the caller processed that produced no rows; their
-    old folders are replaced by empty ones. The rows are rebalanced on the batch
+    old folders are replaced by empty ones. ``outer`` names partition columns
+    above the batch folders (such as the cleaning outcome). The rows are rebalanced on the batch
     columns first: adaptive execution then writes files of the advisory size,
     splitting a batch that holds a third of all rows over many tasks and merging
     small batches, instead of every task writing a small file into every batch.
@@ -99,9 +110,9 @@ def replace_batches(
     try:
         (
             _with_partition_columns(df)
-            .hint("rebalance", *PARTITION_COLUMNS)
+            .hint("rebalance", *outer, *PARTITION_COLUMNS)
             .write.mode("overwrite")
-            .partitionBy(*PARTITION_COLUMNS)
+            .partitionBy(*outer, *PARTITION_COLUMNS)
             .parquet(base)
         )
     finally:
