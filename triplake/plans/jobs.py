@@ -76,13 +76,16 @@ def only_batches(df: DataFrame, batches: Iterable[Batch] | None) -> DataFrame:
     return df.filter(cond)
 
 
-def write_batches(df: DataFrame, base: str, wanted: Iterable[Batch] = ()) -> tuple[int, set[Batch]]:
+def write_batches(
+    df: DataFrame, base: str, wanted: Iterable[Batch] = (), rebalance: bool = True
+) -> tuple[int, set[Batch]]:
     """Replace the batches present in ``df`` under ``base``; clear ``wanted`` batches that got no rows.
 
     Returns rows written and the batches that got rows, both observed during the write.
     """
     obs = Observation(_observation_name("written"))
-    lake_io.replace_batches(df.observe(obs, F.count(F.lit(1)).alias("rows"), _batch_set().alias("batches")), base)
+    observed_df = df.observe(obs, F.count(F.lit(1)).alias("rows"), _batch_set().alias("batches"))
+    lake_io.replace_batches(observed_df, base, rebalance=rebalance)
     metrics = observed(obs)
     present = _as_batches(metrics.get("batches"))
     for y, m in sorted(set(wanted) - present):
@@ -166,7 +169,8 @@ def load_staging(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | Non
     """
     wanted = set(batches) if batches is not None else set(lake_io.list_batches(spark, lake.silver))
     silver = read_silver(spark, lake, wanted)
-    write_batches(models.staging_rows(silver), lake.staging, wanted)
+    # Silver is batch-partitioned, so each split holds one batch: no reshuffle.
+    write_batches(models.staging_rows(silver), lake.staging, wanted, rebalance=False)
     loaded = read_staging(spark, lake, wanted).groupBy(*BATCH_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows_loaded")
     )
@@ -197,7 +201,7 @@ def build_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame, batches: I
     staging = read_staging(spark, lake)
     wanted = set(batches) if batches is not None else set(lake_io.list_batches(spark, lake.staging))
     fact = models.fact_trips(models.stg_trips(read_staging(spark, lake, wanted)))
-    rows, _ = write_batches(fact, lake.gold("fact_trips"), wanted)
+    rows, _ = write_batches(fact, lake.gold("fact_trips"), wanted, rebalance=False)
     publish_dimensions(spark, lake, staging, zone_seed)
     return rows
 

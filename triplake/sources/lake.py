@@ -93,6 +93,7 @@ def replace_batches(
     batches: Iterable[tuple[int, int]] = (),
     empty_batches: Iterable[tuple[int, int]] = (),
     outer: Iterable[str] = (),
+    rebalance: bool = True,
 ) -> None:
     """Replace every batch present in ``df`` in one job; clear ``empty_batches``.
 
@@ -103,18 +104,18 @@ def replace_batches(
     columns first: adaptive execution then writes files of the advisory size,
     splitting a batch that holds a third of all rows over many tasks and merging
     small batches, instead of every task writing a small file into every batch.
+    With ``rebalance=False`` the rows are written where they are, which suits
+    input read from another batch-partitioned table: each of its splits holds
+    one batch already, so every task writes a single file and nothing moves.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (
-            _with_partition_columns(df)
-            .hint("rebalance", *outer, *PARTITION_COLUMNS)
-            .write.mode("overwrite")
-            .partitionBy(*outer, *PARTITION_COLUMNS)
-            .parquet(base)
-        )
+        out = _with_partition_columns(df)
+        if rebalance:
+            out = out.hint("rebalance", *outer, *PARTITION_COLUMNS)
+        out.write.mode("overwrite").partitionBy(*outer, *PARTITION_COLUMNS).parquet(base)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     empty = df.limit(0)
