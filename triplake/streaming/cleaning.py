@@ -2,10 +2,10 @@
 
 Trip files are read with the file stream source, so progress (which files
 were read in which micro-batch) lives in the query's checkpoint. Every
-micro-batch is written under an ``epoch=<id>`` folder inside its batch's
-partition with dynamic partition overwrite: if a micro-batch is replayed
-after a failure it replaces exactly what its first attempt wrote, so a
-restart neither loses nor repeats rows.
+micro-batch writes valid and quarantined rows in one job, under
+``outcome=.../year=YYYY/month=MM/epoch=<id>`` folders with dynamic partition
+overwrite: if a micro-batch is replayed after a failure it replaces exactly
+what its first attempt wrote, so a restart neither loses nor repeats rows.
 
 Rows are judged against their own batch's window, carried in the data; the
 arrival time plays no part, so nothing is dropped as late and no watermark
@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from triplake.functions.calendar import hour_start
 from triplake.operators import cleaning
 from triplake.schemas import BATCH_COLUMNS, RAW_TRIP_SCHEMA, quarantine_columns, silver_columns
-from triplake.sources.lake import Lake
+from triplake.sources.lake import Lake, exists
 from triplake.sources.trips import conform_trips
 
 EPOCH = "epoch"
@@ -37,8 +37,7 @@ EPOCH = "epoch"
 class StreamPaths:
     """Where a streaming job keeps its output and its progress."""
 
-    silver: str
-    quarantine: str
+    cleaned: str
     metrics: str
     demand: str
     checkpoint_root: str
@@ -46,8 +45,7 @@ class StreamPaths:
     @classmethod
     def under(cls, lake: Lake) -> StreamPaths:
         return cls(
-            silver=f"{lake.root}/stream/silver",
-            quarantine=f"{lake.root}/stream/quarantine",
+            cleaned=f"{lake.root}/stream/cleaned",
             metrics=f"{lake.root}/stream/cleaning_metrics",
             demand=f"{lake.root}/stream/hourly_zone_demand",
             checkpoint_root=f"{lake.root}/_checkpoints/stream",
@@ -70,30 +68,27 @@ def trip_stream(
     return reader.parquet(path)
 
 
-def _write_epoch(df: DataFrame, base: str, epoch_id: int) -> None:
-    out = df.withColumns(
-        {
-            "year": F.lpad(F.col("batch_year").cast("string"), 4, "0"),
-            "month": F.lpad(F.col("batch_month").cast("string"), 2, "0"),
-            EPOCH: F.lit(int(epoch_id)),
-        }
-    )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", EPOCH)
-        .parquet(base)
-    )
-
-
 def _clean_micro_batch(paths: StreamPaths):
     def process(batch: DataFrame, epoch_id: int) -> None:
-        classified = cleaning.classify(conform_trips(batch)).persist()
-        try:
-            _write_epoch(cleaning.valid_rows(classified), paths.silver, epoch_id)
-            _write_epoch(cleaning.quarantine_rows(classified), paths.quarantine, epoch_id)
-        finally:
-            classified.unpersist()
+        classified = cleaning.classify(conform_trips(batch))
+        invalid = F.col(cleaning.INVALID_FLAG)
+        both = classified.select(
+            *[c for c in silver_columns() if c != "is_suspicious"],
+            F.when(~invalid, F.col("is_suspicious")).alias("is_suspicious"),
+            F.when(invalid, F.col("rejection_reason")).alias("rejection_reason"),
+            F.when(invalid, F.current_timestamp()).alias("pipeline_timestamp"),
+            F.when(invalid, F.lit("quarantined")).otherwise(F.lit("valid")).alias("outcome"),
+            F.lpad(F.col("batch_year").cast("string"), 4, "0").alias("year"),
+            F.lpad(F.col("batch_month").cast("string"), 2, "0").alias("month"),
+            F.lit(int(epoch_id)).alias(EPOCH),
+        )
+        # Both outcomes in one write; a replayed epoch replaces exactly its own folders.
+        (
+            both.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("outcome", "year", "month", EPOCH)
+            .parquet(paths.cleaned)
+        )
 
     return process
 
@@ -166,9 +161,21 @@ def read_current(spark: SparkSession, base: str, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", EPOCH)
 
 
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return cleaning.classify(conform_trips(spark.createDataFrame([], RAW_TRIP_SCHEMA)))
+
+
 def read_stream_silver(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_appended(spark, paths.silver, silver_columns())
+    """Valid rows the clean stream has written (none yet reads as empty)."""
+    base = f"{paths.cleaned}/outcome=valid"
+    if not exists(spark, base):
+        return cleaning.valid_rows(_no_rows(spark))
+    return read_appended(spark, base, silver_columns())
 
 
 def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_appended(spark, paths.quarantine, quarantine_columns())
+    """Quarantined rows the clean stream has written (none yet reads as empty)."""
+    base = f"{paths.cleaned}/outcome=quarantined"
+    if not exists(spark, base):
+        return cleaning.quarantine_rows(_no_rows(spark))
+    return read_appended(spark, base, quarantine_columns())
