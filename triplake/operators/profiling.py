@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from triplake.operators.quantiles import exact_quantiles, long_values
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
 
@@ -59,45 +61,48 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75, max per numeric column over non-NULL, non-NaN values.
 
-    ``exact=True`` uses ``percentile`` (linear interpolation at (n - 1) * q), which
-    holds the column's distinct values per task; ``exact=False`` uses
-    ``percentile_approx`` with a bounded sketch for tables too large for that.
+    ``exact=True`` interpolates at (n - 1) * q with the distributed exact
+    quantiles of :mod:`triplake.operators.quantiles`; ``exact=False`` uses
+    ``percentile_approx`` (rank error 1/accuracy) and one pass.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
     aggs = []
     for i, name in enumerate(columns):
         raw = F.col(f"`{name}`").cast("double")
         v = F.when(~F.isnan(raw), raw)
-        if exact:
-            qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        else:
-            qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
         aggs += [
             F.count(v).alias(f"c{i}"),
             F.avg(v).alias(f"m{i}"),
             F.stddev_samp(v).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"),
-            qs.alias(f"q{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>").alias(f"q{i}"))
     one = df.agg(*aggs)
     structs = []
     for i, name in enumerate(columns):
         has = F.col(f"c{i}") > 0
-        structs.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"c{i}").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                F.when(has, F.col(f"q{i}")[0]).alias("p25"),
-                F.when(has, F.col(f"q{i}")[1]).alias("p50"),
-                F.when(has, F.col(f"q{i}")[2]).alias("p75"),
-                F.col(f"hi{i}").alias("max"),
-            )
-        )
-    return _unpivot_rows(one, structs)
+        fields = [
+            F.lit(name).alias("column_name"),
+            F.col(f"c{i}").alias("count"),
+            F.col(f"m{i}").alias("mean"),
+            F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
+            F.col(f"lo{i}").alias("min"),
+        ]
+        if not exact:
+            fields += [F.when(has, F.col(f"q{i}")[k]).alias(p) for k, p in enumerate(("p25", "p50", "p75"))]
+        fields.append(F.col(f"hi{i}").alias("max"))
+        structs.append(F.struct(*fields))
+    stats = _unpivot_rows(one, structs)
+    if not exact:
+        return stats
+    qs = exact_quantiles(long_values(df, columns), [0.25, 0.5, 0.75]).select(
+        "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
+    )
+    return stats.join(F.broadcast(qs), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def head(df: DataFrame, n: int = 10, order: Sequence[str] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators import profiling, sketches
+from triplake.operators import profiling, quantiles, sketches
 from triplake.plans.warehouse import Warehouse
 from triplake.sources import trips as trip_sources
 
@@ -72,44 +72,31 @@ def request_source_profile(spark: SparkSession, root: str) -> DataFrame:
 def iqr_outlier_fences(spark: SparkSession, root: str) -> DataFrame:
     """Interquartile fences per column over valid trips and the rows beyond them.
 
-    Exact quartiles come from one aggregate; the counts beyond the fences from a
-    second pass with the fences as a one-row broadcast.
+    Exact quartiles come from the distributed exact quantiles; the rows beyond
+    the fences from one more pass that looks each value's column up in the
+    four-row fence table (broadcast).
     """
-    valid = Warehouse(spark, root).silver
-    quart = valid.agg(
-        *[F.count(c).alias(f"n_{c}") for c in OUTLIER_COLUMNS],
-        *[F.percentile(F.col(c), [0.25, 0.75]).alias(f"q_{c}") for c in OUTLIER_COLUMNS],
+    values = quantiles.long_values(Warehouse(spark, root).silver, OUTLIER_COLUMNS)
+    q = quantiles.exact_quantiles(values, [0.25, 0.75]).select(
+        "column_name", F.col("n").alias("values"), F.col("q0").alias("q1"), F.col("q1").alias("q3")
     )
-    fences = quart.select(
-        *[F.col(f"n_{c}") for c in OUTLIER_COLUMNS],
-        *[F.col(f"q_{c}")[0].alias(f"q1_{c}") for c in OUTLIER_COLUMNS],
-        *[F.col(f"q_{c}")[1].alias(f"q3_{c}") for c in OUTLIER_COLUMNS],
+    fences = q.select(
+        "*",
+        (F.col("q3") - F.col("q1")).alias("iqr"),
+        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
+        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
     )
-    for c in OUTLIER_COLUMNS:
-        iqr = F.col(f"q3_{c}") - F.col(f"q1_{c}")
-        fences = fences.withColumns(
-            {f"lo_{c}": F.col(f"q1_{c}") - 1.5 * iqr, f"hi_{c}": F.col(f"q3_{c}") + 1.5 * iqr}
+    beyond = (
+        values.join(F.broadcast(fences.select("column_name", "lower_fence", "upper_fence")), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.count_if(F.col("value") < F.col("lower_fence")).alias("below"),
+            F.count_if(F.col("value") > F.col("upper_fence")).alias("above"),
         )
-    beyond = valid.crossJoin(F.broadcast(fences)).agg(
-        *[F.count_if(F.col(c) < F.col(f"lo_{c}")).alias(f"below_{c}") for c in OUTLIER_COLUMNS],
-        *[F.count_if(F.col(c) > F.col(f"hi_{c}")).alias(f"above_{c}") for c in OUTLIER_COLUMNS],
     )
-    both = fences.crossJoin(beyond)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n_{c}").alias("values"),
-            F.col(f"q1_{c}").alias("q1"),
-            F.col(f"q3_{c}").alias("q3"),
-            (F.col(f"q3_{c}") - F.col(f"q1_{c}")).alias("iqr"),
-            F.col(f"lo_{c}").alias("lower_fence"),
-            F.col(f"hi_{c}").alias("upper_fence"),
-            F.col(f"below_{c}").alias("below"),
-            F.col(f"above_{c}").alias("above"),
-        )
-        for c in OUTLIER_COLUMNS
-    ]
-    return both.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    return fences.join(beyond, "column_name").select(
+        "column_name", "values", "q1", "q3", "iqr", "lower_fence", "upper_fence", "below", "above"
+    )
 
 
 def approx_duration_quantiles_by_hour(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
