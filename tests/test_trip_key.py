@@ -8,7 +8,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from triplake.functions.keys import plain_double_text, trip_key

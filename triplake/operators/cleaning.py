@@ -18,8 +18,6 @@ from triplake.functions.calendar import pickup_calendar, trip_duration_minutes
 from triplake.functions.rules import invalid, rejection_reason, rule_columns, suspicion_columns
 from triplake.schemas import (
     BATCH_COLUMNS,
-    CONFORMED_TRIP_SCHEMA,
-    DERIVED_COLUMNS,
     FLEX_FARE_CODE,
     PLAUSIBLE_MARGIN_DAYS,
     SUSPICIOUS_DISTANCE_MILES,
@@ -120,16 +118,3 @@ def observed_counts() -> dict[str, Column]:
         "suspicious_rows": F.count_if(valid & F.col("is_suspicious")),
     }
 
-
-__all__ = [
-    "BATCH_COLUMNS",
-    "CONFORMED_TRIP_SCHEMA",
-    "DERIVED_COLUMNS",
-    "classify",
-    "clean",
-    "cleaning_metrics",
-    "derive_columns",
-    "observed_counts",
-    "quarantine_rows",
-    "valid_rows",
-]

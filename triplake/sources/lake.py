@@ -28,7 +28,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 PARTITION_COLUMNS = ("year", "month")
 
