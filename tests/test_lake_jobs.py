@@ -119,3 +119,13 @@ def test_incremental_refresh_matches_full_rebuild(spark, lake):
     dates = jobs.read_gold(spark, lake, "dim_date")
     lo, hi = dates.agg(F.min("full_date"), F.max("full_date")).first()
     assert (lo, hi) == (dt.date(2026, 5, 12), dt.date(2026, 6, 18))
+
+
+def test_gold_is_published_with_views(spark, lake):
+    jobs.clean_batches(_trips(spark, [in_batch(2026, 6), in_batch(2026, 6, PULocationID=999)]), lake)
+    jobs.load_staging(spark, lake)
+    jobs.build_gold(spark, lake, _zones(spark))
+    assert spark.sql("SELECT count(*) FROM fact_trips").first()[0] == 2
+    enriched = spark.sql("SELECT pickup_borough FROM int_trip_enriched ORDER BY pickup_location_id").collect()
+    assert [r.pickup_borough for r in enriched] == ["Manhattan", None]
+    assert spark.sql("SELECT count(*) FROM dim_payment").first()[0] == 7

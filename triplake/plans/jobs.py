@@ -203,9 +203,27 @@ def build_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame, batches: I
     fact = models.fact_trips(models.stg_trips(read_staging(spark, lake, wanted)))
     rows, _ = write_batches(fact, lake.gold("fact_trips"), wanted, rebalance=False)
     publish_dimensions(spark, lake, staging, zone_seed)
+    publish_views(spark, lake)
     return rows
 
 
+def publish_views(spark: SparkSession, lake: Lake) -> None:
+    """Register the published tables and the staging and enriched models as session views.
+
+    ``stg_trips`` and ``int_trip_enriched`` are views, not tables: a query over
+    them reads staging and computes the key and zone attributes it needs.
+    """
+    staging = read_staging(spark, lake)
+    stg = models.stg_trips(staging)
+    zones = read_gold(spark, lake, "dim_zone")
+    staging.createOrReplaceTempView("stg_taxi_trips")
+    stg.createOrReplaceTempView("stg_trips")
+    zones.createOrReplaceTempView("stg_zones")
+    models.int_trip_enriched(stg, zones).createOrReplaceTempView("int_trip_enriched")
+    for table in ("fact_trips", "dim_date", "dim_zone", "dim_payment", "dim_vendor"):
+        read_gold(spark, lake, table).createOrReplaceTempView(table)
+
+
 def read_gold(spark: SparkSession, lake: Lake, table: str, batches: Iterable[Batch] | None = None) -> DataFrame:
     if table == "fact_trips":
         return lake_io.read_batches(spark, lake.gold(table), batches).select(*models.FACT_COLUMNS)
