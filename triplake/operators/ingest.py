@@ -13,8 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
+from triplake.operators.ranking import row_numbers
 from triplake.schemas import TRIP_CONTRACT
 
 
@@ -108,19 +107,24 @@ def ledger_latest(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_history(ledger: DataFrame) -> DataFrame:
-    """Every attempt in append order, numbered within its batch, with its time parsed."""
-    w = Window.partitionBy("year", "month").orderBy("attempt_seq")
-    last = Window.partitionBy("year", "month")
-    return ledger.select(
+    """Every attempt in append order, numbered within its batch, with its time parsed.
+
+    The numbering is spread over range partitions, so a batch with a great many
+    attempts is not sorted in one task; the last attempt per batch comes from
+    a partial-then-final aggregation.
+    """
+    numbered = row_numbers(ledger, ["year", "month"], ["attempt_seq"], "attempt_number")
+    last = ledger.groupBy("year", "month").agg(F.max("attempt_seq").alias("_last"))
+    return numbered.join(last, ["year", "month"]).select(
         "year",
         "month",
-        F.row_number().over(w).cast("long").alias("attempt_number"),
+        "attempt_number",
         "attempt_seq",
         "status",
         "row_count",
         parse_utc("ingested_at").alias("ingested_at"),
         "error",
-        (F.col("attempt_seq") == F.max("attempt_seq").over(last)).alias("is_last"),
+        (F.col("attempt_seq") == F.col("_last")).alias("is_last"),
     )
 
 
@@ -214,12 +218,8 @@ def replay_requests(requests: DataFrame, ledger: DataFrame, audited: DataFrame)
         F.max_by("status", "attempt_seq").alias("_last"), F.count(F.lit(1)).alias("_attempts")
     )
     verdict = batch_audit(audited).select("year", "month", "audit_status")
-    w = Window.partitionBy("year", "month").orderBy("requested_at", "request_id")
-    j = (
-        reqs.join(state, ["year", "month"], "left")
-        .join(verdict, ["year", "month"], "left")
-        .withColumn("_k", F.row_number().over(w))
-    )
+    numbered = row_numbers(reqs, ["year", "month"], ["requested_at", "request_id"], "_k")
+    j = numbered.join(state, ["year", "month"], "left").join(verdict, ["year", "month"], "left")
     done_before = F.coalesce(F.col("_last") == "success", F.lit(False))
     passes = F.coalesce(F.col("audit_status") == "success", F.lit(False))
     status = (

@@ -13,10 +13,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from triplake.operators import ingest
 from triplake.operators.joins import bounded_broadcast
+from triplake.operators.ranking import row_numbers
 from triplake.schemas import LEDGER_SCHEMA, LEDGER_STATUSES
 from triplake.session import lake_root
 from triplake.sources import lake as lake_io
@@ -101,8 +101,9 @@ def append_attempts(spark: SparkSession, lake: Lake, decided: DataFrame, order:
     ledger = read_ledger(spark, lake.ledger)
     base = ledger.agg(F.coalesce(F.max("attempt_seq"), F.lit(0)).alias("_base"))
     stamp = now.astimezone(dt.timezone.utc).isoformat()
-    rows = decided.crossJoin(base).select(
-        (F.col("_base") + F.row_number().over(Window.orderBy(*order))).cast("long").alias("attempt_seq"),
+    numbered = row_numbers(decided, [], order, "_n")
+    rows = numbered.crossJoin(base).select(
+        (F.col("_base") + F.col("_n")).cast("long").alias("attempt_seq"),
         F.col("year").cast("int"),
         F.col("month").cast("int"),
         "status",
