@@ -1,0 +1,15 @@
+"""A side is broadcast only within its row bound; above it the join is left to the planner."""
+
+from __future__ import annotations
+
+from triplake.operators.joins import bounded_broadcast
+
+
+def _hinted(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcast_only_within_bound(spark):
+    small = spark.range(10)
+    assert _hinted(bounded_broadcast(small, max_rows=10))
+    assert not _hinted(bounded_broadcast(small, max_rows=9))
