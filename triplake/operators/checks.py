@@ -203,13 +203,7 @@ def declared_checks() -> list[Check]:
         ("dim_payment", "payment_type_id"),
         ("dim_vendor", "vendor_id"),
     ]
-    rel = [
-        ("vendor_id", "dim_vendor", "vendor_id"),
-        ("pickup_date_key", "dim_date", "date_key"),
-        ("pickup_zone_id", "dim_zone", "location_id"),
-        ("dropoff_zone_id", "dim_zone", "location_id"),
-        ("payment_type_id", "dim_payment", "payment_type_id"),
-    ]
+    rel = list(FACT_RELATIONSHIPS)
     return (
         [Check("not_null", r, c) for r, c in nn]
         + [Check("unique", r, c) for r, c in un]
@@ -218,29 +212,41 @@ def declared_checks() -> list[Check]:
     )
 
 
+FACT_RELATIONSHIPS: tuple[tuple[str, str, str], ...] = (
+    ("vendor_id", "dim_vendor", "vendor_id"),
+    ("pickup_date_key", "dim_date", "date_key"),
+    ("pickup_zone_id", "dim_zone", "location_id"),
+    ("dropoff_zone_id", "dim_zone", "location_id"),
+    ("payment_type_id", "dim_payment", "payment_type_id"),
+)
+
+
 def fact_relationship_rows(
     fact: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """(column_name, from_field, trip_id) per fact row and relationship whose key has no parent."""
-    rel = [
-        ("vendor_id", "dim_vendor", "vendor_id"),
-        ("pickup_date_key", "dim_date", "date_key"),
-        ("pickup_zone_id", "dim_zone", "location_id"),
-        ("dropoff_zone_id", "dim_zone", "location_id"),
-        ("payment_type_id", "dim_payment", "payment_type_id"),
-    ]
-    parts = []
-    for col, dim, key in rel:
-        orphans = relationship_failures(fact.select(col, "trip_id"), col, dims[dim], key, max_broadcast_rows)
-        parts.append(
-            orphans.select(
-                F.lit(col).alias("column_name"), F.col(col).cast("long").alias("from_field"), "trip_id"
+    """(column_name, from_field, trip_id) per fact row and relationship whose key has no parent.
+
+    One scan of the fact: each dimension's distinct keys carry a marker and are
+    joined (broadcast, size-checked); a row's orphan keys are then unfolded.
+    """
+    scan = fact.select("trip_id", *sorted({c for c, _, _ in FACT_RELATIONSHIPS}))
+    orphans = []
+    for i, (col, dim, key) in enumerate(FACT_RELATIONSHIPS):
+        parent = dims[dim].select(F.col(key).alias(f"_p{i}"), F.lit(True).alias(f"_m{i}")).distinct()
+        scan = scan.join(bounded_broadcast(parent, max_broadcast_rows), scan[col] == F.col(f"_p{i}"), "left")
+        orphans.append(
+            F.when(
+                F.col(col).isNotNull() & F.col(f"_m{i}").isNull(),
+                F.struct(F.lit(col).alias("column_name"), F.col(col).cast("long").alias("from_field")),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = F.filter(F.array(*orphans), lambda x: x.isNotNull())
+    return (
+        scan.select(found.alias("_o"), "trip_id")
+        .filter(F.size("_o") > 0)
+        .select(F.explode("_o").alias("o"), "trip_id")
+        .select("o.column_name", "o.from_field", "trip_id")
+    )
 
 
 def conditional_nulls(trips: DataFrame, columns: Sequence[str] = FLEX_FARE_NULL_COLUMNS) -> DataFrame:
