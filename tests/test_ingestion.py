@@ -122,8 +122,9 @@ def test_gate_on_real_files(landed, name, status, reason, missing, extra):
     assert r.row_count == (3 if status == "passed" else None)
 
 
-def test_ingest_run_records_then_skips(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_run_records_then_skips(spark, scale):
+    root = data_dir(scale)
     lake = Lake(tempfile.mkdtemp(prefix="triplake-ingest-"))
     first = {(r.year, r.month): r for r in ingestion.ingest_batches(spark, root, lake=lake).collect()}
     before = spark.read.parquet(f"{root}/ingest_attempts.parquet").count()
@@ -169,8 +170,9 @@ def _replay_by_hand(spark, root):
     return out
 
 
-def test_replay_matches_a_sequential_loop(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_replay_matches_a_sequential_loop(spark, scale):
+    root = data_dir(scale)
     lake = Lake(tempfile.mkdtemp(prefix="triplake-replay-"))
     got = {r.request_id: (r.year, r.month, r.status, r.attempt_number)
            for r in ingestion.replay_run_requests(spark, root, lake=lake).collect()}
