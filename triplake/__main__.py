@@ -2,7 +2,7 @@
 
     python -m triplake list
     python -m triplake <query> <folder of landed tables> [--show N] [--write PATH] [--lake ROOT] [--local]
-    spark-submit --py-files triplake.zip -m triplake <query> <folder> --write s3a://bucket/out/
+    spark-submit --py-files triplake.zip triplake/__main__.py <query> <folder> --write s3a://bucket/out/
 
 Every public function of the plan modules that takes (spark, folder) is a
 query; its result is shown, or written as Parquet to ``--write``.
