@@ -83,8 +83,10 @@ def _clean_micro_batch(paths: StreamPaths):
             F.lit(int(epoch_id)).alias(EPOCH),
         )
         # Both outcomes in one write; a replayed epoch replaces exactly its own folders.
+        # Rebalancing on the folders keeps each micro-batch to a few files per batch.
         (
-            both.write.mode("overwrite")
+            both.hint("rebalance", "outcome", "year", "month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("outcome", "year", "month", EPOCH)
             .parquet(paths.cleaned)
