@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -129,3 +130,28 @@ def test_gold_is_published_with_views(spark, lake):
     enriched = spark.sql("SELECT pickup_borough FROM int_trip_enriched ORDER BY pickup_location_id").collect()
     assert [r.pickup_borough for r in enriched] == ["Manhattan", None]
     assert spark.sql("SELECT count(*) FROM dim_payment").first()[0] == 7
+
+
+def _files(base: str) -> dict[str, float]:
+    out = {}
+    for dirpath, _, names in os.walk(base):
+        for n in names:
+            if n.endswith(".parquet"):
+                p = os.path.join(dirpath, n)
+                out[p] = os.path.getmtime(p)
+    return out
+
+
+def test_refresh_leaves_other_partitions_untouched(spark, lake):
+    rows = [in_batch(2026, 5), in_batch(2026, 6), in_batch(2026, 7)]
+    jobs.clean_batches(_trips(spark, rows), lake)
+    jobs.load_staging(spark, lake)
+    jobs.build_gold(spark, lake, _zones(spark))
+    may = lake_io.batch_leaf(lake.gold("fact_trips"), 2026, 5)
+    before = _files(may)
+    jobs.clean_batches(_trips(spark, [in_batch(2026, 6, minute=20)]), lake, [(2026, 6)])
+    jobs.load_staging(spark, lake, [(2026, 6)])
+    jobs.refresh_gold(spark, lake, _zones(spark), [(2026, 6)])
+    assert before and _files(may) == before
+    june = jobs.read_gold(spark, lake, "fact_trips", [(2026, 6)]).collect()
+    assert [r.pickup_datetime.minute for r in june] == [20]
