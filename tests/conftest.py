@@ -112,3 +112,8 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None)
         if not _close(a, b):
             diff = [(c, x, y) for c, x, y in zip(columns, a, b) if not _close(x, y)]
             raise AssertionError(f"row {i} differs: {diff}\nspark={a}\nsql={b}")
+
+
+def multiset(df) -> list[tuple]:
+    """The rows of ``df`` as a sorted list (NULLs sort last), for order-free comparison."""
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import data_dir, multiset
 from triplake.functions.calendar import hour_start
 from triplake.operators import cleaning
 from triplake.sources.lake import Lake
@@ -16,10 +16,6 @@ from triplake.sources.trips import conform_trips
 from triplake.streaming import cleaning as sc
 
 
-def _multiset(df):
-    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
 @pytest.fixture(scope="module")
 def landing(spark):
     """The sample trips cut into eight files in a landing folder, in shuffled order."""
@@ -58,15 +54,15 @@ def test_stream_with_restart_equals_batch_cleaning(spark, landing):
     sc.start_metrics_stream(sc.trip_stream(spark, staged, max_files_per_trigger=3), paths).awaitTermination()
 
     classified = cleaning.classify(conform_trips(src))
-    assert _multiset(sc.read_stream_silver(spark, paths)) == _multiset(cleaning.valid_rows(classified))
+    assert multiset(sc.read_stream_silver(spark, paths)) == multiset(cleaning.valid_rows(classified))
     got_q = sc.read_stream_quarantine(spark, paths).drop("pipeline_timestamp")
     want_q = cleaning.quarantine_rows(classified).drop("pipeline_timestamp")
-    assert _multiset(got_q) == _multiset(want_q)
+    assert multiset(got_q) == multiset(want_q)
 
     metrics = sc.read_current(spark, paths.metrics, ["batch_year", "batch_month"])
     want = cleaning.cleaning_metrics(classified).select(
         "batch_year", "batch_month", "input_rows", "valid_rows", "quarantined_rows", "suspicious_rows")
-    assert _multiset(metrics.select(*want.columns)) == _multiset(want)
+    assert multiset(metrics.select(*want.columns)) == multiset(want)
     assert first < src.count()
 
 
@@ -82,4 +78,4 @@ def test_demand_stream_equals_batch_aggregate(spark, landing):
                          F.col("PULocationID").alias("pickup_zone_id")).agg(
         F.count(F.lit(1)).alias("trips"), F.round(F.sum("total_amount"), 6).alias("revenue"))
     got = got.select("window_start", "pickup_zone_id", "trips", F.round("revenue", 6).alias("revenue"))
-    assert _multiset(got) == _multiset(want)
+    assert multiset(got) == multiset(want)
