@@ -196,71 +196,63 @@ def cross_batch_key_collisions(stg: DataFrame) -> DataFrame:
     )
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _level_stats(df: DataFrame, key: Sequence[str], columns: Sequence[str], first: bool) -> DataFrame:
     """Per key value: rows and, for every column, its min, max and non-NULL count.
 
     ``first`` aggregates raw rows; otherwise ``df`` is a finer level whose
-    statistics are combined (min of mins, max of maxes, sums of counts).
+    statistics are combined (min of mins, max of maxes, sums of counts). The
+    many aggregate expressions are written as SQL text, one JVM call each.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")] if first else [F.sum("_n").alias("_n")]
+    aggs = ["count(1) AS _n" if first else "sum(_n) AS _n"]
     for c in columns:
         if c in key:
             continue
-        col = F.col(f"`{c}`")
+        lo, hi, cnt = _q(f"_lo_{c}"), _q(f"_hi_{c}"), _q(f"_c_{c}")
         if first:
-            aggs += [F.min(col).alias(f"_lo_{c}"), F.max(col).alias(f"_hi_{c}"), F.count(col).alias(f"_c_{c}")]
+            aggs += [f"min({_q(c)}) AS {lo}", f"max({_q(c)}) AS {hi}", f"count({_q(c)}) AS {cnt}"]
         else:
-            aggs += [
-                F.min(f"`_lo_{c}`").alias(f"_lo_{c}"),
-                F.max(f"`_hi_{c}`").alias(f"_hi_{c}"),
-                F.sum(f"`_c_{c}`").alias(f"_c_{c}"),
-            ]
-    out = df.groupBy(*key).agg(*aggs)
+            aggs += [f"min({lo}) AS {lo}", f"max({hi}) AS {hi}", f"sum({cnt}) AS {cnt}"]
+    out = df.groupBy(*key).agg(*[F.expr(a) for a in aggs])
     # Key columns are constant within a group; give them the same statistics.
-    return out.withColumns(
-        {
-            name: expr
-            for c in key
-            for name, expr in (
-                (f"_lo_{c}", F.col(c)),
-                (f"_hi_{c}", F.col(c)),
-                (f"_c_{c}", F.when(F.col(c).isNotNull(), F.col("_n")).otherwise(F.lit(0))),
-            )
-        }
-    )
+    keyed = []
+    for c in key:
+        keyed += [
+            f"{_q(c)} AS {_q(f'_lo_{c}')}",
+            f"{_q(c)} AS {_q(f'_hi_{c}')}",
+            f"CASE WHEN {_q(c)} IS NOT NULL THEN _n ELSE 0 END AS {_q(f'_c_{c}')}",
+        ]
+    return out.selectExpr("*", *keyed)
 
 
 def _collision_summary(name: str, stats: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     others = [c for c in columns if c not in key]
 
-    def differs(c: str) -> Column:
-        cnt = F.col(f"`_c_{c}`")
-        mixed = (cnt > 0) & (cnt < F.col("_n"))
-        return (F.coalesce(F.col(f"`_lo_{c}`") != F.col(f"`_hi_{c}`"), F.lit(False)) | mixed).cast("int")
+    def differs(c: str) -> str:
+        lo, hi, cnt = _q(f"_lo_{c}"), _q(f"_hi_{c}"), _q(f"_c_{c}")
+        return f"CAST((coalesce({lo} <> {hi}, false) OR ({cnt} > 0 AND {cnt} < _n)) AS INT)"
 
     # One 0/1 flag column per field first, so later expressions only reference them.
-    flags = stats.filter(F.col("_n") > 1).select(
-        "_n", *[differs(c).alias(f"_d{i}") for i, c in enumerate(others)]
-    )
-    any_diff = F.greatest(*[F.col(f"_d{i}") for i in range(len(others))]) if len(others) > 1 else (
-        F.col("_d0") if others else F.lit(0)
-    )
-    summary = flags.agg(
-        F.count(F.lit(1)).alias("colliding_keys"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_in_collisions"),
-        F.count_if(any_diff == 0).alias("exact_duplicate_keys"),
-        *[F.max(f"_d{i}").alias(f"_any{i}") for i in range(len(others))],
+    flags = stats.filter("_n > 1").selectExpr("_n", *[f"{differs(c)} AS _d{i}" for i, c in enumerate(others)])
+    any_diff = f"greatest({', '.join(f'_d{i}' for i in range(len(others)))})" if len(others) > 1 else (
+        "_d0" if others else "0"
     )
-    differing = F.array_sort(
-        F.filter(F.array(*[F.when(F.col(f"_any{i}") == 1, F.lit(c)) for i, c in enumerate(others)]),
-                 lambda x: x.isNotNull())
+    summary = flags.selectExpr("*", f"{any_diff} AS _any").agg(
+        F.expr("count(1) AS colliding_keys"),
+        F.expr("CAST(coalesce(sum(_n), 0) AS BIGINT) AS rows_in_collisions"),
+        F.expr("count_if(_any = 0) AS exact_duplicate_keys"),
+        *[F.expr(f"max(_d{i}) AS _any{i}") for i in range(len(others))],
     )
-    return summary.select(
-        F.lit(name).alias("key_name"),
+    names = ", ".join(f"CASE WHEN _any{i} = 1 THEN '{c}' END" for i, c in enumerate(others))
+    return summary.selectExpr(
+        f"'{name}' AS key_name",
         "colliding_keys",
         "rows_in_collisions",
         "exact_duplicate_keys",
-        differing.alias("differing_fields"),
+        f"array_sort(filter(array({names}), x -> x IS NOT NULL)) AS differing_fields",
     )
 
 
