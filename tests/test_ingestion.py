@@ -133,18 +133,23 @@ def test_ingest_run_records_then_skips(spark, scale):
     for r in first.values():
         assert (r.row_count is not None) == (r.status == "success")
         assert (r.error is not None) == (r.status == "failed")
-    bronze = lake_io.list_batches(spark, lake.bronze)
+    bronze = sorted(set(lake_io.list_batches(spark, lake.bronze_table("yellow_trips")))
+                    | set(lake_io.list_batches(spark, lake.bronze_table("yellow_trips_legacy"))))
     promoted = sorted(k for k, r in first.items() if r.status == "success")
     landed_batches = {tuple(x) for x in spark.read.parquet(f"{root}/yellow_trips.parquet").select(
         "batch_year", "batch_month").union(spark.read.parquet(f"{root}/yellow_trips_legacy.parquet").select(
             "batch_year", "batch_month")).distinct().collect()}
     assert bronze == [b for b in promoted if b in landed_batches]
-    bronze_rows = lake_io.read_batches(spark, lake.bronze).count()
+    def bronze_rows():
+        return sum(lake_io.read_batches(spark, lake.bronze_table(t)).count()
+                   for t in ("yellow_trips", "yellow_trips_legacy") if lake_io.exists(spark, lake.bronze_table(t)))
+
+    before = bronze_rows()
     second = {(r.year, r.month): r.status for r in ingestion.ingest_batches(spark, root, lake=lake).collect()}
     for k, r in first.items():
         if r.status == "success":
             assert second[k] == "skipped"
-    assert lake_io.read_batches(spark, lake.bronze).count() == bronze_rows
+    assert bronze_rows() == before
 
 
 def _replay_by_hand(spark, root):

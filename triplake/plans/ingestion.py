@@ -121,13 +121,13 @@ def append_attempts(spark: SparkSession, lake: Lake, decided: DataFrame, order:
 def _promote(spark: SparkSession, root: str, lake: Lake, passing: DataFrame) -> None:
     """Copy the landed rows of passing batches, unchanged, to Bronze (one folder per batch).
 
-    Each layout keeps its own schema; a rerun replaces the batch folder, so no
-    Bronze row is ever duplicated.
+    Each layout is its own Bronze table with its own schema; a rerun replaces
+    the batch folder, so no Bronze row is ever duplicated.
     """
     keys = bounded_broadcast(passing.select(F.col("year").alias("batch_year"), F.col("month").alias("batch_month")))
     for table in (trip_sources.CURRENT_TRIPS, trip_sources.LEGACY_TRIPS):
         rows = trip_sources.read_table(spark, root, table).join(keys, ["batch_year", "batch_month"], "left_semi")
-        lake_io.replace_batches(rows, lake.bronze)
+        lake_io.replace_batches(rows, lake.bronze_table(table))
 
 
 def ingest_batches(

@@ -220,6 +220,21 @@ def quality_suite(spark: SparkSession, root: str, lake: Lake | None = None, fail
     return suite
 
 
+def _batch_input(spark: SparkSession, root: str, lake: Lake, year: int, month: int) -> DataFrame:
+    """The batch's rows from Bronze when the ingest promoted them, else from the landed tables."""
+    frames = []
+    for layout in (trip_sources.CURRENT_TRIPS, trip_sources.LEGACY_TRIPS):
+        leaf = lake_io.batch_leaf(lake.bronze_table(layout), year, month)
+        if lake_io.exists(spark, leaf):
+            frames.append(trip_sources.conform_trips(spark.read.parquet(leaf)))
+    if not frames:
+        return trip_sources.read_trips(spark, root)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def monthly_run(
     spark: SparkSession,
     root: str,
@@ -250,8 +265,7 @@ def monthly_run(
     )
     if status == "failed":
         return spark.createDataFrame([(year, month, status) + (None,) * 7], schema)
-    raw = trip_sources.read_trips(spark, root)
-    result = jobs.clean_batches(raw, lake, [(year, month)])
+    result = jobs.clean_batches(_batch_input(spark, root, lake, year, month), lake, [(year, month)])
     jobs.load_staging(spark, lake, [(year, month)])
     zones = trip_sources.read_zones(spark, root)
     jobs.publish_dim_zone(lake, zones)

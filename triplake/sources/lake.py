@@ -2,7 +2,7 @@
 
 Layer tables live under one lake root::
 
-    <root>/bronze/year=YYYY/month=MM/                        landed trips, unchanged
+    <root>/bronze/<layout>/year=YYYY/month=MM/               landed trips, unchanged
     <root>/cleaned/outcome=valid/year=YYYY/month=MM/         Silver: valid trips
     <root>/cleaned/outcome=quarantined/year=YYYY/month=MM/   quarantine: invalid trips with reasons
     <root>/staging/year=YYYY/month=MM/     staged trips (warehouse input)
@@ -40,6 +40,10 @@ class Lake:
     def bronze(self) -> str:
         return f"{self.root}/bronze"
 
+    def bronze_table(self, layout: str) -> str:
+        """Bronze folder of one landed layout (each layout keeps its own schema)."""
+        return f"{self.bronze}/{layout}"
+
     @property
     def cleaned(self) -> str:
         return f"{self.root}/cleaned"
