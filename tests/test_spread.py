@@ -1,0 +1,23 @@
+"""Small scans are spread over the cores; scans with enough partitions are left as they are."""
+
+from __future__ import annotations
+
+from triplake.sources.trips import spread
+
+
+def _has_exchange(df) -> bool:
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_single_partition_scan_is_spread(spark):
+    small = spark.range(0, 1000, numPartitions=1)
+    out = spread(small)
+    assert out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert _has_exchange(out)
+
+
+def test_wide_scan_is_untouched(spark):
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    out = spread(wide)
+    assert out is wide
+    assert not _has_exchange(out)
