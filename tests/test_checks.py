@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import trip, trips_frame
@@ -105,3 +106,15 @@ def test_conditional_nulls_report_patterns(spark):
     out = checks.conditional_nulls(conform_trips(trips_frame(spark, rows))).collect()
     got = sorted((tuple(r.null_columns), r.rows) for r in out)
     assert got == [(("passenger_count",), 1), (("passenger_count", "RatecodeID"), 1)]
+
+
+def test_failing_suite_fails_the_run(spark):
+    from triplake.plans import jobs
+
+    suite = spark.createDataFrame(
+        [("unique", "fact_trips", "trip_id", 3, "fail"), ("not_null", "fact_trips", "trip_id", 0, "pass")],
+        "test string, relation string, column_name string, failures bigint, status string",
+    )
+    with pytest.raises(jobs.QualityCheckFailed, match="unique"):
+        jobs.assert_suite_passes(suite)
+    jobs.assert_suite_passes(suite.filter("failures = 0"))
