@@ -199,3 +199,11 @@ def test_batch_file_audit_agrees_with_file_verdicts(spark):
         assert r.audit_status == ("failed" if failed else "success")
         assert r.audit_rows == (None if failed else sum(f.row_count for f in fs))
         assert (r.audit_error is None) == (not failed)
+
+
+def test_hadoop_s3_paths_map_to_arrow_uris():
+    from triplake.sources.footers import arrow_uri
+
+    assert arrow_uri("s3a://bucket/raw/year=2026/month=06/a.parquet") == "s3://bucket/raw/year=2026/month=06/a.parquet"
+    assert arrow_uri("/local/a.parquet") == "/local/a.parquet"
+    assert arrow_uri("hdfs://nn/raw/a.parquet") == "hdfs://nn/raw/a.parquet"

@@ -19,6 +19,18 @@ from pyspark.sql import DataFrame
 from triplake.schemas import FOOTER_SCHEMA
 
 
+# Hadoop's S3 connector schemes and the scheme pyarrow's file systems use for them.
+HADOOP_TO_ARROW_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://"}
+
+
+def arrow_uri(path: str) -> str:
+    """The same location as pyarrow names it (Hadoop's s3a:// and s3n:// become s3://)."""
+    for hadoop, arrow in HADOOP_TO_ARROW_SCHEMES.items():
+        if path.startswith(hadoop):
+            return arrow + path[len(hadoop):]
+    return path
+
+
 def _footer_facts(path: str) -> dict:
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
@@ -32,7 +44,10 @@ def _footer_facts(path: str) -> dict:
         "read_error": None,
     }
     try:
-        fs, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+        uri = arrow_uri(path)
+        if uri.startswith("file://"):
+            uri = uri[len("file://"):]
+        fs, inner = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
         info = fs.get_file_info(inner)
     except Exception as exc:  # an unreachable path is reported, not raised
         out["read_error"] = f"{type(exc).__name__}: {exc}"
