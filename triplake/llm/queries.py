@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import packing, pieces, quality, toxicity, url_filter
+from triplake.llm import line_templates, packing, pieces, quality, toxicity, url_filter
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = _table(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), path).alias("ids"))
     return rows.withColumn("decoded", pieces.decode(F.col("ids"), path))
+
+
+def lines_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(_table(spark, root, "documents").select("doc_id", "text"))
