@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import line_templates, packing, pieces, quality, toxicity, url_filter
+from triplake.llm import line_templates, packing, pieces, quality, toxicity, url_filter, vector_links, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +52,13 @@ def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
 def lines_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vector_search.search_vectors(_table(spark, root, "embeddings"))
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links between near-identical vectors of one label, and the vector kept of each group."""
+    return vector_links.link_vectors(_table(spark, root, "embeddings"))
