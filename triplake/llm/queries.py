@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import line_templates, packing, pieces, quality, toxicity, url_filter, vector_links, vector_search
+from triplake.llm import line_templates, near_duplicates as near_duplicates_, packing, pieces, quality, toxicity, url_filter, vector_links, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links between near-identical vectors of one label, and the vector kept of each group."""
     return vector_links.link_vectors(_table(spark, root, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_duplicates_.near_duplicate_classes(_table(spark, root, "documents"))
