@@ -8,12 +8,13 @@ sampling). Runs of ``ROWS`` samples form bands, and documents that agree on a
 band share a bucket.
 
 Exact copies are grouped first and stand for one document. In a bucket,
-members are not compared pair by pair: a few leaders are compared with all members, and
-whoever is similar joins the leader's group. Only buckets that still hold
-several groups go on, with sixteen times as many leaders, until every pair of
-groups has been compared. So a bucket of thousands of near copies costs
-little more than one comparison each, and no link between different texts
-is lost. Every link is verified on the whole texts.
+members are not compared pair by pair: first the most central member, the
+likely original, is compared with all others, and whoever is similar joins its
+group. Buckets that still hold several groups go on with about ``LEADERS`` more leaders,
+which covers every pair of a bucket up to that size. A bucket of thousands
+of near copies so costs a few comparisons each. In larger buckets a link
+between two members that never lead can be missed, if no other band and no
+third document connects them. Every link is verified on the whole texts.
 
 Word frequencies are kept for ``SLOTS`` hashed words; words that share a slot
 share their frequency. Null and empty texts count as copies of each other. A text shorter than
@@ -38,6 +39,7 @@ SHINGLE = 5
 ROWS, BANDS = 3, 9
 SAMPLES = ROWS * BANDS
 SLOTS = 1 << 18
+LEADERS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -176,8 +178,13 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("sketch", b * ROWS + 1, ROWS)))
     held = first.where(F.exists("sketch", lambda x: x != 0)).select("id", F.explode(bands).alias("bucket"))
-    buckets = held.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
-    members = stored(held.join(buckets, "bucket").withColumn("draw", F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 30)) / (1 << 30)), "bucket-members")
+    buckets = held.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = held.join(buckets, "bucket")
+    # What a group of copies was made from is in the largest buckets of all bands, and is nearest to the others.
+    central = members.groupBy("id").agg(F.sum(F.log("n")).cast("decimal(20,6)").alias("weight"))
+    members = members.join(central, "id")
+    lead = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("lead"))
+    members = stored(members.drop("weight").join(lead, "bucket").withColumn("draw", F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 30)) / (1 << 30)), "bucket-members")
     texts = stored(rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "bucket-texts")
     looks = first.select("id", "sketch")
 
@@ -186,9 +193,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     links, groups, leaders = None, members.select("id").distinct().withColumn("component", F.col("id")), 1
     while True:
         grouped = members.join(groups, "id")
-        # A leader: the least id of the bucket, and others by draw. Those of the last turn are done.
-        leads = (F.col("draw") * F.col("n") < leaders) & F.lit(leaders > 1) | (F.col("id") == F.col("least"))
-        led = (F.col("draw") * F.col("n") < leaders // 16) & F.lit(leaders > 16) | (F.col("id") == F.col("least")) & F.lit(leaders > 1)
+        # A leader: the most central member of the bucket, and others by draw. Those of the last turn are done.
+        leads = (F.col("draw") * F.col("n") < leaders) & F.lit(leaders > 1) | (F.col("id") == F.col("lead"))
+        led = (F.col("id") == F.col("lead")) & F.lit(leaders > 1)
         chosen = grouped.where(leads & ~led).select("bucket", F.col("id").alias("a"), F.col("component").alias("group_a"))
         pairs = grouped.join(chosen, "bucket").where("component != group_a").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         pairs = pairs.join(looks.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
@@ -200,13 +207,15 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         component = connected_components(links)
         groups = members.select("id").distinct().join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
         groups = stored(groups, "groups")
+        if leaders >= LEADERS:
+            break
         # Only buckets with several groups, and with members that have not led, go on.
         several = members.join(groups, "id").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("n").alias("n"))
-        several = several.where((F.col("low") != F.col("high")) & ((F.col("n") > leaders) if leaders > 1 else (F.col("n") > 2)))
+        several = several.where((F.col("low") != F.col("high")) & (F.col("n") > 2))
         members = stored(members.join(several.select("bucket"), "bucket", "left_semi"), "bucket-members")
         if members.isEmpty():
             break
-        leaders *= 16
+        leaders = LEADERS
 
     classes = first.select("copy", "id").join(component, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
     return sketches.select("doc_id", "copy").join(classes, "copy").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import line_templates, near_duplicates as near_duplicates_, packing, pieces, quality, toxicity, url_filter, vector_links, vector_search
+from triplake.llm import (
+    line_templates,
+    packing,
+    pieces,
+    quality,
+    toxicity,
+    url_filter,
+    vector_links,
+    vector_search,
+)
+from triplake.llm import near_duplicates as copies
+from triplake.llm import repeated_passages as passages
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,4 +77,9 @@ def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates of every document."""
-    return near_duplicates_.near_duplicate_classes(_table(spark, root, "documents"))
+    return copies.near_duplicate_classes(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that occur earlier."""
+    return passages.passage_digests(_table(spark, root, "documents"))
