@@ -123,7 +123,7 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), np.asarray(lists.offsets).astype(np.int64) - lists.offsets[0].as_py()
 
 
-def slices(texts: pa.Array, max_bytes: int = 16 << 20) -> Iterable[tuple[int, int]]:
+def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterable[tuple[int, int]]:
     """Row ranges of about ``max_bytes`` of text each, so that a batch of long texts stays small in memory."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
     start, held = 0, 0

@@ -117,7 +117,7 @@ def pack_documents(
         table, group, held = word_tokens(tokenizer), [], 0
         following = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), 8 << 20):
                 part = batch.slice(a, b - a)
                 words, bounds = words_of(part.column("text"))
                 ids, counts = table.expand(words)

@@ -167,7 +167,7 @@ def encode(text: Column, model: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         table, parts = _loaded(model)[1], []
-        for a, b in slices(texts):
+        for a, b in slices(texts, 8 << 20):
             words, bounds = spaced_words(pc.fill_null(texts.slice(a, b - a), ""))
             values, counts = table.expand(words)
             ends = np.concatenate([[0], np.cumsum(counts)])[bounds].astype(np.int32)
