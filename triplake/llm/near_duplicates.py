@@ -185,7 +185,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     members = members.join(central, "id")
     lead = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("lead"))
     members = stored(members.drop("weight").join(lead, "bucket").withColumn("draw", F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 30)) / (1 << 30)), "bucket-members")
-    texts = stored(rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "bucket-texts")
+    # These ids grow with the corpus, so they are never broadcast.
+    texts = stored(rows.join(members.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "bucket-texts")
     looks = first.select("id", "sketch")
 
     deviation = (SAMPLES * least * (1 - least)) ** 0.5
