@@ -33,12 +33,13 @@ def _zones(spark):
 
 def test_clean_counts_and_split(spark, lake):
     rows = [in_batch(2026, 6), in_batch(2026, 6, fare_amount=-1.0), in_batch(2026, 6, passenger_count=0.0)]
-    r = jobs.clean_batches(_trips(spark, rows), lake)
+    counts = jobs.clean_batches(_trips(spark, rows), lake)
+    r = counts[(2026, 6)]
     assert (r.input_rows, r.valid_rows, r.quarantined_rows, r.suspicious_rows) == (3, 2, 1, 1)
     assert jobs.read_silver(spark, lake).count() == 2
     q = jobs.read_quarantine(spark, lake).collect()
     assert [x.rejection_reason for x in q] == ["negative fare_amount"]
-    assert r.batches == [(2026, 6)]
+    assert list(counts) == [(2026, 6)]
 
 
 def test_rerun_is_idempotent_and_leaves_other_batches(spark, lake):

@@ -25,3 +25,10 @@ def test_row_numbers_without_groups(spark):
     df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(101)], "id long, key long")
     got = sorted((r.key, r.n) for r in row_numbers(df, [], ["key"], "n", partitions=4).collect())
     assert got == [(k, k + 1) for k in range(101)]
+
+
+def test_many_rows_with_wide_columns_lose_no_number(spark):
+    # More rows than Spark samples for range bounds, and columns that only one use of the rows needs.
+    df = spark.range(50_000).selectExpr("id % 3 = 0 AS hot", "id", "repeat('x', 40) AS wide").withColumnRenamed("hot", "g")
+    got = row_numbers(df, ["g"], ["id"], "n").groupBy("g").agg({"n": "max", "*": "count"}).collect()
+    assert sorted((r["count(1)"], r["max(n)"]) for r in got) == [(16_667, 16_667), (33_333, 33_333)]

@@ -50,3 +50,10 @@ def test_stream_demand_equals_batch_demand(spark):
         return df.select("window_start", "pickup_zone_id", "trips", F.round("revenue", 6).alias("revenue"))
 
     assert multiset(rounded(got)) == multiset(rounded(want))
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
+    trips = spark.read.parquet(f"{data_dir('sf0.001')}/yellow_trips.parquet")
+    trips.repartition(3).write.parquet(str(tmp_path / "yellow_trips.parquet"))
+    from_folder = multiset(streams.stream_cleaning_metrics(spark, str(tmp_path)))
+    assert from_folder and from_folder == multiset(streams.stream_cleaning_metrics(spark, data_dir("sf0.001")))

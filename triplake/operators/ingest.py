@@ -163,13 +163,17 @@ def pending_batches(requests: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def batch_audit(audited: DataFrame) -> DataFrame:
     """One verdict per batch from its files' audits: success only if it has files and all pass."""
-    return audited.groupBy(F.col("batch_year").alias("year"), F.col("batch_month").alias("month")).agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("status") == "failed").alias("failed_files"),
-        F.sum("row_count").alias("rows"),
-        F.sort_array(
-            F.collect_set(F.when(F.col("status") == "failed", F.concat_ws(": ", "reason", "file_path")))
-        ).alias("_errors"),
+    failed = F.col("status") == "failed"
+    # Counted per reason first: the message then grows with the kinds of failure, not with the files.
+    reasons = audited.groupBy(F.col("batch_year").alias("year"), F.col("batch_month").alias("month"), F.when(failed, F.col("reason")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(failed).alias("failed_files"), F.sum("row_count").alias("rows")
+    )
+    said = F.when(F.col("failed_files") > 0, F.concat_ws(": ", "reason", F.col("failed_files").cast("string")))
+    return reasons.groupBy("year", "month").agg(
+        F.sum("files").alias("files"),
+        F.sum("failed_files").alias("failed_files"),
+        F.sum("rows").alias("rows"),
+        F.sort_array(F.collect_list(said)).alias("_errors"),
     ).select(
         "year",
         "month",
@@ -177,7 +181,7 @@ def batch_audit(audited: DataFrame) -> DataFrame:
         F.when(F.col("failed_files") == 0, F.col("rows")).cast("long").alias("audit_rows"),
         F.when(
             F.col("failed_files") > 0,
-            F.concat(F.lit("file audit failed: "), F.concat_ws("; ", F.slice("_errors", 1, 5))),
+            F.concat(F.lit("file audit failed: "), F.concat_ws("; ", "_errors")),
         ).alias("audit_error"),
     )
 

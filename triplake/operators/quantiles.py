@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from triplake.session import checkpoint_dir
+
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value) for every non-NULL, non-NaN value of the given columns, as double."""
@@ -50,6 +52,9 @@ def exact_quantiles(
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     ranged = counts.repartitionByRange(parts, "column_name", "value").withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from a sample and may differ from one use to the next; the checkpoint fixes them.
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     totals = ranged.groupBy("column_name", "_pid").agg(F.sum("cnt").alias("_tot"))
     # One row per (column, partition): cheap to order in a single window.
     offsets = totals.select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from triplake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from triplake.session import checkpoint_dir
 
 
 def row_numbers(
@@ -37,6 +38,10 @@ def row_numbers(
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     group_cols = [F.col(g) for g in group]
     ranged = df.repartitionByRange(parts, *group_cols, *order_cols).withColumn("_pid", F.spark_partition_id())
+    # The bounds of the ranges come from a sample, so they may differ whenever the rows are partitioned
+    # again. The checkpoint fixes them for both uses below.
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_c"))
     by_group = Window.partitionBy(*group) if group else Window.partitionBy()
     offsets = counts.select(

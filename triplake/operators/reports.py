@@ -30,6 +30,11 @@ def _revenue() -> Column:
     return F.sum("total_amount").alias("revenue")
 
 
+def _exact_revenue() -> Column:
+    """Revenue to rank by: a decimal sum, equal for equal amounts in any order of rows."""
+    return F.sum(F.col("total_amount").cast("decimal(24,4)")).alias("_exact")
+
+
 def _headline() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("trips"),
@@ -77,11 +82,13 @@ def top_zones(
 
 def od_flows(fact: DataFrame) -> DataFrame:
     """Trips and revenue per origin-destination pair, ranked within the origin."""
-    pairs = fact.groupBy("pickup_zone_id", "dropoff_zone_id").agg(F.count(F.lit(1)).alias("trips"), _revenue())
+    pairs = fact.groupBy("pickup_zone_id", "dropoff_zone_id").agg(
+        F.count(F.lit(1)).alias("trips"), _revenue(), _exact_revenue()
+    )
     w = Window.partitionBy("pickup_zone_id").orderBy(
-        F.col("trips").desc(), F.col("revenue").desc_nulls_last(), F.col("dropoff_zone_id").asc_nulls_last()
+        F.col("trips").desc(), F.col("_exact").desc_nulls_last(), F.col("dropoff_zone_id").asc_nulls_last()
     )
-    return pairs.withColumn("rank_in_origin", F.row_number().over(w).cast("int"))
+    return pairs.withColumn("rank_in_origin", F.row_number().over(w).cast("int")).drop("_exact")
 
 
 def hourly_demand(fact: DataFrame) -> DataFrame:
@@ -284,12 +291,12 @@ def zone_rank_within_borough(
     fact: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Pickup zones ranked by revenue within their borough (NULL borough is one group)."""
-    per_zone = fact.groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("trips"), _revenue())
+    per_zone = fact.groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("trips"), _revenue(), _exact_revenue())
     z = bounded_broadcast(
         zones.select(F.col("location_id").alias("pickup_zone_id"), "borough"), max_broadcast_rows
     )
     named = per_zone.join(z, "pickup_zone_id", "left")
-    w = Window.partitionBy("borough").orderBy(F.col("revenue").desc_nulls_last(), F.col("pickup_zone_id").asc())
+    w = Window.partitionBy("borough").orderBy(F.col("_exact").desc_nulls_last(), F.col("pickup_zone_id").asc())
     return named.select(
         "pickup_zone_id", "borough", "trips", "revenue", F.row_number().over(w).cast("int").alias("rank")
     )

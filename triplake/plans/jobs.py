@@ -1,21 +1,18 @@
 """Write jobs: Silver and quarantine, staging, Gold, incremental refresh.
 
 Each job replaces whole batches (``year=YYYY/month=MM`` folders), so a rerun
-leaves one copy and other batches untouched. Counts, and which batches got
-rows, are taken with ``DataFrame.observe`` while the data is written, never
-by extra passes. Jobs that read what they wrote read it back from the lake,
+leaves one copy and other batches untouched. Which batches have rows is read
+from the data before anything is replaced, so that a batch is only ever
+cleared when it is known to be empty. Jobs that read what they wrote read it back from the lake,
 which also cuts the lineage a lost executor would otherwise recompute.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import checks, cleaning, models
@@ -26,42 +23,6 @@ from triplake.sources.lake import Lake
 Batch = tuple[int, int]
 
 
-@dataclass
-class CleaningResult:
-    """Counts of one cleaning run and where its outputs went."""
-
-    batches: list[Batch]
-    input_rows: int
-    valid_rows: int
-    quarantined_rows: int
-    suspicious_rows: int
-    silver_path: str
-    quarantine_path: str
-
-
-def _batch_set(cond: Column | None = None) -> Column:
-    """Aggregate: the set of batches (of rows meeting ``cond``), for ``observe``."""
-    b = F.struct(F.col("batch_year").alias("y"), F.col("batch_month").alias("m"))
-    return F.collect_set(b if cond is None else F.when(cond, b))
-
-
-def _observation_name(kind: str) -> str:
-    # Observations are looked up by name within a session, so each gets its own.
-    return f"{kind}-{uuid.uuid4().hex}"
-
-
-def observed(obs: Observation) -> dict:
-    """The metrics of an observation, or an empty dict when nothing was observed.
-
-    Adaptive execution replaces a plan it proves empty (an empty shuffle, say)
-    by an empty relation, and the observation goes with it; that means zero rows.
-    """
-    try:
-        return dict(obs.get)
-    except Py4JJavaError:
-        return {}
-
-
 def _as_batches(rows) -> set[Batch]:
     return {(int(r["y"]), int(r["m"])) for r in rows or [] if r["y"] is not None and r["m"] is not None}
 
@@ -79,18 +40,15 @@ def only_batches(df: DataFrame, batches: Iterable[Batch] | None) -> DataFrame:
 def write_batches(
     df: DataFrame, base: str, wanted: Iterable[Batch] = (), rebalance: bool = True
 ) -> tuple[int, set[Batch]]:
-    """Replace the batches present in ``df`` under ``base``; clear ``wanted`` batches that got no rows.
+    """Replace the batches present in ``df`` under ``base``; clear ``wanted`` batches that have no rows in it.
 
-    Returns rows written and the batches that got rows, both observed during the write.
+    Returns the rows now under the replaced batches, counted from the files' footers, and those batches.
     """
-    obs = Observation(_observation_name("written"))
-    observed_df = df.observe(obs, F.count(F.lit(1)).alias("rows"), _batch_set().alias("batches"))
-    lake_io.replace_batches(observed_df, base, rebalance=rebalance)
-    metrics = observed(obs)
-    present = _as_batches(metrics.get("batches"))
+    present = _as_batches(df.select(F.col("batch_year").alias("y"), F.col("batch_month").alias("m")).distinct().collect())
+    lake_io.replace_batches(df, base, rebalance=rebalance)
     for y, m in sorted(set(wanted) - present):
         lake_io.replace_batch(df.limit(0), base, y, m)
-    return int(metrics.get("rows", 0)), present
+    return (lake_io.read_batches(df.sparkSession, base, present).count() if present else 0), present
 
 
 def clean_batches(
@@ -98,30 +56,19 @@ def clean_batches(
     lake: Lake,
     batches: Iterable[Batch] | None = None,
     run_at: dt.datetime | None = None,
-) -> CleaningResult:
+) -> dict[Batch, Row]:
     """Clean the given batches (all present when None) of conformed trips into Silver and quarantine.
 
     Every processed batch's Silver and quarantine folders are replaced, also
-    when the batch yields no rows on one side. Input, valid, quarantined and
-    suspicious counts and the batches seen are observed during the writes.
+    when the batch yields no rows on one side. Returns the counts of
+    :func:`~triplake.operators.cleaning.cleaning_metrics` for each batch that has rows, in batch order.
     """
     classified = cleaning.classify(only_batches(trips, batches))
     invalid = F.col(cleaning.INVALID_FLAG)
-    seen = Observation(_observation_name("input"))
-    # Observed on the input: the write sees every row, so this one observation
-    # carries all counts and the batch sets of both outcomes.
-    counted = classified.observe(
-        seen,
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(~invalid).alias("valid_rows"),
-        F.count_if(invalid).alias("quarantined_rows"),
-        F.count_if(~invalid & F.col("is_suspicious")).alias("suspicious_rows"),
-        _batch_set().alias("batches"),
-        _batch_set(~invalid).alias("valid_batches"),
-        _batch_set(invalid).alias("invalid_batches"),
-    )
+    rows = cleaning.cleaning_metrics(classified).where("batch_year is not null and batch_month is not null").collect()
+    counts = {(r["batch_year"], r["batch_month"]): r for r in sorted(rows, key=lambda r: (r["batch_year"], r["batch_month"]))}
     stamp = F.current_timestamp() if run_at is None else F.lit(run_at).cast("timestamp")
-    both = counted.select(
+    both = classified.select(
         *[c for c in silver_columns() if c != "is_suspicious"],
         F.when(~invalid, F.col("is_suspicious")).alias("is_suspicious"),
         F.when(invalid, F.col("rejection_reason")).alias("rejection_reason"),
@@ -130,23 +77,14 @@ def clean_batches(
     )
     # One job writes both outcomes: a single scan of the input, one commit.
     lake_io.replace_batches(both, lake.cleaned, outer=("outcome",))
-    m = observed(seen)
-    wanted = _as_batches(m.get("batches")) | set(batches or ())
+    wanted = set(counts) | set(batches or ())
     empty_valid = cleaning.valid_rows(classified).limit(0)
-    for y, mo in sorted(wanted - _as_batches(m.get("valid_batches"))):
+    for y, mo in sorted(b for b in wanted if b not in counts or not counts[b]["valid_rows"]):
         lake_io.replace_batch(empty_valid, lake.silver, y, mo)
     empty_quarantine = cleaning.quarantine_rows(classified, run_at).limit(0)
-    for y, mo in sorted(wanted - _as_batches(m.get("invalid_batches"))):
+    for y, mo in sorted(b for b in wanted if b not in counts or not counts[b]["quarantined_rows"]):
         lake_io.replace_batch(empty_quarantine, lake.quarantine, y, mo)
-    return CleaningResult(
-        batches=sorted(wanted),
-        input_rows=int(m.get("input_rows", 0)),
-        valid_rows=int(m.get("valid_rows", 0)),
-        quarantined_rows=int(m.get("quarantined_rows", 0)),
-        suspicious_rows=int(m.get("suspicious_rows", 0)),
-        silver_path=lake.silver,
-        quarantine_path=lake.quarantine,
-    )
+    return counts
 
 
 def read_silver(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:

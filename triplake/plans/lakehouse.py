@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import cleaning, quality
@@ -47,8 +47,8 @@ def clean_batch(
 ) -> DataFrame:
     """Bronze to Silver for one batch (every batch when none is given); returns the Silver rows.
 
-    Replaces the batch's Silver and quarantine folders; the counts are in the
-    :class:`~triplake.plans.jobs.CleaningResult` of :func:`jobs.clean_batches`.
+    Replaces the batch's Silver and quarantine folders; the counts per batch are what
+    :func:`jobs.clean_batches` returns.
     """
     lake = _lake(spark, lake)
     batches = _batch(year, month)
@@ -135,8 +135,8 @@ def load_staging(spark: SparkSession, root: str, lake: Lake | None = None) -> Da
     lake = _lake(spark, lake)
     result = jobs.clean_batches(trip_sources.read_trips(spark, root), lake)
     jobs.load_staging(spark, lake)
-    if result.batches:
-        jobs.load_staging(spark, lake, result.batches[:1])
+    if result:
+        jobs.load_staging(spark, lake, list(result)[:1])
     return jobs.read_staging(spark, lake)
 
 
@@ -164,7 +164,7 @@ def build_int_trip_enriched(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).int_trip_enriched
 
 
-def _full_build(spark: SparkSession, root: str, lake: Lake) -> jobs.CleaningResult:
+def _full_build(spark: SparkSession, root: str, lake: Lake) -> dict[jobs.Batch, Row]:
     result = jobs.clean_batches(trip_sources.read_trips(spark, root), lake)
     jobs.load_staging(spark, lake)
     jobs.build_gold(spark, lake, trip_sources.read_zones(spark, root))
@@ -188,7 +188,7 @@ def incremental_gold_refresh(
     """
     lake = _lake(spark, lake)
     result = _full_build(spark, root, lake)
-    chosen = reload if reload is not None else result.batches[::3]
+    chosen = reload if reload is not None else list(result)[::3]
     jobs.load_staging(spark, lake, chosen)
     jobs.refresh_gold(spark, lake, trip_sources.read_zones(spark, root), chosen)
     return jobs.read_gold(spark, lake, "fact_trips")
@@ -265,7 +265,7 @@ def monthly_run(
     )
     if status == "failed":
         return spark.createDataFrame([(year, month, status) + (None,) * 7], schema)
-    result = jobs.clean_batches(_batch_input(spark, root, lake, year, month), lake, [(year, month)])
+    counts = jobs.clean_batches(_batch_input(spark, root, lake, year, month), lake, [(year, month)]).get((year, month))
     jobs.load_staging(spark, lake, [(year, month)])
     zones = trip_sources.read_zones(spark, root)
     jobs.publish_dim_zone(lake, zones)
@@ -278,10 +278,10 @@ def monthly_run(
         year,
         month,
         status,
-        result.input_rows,
-        result.valid_rows,
-        result.quarantined_rows,
-        result.suspicious_rows,
+        counts["input_rows"] if counts else 0,
+        counts["valid_rows"] if counts else 0,
+        counts["quarantined_rows"] if counts else 0,
+        counts["suspicious_rows"] if counts else 0,
         staged,
         fact,
         failed_checks,
@@ -316,6 +316,6 @@ def export_warehouse_jdbc(
     if url is None:
         url = EMBEDDED_WAREHOUSE_URL.format(run=uuid.uuid4().hex[:12])
         properties = {"driver": EMBEDDED_DRIVER, **(properties or {})}
-    jdbc.export_batches(staging, url, table, result.batches, properties)
+    jdbc.export_batches(staging, url, table, list(result), properties)
     back = jdbc.read_table(spark, url, table, properties)
     return back.select(*[back[c].cast(staging.schema[c].dataType).alias(c) for c in staging.columns])

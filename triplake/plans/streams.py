@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplake.session import lake_root
 from triplake.sources.lake import Lake
-from triplake.sources.trips import CURRENT_TRIPS
+from triplake.sources.trips import CURRENT_TRIPS, table_path
 from triplake.streaming import cleaning as stream_cleaning
 
 
@@ -19,7 +19,9 @@ def _paths(spark: SparkSession, lake: Lake | None) -> stream_cleaning.StreamPath
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_cleaning.trip_stream(spark, root, file_glob=f"{CURRENT_TRIPS}.parquet")
+    # As a pattern, the path may name one file as well as a folder of files; a plain path must be a folder.
+    path = table_path(root, CURRENT_TRIPS)
+    return stream_cleaning.trip_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_clean_trips(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:

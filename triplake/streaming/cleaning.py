@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from triplake.functions.calendar import hour_start
 from triplake.operators import cleaning
@@ -159,8 +158,9 @@ def read_appended(spark: SparkSession, base: str, columns: list[str]) -> DataFra
 def read_current(spark: SparkSession, base: str, keys: list[str]) -> DataFrame:
     """The current value of each group: its row from the latest micro-batch that changed it."""
     df = spark.read.parquet(base)
-    latest = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
-    return df.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", EPOCH)
+    rest = [c for c in df.columns if c not in (*keys, EPOCH)]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), EPOCH).alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 def _no_rows(spark: SparkSession) -> DataFrame:
