@@ -8,7 +8,8 @@ Widening stops when the candidates make up the wanted share of the block;
 their exact inner products decide.
 
 Inner products order like distances once every indexed vector gets one more
-component that brings it to the length of the longest.
+component that brings it to the length of the longest. So that this adds little, vectors are
+indexed apart by length, in steps of a quarter.
 
 Every block answers every query, blocks of queries against blocks of vectors,
 and a query's best answers of all blocks are merged. Vectors that are null,
@@ -30,12 +31,12 @@ QUERY_BLOCK = 2048
 
 
 class CollisionIndex:
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, seed: int = 3):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 3):
         self.ids, self.vectors = ids, vectors
         rng = np.random.default_rng(seed)
         self.axes = rng.standard_normal((vectors.shape[1] + 1, PROJECTIONS))
+        self.longest = longest = np.linalg.norm(vectors, axis=1).max()
         rest = np.sqrt(np.maximum(0.0, 1.0 - ((vectors / longest) ** 2).sum(axis=1)))
-        self.longest = longest
         values = np.column_stack([vectors / longest, rest]) @ self.axes
         order = np.argsort(values, axis=0, kind="stable")
         self.sorted = np.take_along_axis(values, order, axis=0).T.copy()
@@ -50,8 +51,9 @@ class CollisionIndex:
 
     def nearest(self, queries: np.ndarray, own: np.ndarray, k: int, share: float, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the ids and inner products of the ``k`` best candidates, nearest first, ties to the smaller id."""
-        centres = (queries / self.longest) @ self.axes[:-1]
-        wanted, needed = min(len(self.ids), max(4 * k + 1, int(share * len(self.ids)))), threshold * PROJECTIONS
+        # Only a query's direction matters for the order.
+        centres = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self.axes[:-1]
+        wanted, needed = min(len(self.ids), max(8 * k, int(share * len(self.ids)))), threshold * PROJECTIONS
         open_, radius = np.arange(len(queries)), 0.35
         out: list = [None] * len(queries)
         while len(open_):
@@ -81,11 +83,8 @@ def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: floa
     ``share`` is the part of a block that is verified exactly; more of it finds more of the true neighbours.
     """
     good = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding")
-    usual = good.groupBy(F.size("embedding").alias("size")).agg(
-        F.count("*").alias("count"),
-        F.max(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)).alias("square"),
-    ).orderBy(F.desc("count"), "size").first()
-    size, count, square = (usual["size"], usual["count"], usual["square"]) if usual else (1, 1, 1.0)
+    usual = good.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("count")).orderBy(F.desc("count"), "size").first()
+    size, count = (usual["size"], usual["count"]) if usual else (1, 1)
     good = good.where(F.size("embedding") == size)
     blocks, query_blocks = -(-count // BLOCK), -(-count // (every * QUERY_BLOCK))
 
@@ -99,10 +98,13 @@ def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: floa
     def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if rows.num_rows and asked.num_rows:
-            index = CollisionIndex(rows["vec_id"].to_numpy(), matrix(rows["embedding"].combine_chunks()), square**0.5)
-            own = asked["vec_id"].to_numpy()
-            found = index.nearest(matrix(asked["embedding"].combine_chunks()), own, k, share, threshold)
-            out = [(np.full(len(ids), q), ids, scores) for q, (ids, scores) in zip(own, found)]
+            ids, indexed, own = rows["vec_id"].to_numpy(), matrix(rows["embedding"].combine_chunks()), asked["vec_id"].to_numpy()
+            queries = matrix(asked["embedding"].combine_chunks())
+            step = np.floor(np.log(np.linalg.norm(indexed, axis=1)) / np.log(1.25) + 0.5)
+            for length in np.unique(step):
+                index = CollisionIndex(ids[step == length], indexed[step == length])
+                found = index.nearest(queries, own, k, share, threshold)
+                out += [(np.full(len(near), q), near, scores) for q, (near, scores) in zip(own, found)]
         columns = [np.concatenate(x) for x in zip(*out)] if out else [[], [], []]
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("query_id", "vec_id", "score"), columns, kinds)})
