@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.frames import free_name
+from triplake.llm.frames import free_name, stored
 
 LEADING_TOKENS = 3
 NUMBER = r"[0-9]+(?:[.,:/-][0-9]+)*"
@@ -40,6 +40,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, min_constant: floa
         F.xxhash64(F.length("line") - F.length(F.replace("line", F.lit(" "))), F.substring_index("line", " ", LEADING_TOKENS)).alias("leaf"),
         (F.trim("line") != "").alias("real"),
     ).where("real").drop("real")
+    held = stored(held, "line-hashes")
 
     # Only leaves with enough documents can hold a recurring template.
     lines = held.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
@@ -48,11 +49,12 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, min_constant: floa
 
     # One document for each distinct line gives its tokens.
     wanted = frequent.groupBy("doc_id").agg(F.collect_list(F.struct("line", "leaf", "n")).alias("wanted"))
-    shown = texts.dropDuplicates(["doc_id", "text"]).join(wanted, "doc_id").select("wanted", F.explode(F.array_distinct(_lines(F.col("text")))).alias("shown"))
+    shown = texts.join(wanted, "doc_id").select("wanted", F.explode(F.array_distinct(_lines(F.col("text")))).alias("shown"))
     match = F.filter("wanted", lambda w: w["line"] == F.xxhash64("shown"))
     tokens = (
         shown.select(F.get(match, F.lit(0)).alias("w"), "shown")
         .where("w is not null")
+        .dropDuplicates(["w"])
         .select("w.*", F.posexplode(F.split("shown", " ")).alias("place", "token"))
         .select("line", "leaf", "n", "place", F.xxhash64("token").alias("token"), (F.col("token") == "<*>").alias("number"))
     )
