@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
+import pyarrow as pa
+
 from tests.llm.rows import documents, odd_texts, words
 from triplake.llm import line_templates, near_duplicates, repeated_passages
 
@@ -41,6 +44,27 @@ def test_near_copies_are_one_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_large_bucket_of_loose_copies_loses_no_link(spark):
+    """Made-up copies that differ enough for many to be linked only through others."""
+    draw, base = random.Random(5), words(5, 150)
+    texts = {}
+    for i in range(150):
+        text = list(base)
+        for k in range(draw.choice([1, 2, 3, 5])):
+            text[draw.randrange(150)] = f"other{i}x{k}"
+        texts[i] = " ".join(text)
+    docs = documents(spark, texts)
+    weights = near_duplicates.word_weights(docs)
+    column = pa.array([texts[i] for i in range(150)])
+    alike = near_duplicates.block_similarity(column, column, weights)
+    least, group = 0.8, list(range(150))
+    for _ in group:
+        group = [min(group[j] for j in range(150) if alike[i, j] >= least) for i in range(150)]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, least).collect()}
+    assert 1 < len(set(group)) < 120
+    assert got == dict(enumerate(group))
+
+
 def test_repeated_passages_equal_brute_force(spark):
     passage = words(77, 60)
     texts = {i: " ".join(words(i, 100) + (passage[i % 7 :] if i % 3 else []) + words(i + 500, 25)) for i in range(40)}

@@ -10,11 +10,11 @@ band share a bucket.
 Exact copies are grouped first and stand for one document. In a bucket,
 members are not compared pair by pair: first the most central member, the
 likely original, is compared with all others, and whoever is similar joins its
-group. Buckets that still hold several groups go on with about ``LEADERS`` more leaders,
-which covers every pair of a bucket up to that size. A bucket of thousands
-of near copies so costs a few comparisons each. In larger buckets a link
-between two members that never lead can be missed, if no other band and no
-third document connects them. Every link is verified on the whole texts.
+group. Of buckets that still hold several groups, those of up to ``SMALL`` members have
+all pairs compared, and larger ones get a few more leaders. What lies outside the main
+group of a large bucket after that is compared with everything around that group,
+block by block, so no link is missed for a bucket's size. Only the links that join groups
+are written, never the pairs. Every link is verified on the whole texts.
 
 Word frequencies are kept for ``SLOTS`` hashed words; words that share a slot
 share their frequency. Null and empty texts count as copies of each other. A text shorter than
@@ -39,7 +39,8 @@ SHINGLE = 5
 ROWS, BANDS = 3, 9
 SAMPLES = ROWS * BANDS
 SLOTS = 1 << 18
-LEADERS = 16
+SMALL, LEADERS = 16, 2
+BLOCK, BLOCK_BYTES = 256, 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,6 +159,75 @@ def similarity(left: Column, right: Column, weights: np.ndarray) -> Column:
     return jaccard(left, right)
 
 
+def block_similarity(left: pa.Array, right: pa.Array, weights: np.ndarray, width: int = 1024) -> np.ndarray:
+    """Weighted Jaccard similarity of every text on the left with every one on the right."""
+    sides, totals = [], []
+    for texts in (left, right):
+        keys, held = weighted_shingles(texts, weights)
+        text = (keys >> np.uint64(48)).astype(np.int64)
+        totals.append(np.bincount(text, held, len(texts)))
+        sides.append((keys & np.uint64((1 << 48) - 1), text, held))
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    columns = []
+    for shingles, text, held in sides:
+        known = np.isin(shingles, common)
+        at = np.searchsorted(common, shingles[known])
+        order = np.argsort(at, kind="stable")
+        columns.append((at[order], text[known][order], held[known][order]))
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, len(common), width):
+        tables = []
+        for (at, text, held), texts in zip(columns, (left, right)):
+            a, b = np.searchsorted(at, [start, start + width])
+            table = np.zeros((len(texts), width))
+            table[text[a:b], at[a:b] - start] = held[a:b]
+            tables.append(table)
+        for k, row in enumerate(tables[1]):
+            shared[:, k] += np.minimum(tables[0], row).sum(axis=1)
+    return shared / np.maximum(totals[0][:, None] + totals[1][None, :] - shared, 1e-12)
+
+
+def links_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, weights: np.ndarray, least: float, enough: int) -> DataFrame:
+    """Links (a, b) that join different groups within a bucket, from all pairs that lie across groups.
+
+    ``members`` holds (id, bucket), ``groups`` (id, component) and ``texts``
+    (id, text, sketch). Buckets with the same main group are worked on together, so a
+    pair that shares many buckets is compared once. Each task holds two blocks of bounded size.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    held = members.select("id", "bucket").join(groups, "id").join(sizes, "component")
+    main = held.groupBy("bucket").agg(F.max_by("component", F.struct("size", -F.col("component"))).alias("main"))
+    around = held.join(main, "bucket").select("main", "id", "component", (F.col("component") != F.col("main")).alias("apart")).distinct()
+    around = stored(around.join(texts.select("id", F.octet_length("text").cast("long").alias("bytes")), "id"), "around-groups")
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(rows) / BLOCK, F.sum(F.when(rows, F.col("bytes")).otherwise(0)) / BLOCK_BYTES))
+
+    placed = around.join(around.groupBy("main").agg(blocks(F.col("apart")).alias("rows"), blocks(F.lit(True)).alias("columns")).where("rows > 0"), "main")
+    row, column = (F.pmod(F.xxhash64("id"), F.greatest(F.col(c), F.lit(1))) for c in ("rows", "columns"))
+    asking = placed.where("apart").select("main", "id", "component", F.lit(True).alias("asks"), row.alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("j"))
+    asked = placed.select("main", "id", "component", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("i"), column.alias("j"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        sides = [block.filter(pc.equal(block["asks"], side)).combine_chunks() for side in (True, False)]
+        a, b = (np.asarray(side["id"]).astype(np.int64) for side in sides)
+        group_a, group_b = (np.asarray(side["component"]).astype(np.int64) for side in sides)
+        picks = [np.array(side["sketch"].to_pylist(), np.int32).reshape(-1, SAMPLES) for side in sides]
+        same = np.zeros((len(a), len(b)), np.int16)
+        for k in range(SAMPLES):
+            same += picks[0][:, k, None] == picks[1][None, :, k]
+        likely = (same >= enough) & (group_a[:, None] != group_b[None, :])
+        rows, columns = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+        if not len(rows):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        left, right = (pa.concat_arrays(side["text"].take(pa.array(at)).chunks) for side, at in zip(sides, (rows, columns)))
+        i, j = np.nonzero((block_similarity(left, right, weights) >= least) & likely[np.ix_(rows, columns)])
+        found = pd.DataFrame({"a": a[rows[i]], "b": b[columns[j]], "group": group_b[columns[j]]}).drop_duplicates(["a", "group"])
+        return pa.table({"a": found["a"].to_numpy(), "b": found["b"].to_numpy()})
+
+    return asking.unionByName(asked).join(texts, "id").groupBy("main", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def _agree(left: Column, right: Column) -> Column:
     """In how many samples two documents agree."""
     same = F.zip_with(left, right, lambda a, b: (a == b).cast("int"))
@@ -191,13 +261,12 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     deviation = (SAMPLES * least * (1 - least)) ** 0.5
     enough = int(SAMPLES * least - 4 * deviation)
-    links, groups, leaders = None, members.select("id").distinct().withColumn("component", F.col("id")), 1
-    while True:
+    is_lead = F.col("id") == F.col("lead")
+    groups, links = members.select("id").distinct().withColumn("component", F.col("id")), None
+    # First the most central member of each bucket leads, then all of a small bucket and a few, by draw, of a large one.
+    for leads in (is_lead, ~is_lead & ((F.col("n") <= SMALL) | (F.col("draw") * F.col("n") < LEADERS))):
         grouped = members.join(groups, "id")
-        # A leader: the most central member of the bucket, and others by draw. Those of the last turn are done.
-        leads = (F.col("draw") * F.col("n") < leaders) & F.lit(leaders > 1) | (F.col("id") == F.col("lead"))
-        led = (F.col("id") == F.col("lead")) & F.lit(leaders > 1)
-        chosen = grouped.where(leads & ~led).select("bucket", F.col("id").alias("a"), F.col("component").alias("group_a"))
+        chosen = grouped.where(leads).select("bucket", F.col("id").alias("a"), F.col("component").alias("group_a"))
         pairs = grouped.join(chosen, "bucket").where("component != group_a").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         pairs = pairs.join(looks.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
         pairs = pairs.join(looks.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
@@ -206,17 +275,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         found = stored(both.where(similarity(F.col("text_a"), F.col("text_b"), weights) >= least).select("a", "b"), "links")
         links = found if links is None else links.unionByName(found)
         component = connected_components(links)
-        groups = members.select("id").distinct().join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        groups = stored(groups, "groups")
-        if leaders >= LEADERS:
-            break
+        groups = stored(members.select("id").distinct().join(component, "id", "left").withColumn("component", F.coalesce("component", "id")), "groups")
         # Only buckets with several groups, and with members that have not led, go on.
-        several = members.join(groups, "id").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("n").alias("n"))
-        several = several.where((F.col("low") != F.col("high")) & (F.col("n") > 2))
-        members = stored(members.join(several.select("bucket"), "bucket", "left_semi"), "bucket-members")
-        if members.isEmpty():
-            break
-        leaders = LEADERS
+        several = members.join(groups, "id").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = stored(members.where("n > 2").join(several.where("low != high").select("bucket"), "bucket", "left_semi"), "bucket-members")
+    large = members.where(F.col("n") > SMALL)
+    if not large.isEmpty():
+        across = links_across_groups(large, groups, texts.join(looks, "id"), weights, least, enough)
+        component = connected_components(links.unionByName(stored(across, "links")))
 
     classes = first.select("copy", "id").join(component, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
     return sketches.select("doc_id", "copy").join(classes, "copy").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
