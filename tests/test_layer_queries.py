@@ -20,7 +20,7 @@ def test_layers_reconcile(spark):
 
 def test_quality_suite_counts_duplicate_keys(spark):
     root = data_dir("sf0.01")
-    suite = {(r.test, r.relation, r.column_name): r for r in lakehouse.quality_suite(spark, root).collect()}
+    suite = {(r.test, r.relation, r.column_name): r for r in lakehouse.quality_report(spark, root).collect()}
     assert len(suite) == 30
     stg = Warehouse(spark, root).stg_trips.select("trip_id", "payment_type").toPandas()
     repeated = int((stg["trip_id"].value_counts() > 1).sum())

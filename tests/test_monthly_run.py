@@ -62,7 +62,7 @@ def _folder(ledger_status: str | None, file_ok: bool) -> str:
 ])
 def test_monthly_run_stages(spark, ledger_status, file_ok, expected):
     root = _folder(ledger_status, file_ok)
-    row = lakehouse.monthly_run(spark, root, 2026, 6).first()
+    row = lakehouse.monthly_run(spark, root, 2026, 6, fail_on_checks=False).first()
     assert (row.batch_year, row.batch_month, row.ingest_status) == (2026, 6, expected)
     if expected == "failed":
         assert all(row[c] is None for c in ("input_rows", "valid_rows", "staged_rows", "fact_rows", "failed_checks"))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir
-from triplake.operators import cleaning
+from triplake.operators import cleaning, sketches
 from triplake.plans import checking, profiling, reporting
 from triplake.plans.warehouse import Warehouse
 
@@ -184,3 +184,10 @@ def test_key_collisions_against_pandas(spark, scale):
 def test_cleaning_split_is_complete_on_odd_rows(spark):
     w = Warehouse(spark, data_dir("odd"))
     assert cleaning.valid_rows(w.classified).count() + w.quarantine.count() == w.raw.count()
+
+
+def test_sample_does_not_depend_on_storage(spark):
+    rows = spark.range(600).selectExpr("cast(id % 3 as string) as reason", "id div 4 as v")
+    one, many = (sketches.sample_per_group(rows.repartition(k), "reason", n=20, seed=4) for k in (1, 7))
+    assert sorted(one.collect()) == sorted(many.collect())
+    assert one.count() == 60

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from triplake.schemas import FLEX_FARE_CODE, FLEX_FARE_NULL_COLUMNS
 
 
@@ -56,10 +55,9 @@ def relationship_failures(
     column: str,
     parent: DataFrame,
     parent_column: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row (a broadcast anti-join on the parent keys)."""
-    keys = bounded_broadcast(parent.select(F.col(parent_column).alias(column)).distinct(), max_broadcast_rows)
+    """Child rows whose non-NULL key has no parent row (an anti-join on the parent keys)."""
+    keys = parent.select(F.col(parent_column).alias(column)).distinct()
     return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
@@ -88,12 +86,12 @@ def not_null_rows(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
 
 
 def _row_check_counts(
-    rel: str, df: DataFrame, cs: Sequence[Check], relations: dict[str, DataFrame], max_broadcast_rows: int
+    rel: str, df: DataFrame, cs: Sequence[Check], relations: dict[str, DataFrame]
 ) -> DataFrame:
     """not_null and relationships failure counts of one relation, from a single scan.
 
-    Each parent's distinct keys carry a marker column and are joined (broadcast,
-    size-checked) to the needed key columns; an orphan is a non-NULL key whose
+    Each parent's distinct keys carry a marker column and are joined
+    to the needed key columns; an orphan is a non-NULL key whose
     marker stayed NULL. Distinct parent keys mean no child row is multiplied.
     """
     scan = df.select(*sorted({c.column for c in cs}))
@@ -106,7 +104,6 @@ def _row_check_counts(
             parent = relations[c.parent].select(
                 F.col(c.parent_column).alias(f"_p{i}"), F.lit(True).alias(f"_m{i}")
             ).distinct()
-            parent = bounded_broadcast(parent, max_broadcast_rows)
             scan = scan.join(parent, scan[c.column] == parent[f"_p{i}"], "left")
             aggs.append(F.count_if(key.isNotNull() & F.col(f"_m{i}").isNull()).alias(f"_f{i}"))
     counts = scan.agg(*aggs)
@@ -125,7 +122,6 @@ def _row_check_counts(
 def run_checks(
     relations: dict[str, DataFrame],
     checks: Sequence[Check],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hex_keys: Sequence[str] = ("trip_id",),
 ) -> DataFrame:
     """Failures per check as (test, relation, column_name, failures, status), in declaration order.
@@ -142,7 +138,7 @@ def run_checks(
         if c.test in ("not_null", "relationships"):
             row_checks.setdefault(c.relation, []).append(c)
     for rel, cs in row_checks.items():
-        parts.append(_row_check_counts(rel, relations[rel], cs, relations, max_broadcast_rows))
+        parts.append(_row_check_counts(rel, relations[rel], cs, relations))
     for c in checks:
         if c.test in ("not_null", "relationships"):
             continue
@@ -222,18 +218,18 @@ FACT_RELATIONSHIPS: tuple[tuple[str, str, str], ...] = (
 
 
 def fact_relationship_rows(
-    fact: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame, dims: dict[str, DataFrame]
 ) -> DataFrame:
     """(column_name, from_field, trip_id) per fact row and relationship whose key has no parent.
 
     One scan of the fact: each dimension's distinct keys carry a marker and are
-    joined (broadcast, size-checked); a row's orphan keys are then unfolded.
+    joined; a row's orphan keys are then unfolded.
     """
     scan = fact.select("trip_id", *sorted({c for c, _, _ in FACT_RELATIONSHIPS}))
     orphans = []
     for i, (col, dim, key) in enumerate(FACT_RELATIONSHIPS):
         parent = dims[dim].select(F.col(key).alias(f"_p{i}"), F.lit(True).alias(f"_m{i}")).distinct()
-        scan = scan.join(bounded_broadcast(parent, max_broadcast_rows), scan[col] == F.col(f"_p{i}"), "left")
+        scan = scan.join(parent, scan[col] == F.col(f"_p{i}"), "left")
         orphans.append(
             F.when(
                 F.col(col).isNotNull() & F.col(f"_m{i}").isNull(),

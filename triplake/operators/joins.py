@@ -1,10 +1,8 @@
-"""Join helpers: broadcast a side only when its size is known to be small.
+"""Join hint for code tables.
 
-A broadcast side is shipped whole to every executor, so it must have a
-proven bound. Code tables built from literals have one by construction. A
-table read from storage is counted first: at or under the row limit it is
-broadcast, above it the hint is withheld and Spark plans a shuffle join
-(which adaptive execution may still turn into a broadcast at run time).
+Only relations built from literals are hinted: their size is fixed by the
+code. For every other side the planner decides by its byte threshold, and
+adaptive execution by the size that it measures.
 """
 
 from __future__ import annotations
@@ -12,18 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound on the rows of a broadcast dimension (zones, days, codes).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting stops early: only ``max_rows + 1`` rows are ever read for the check.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def literal_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a relation built from literals in code (its size is fixed by the code)."""

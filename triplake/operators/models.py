@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.calendar import date_key, padded_day_name, padded_month_name
 from triplake.functions.keys import trip_key
-from triplake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, literal_broadcast
+from triplake.operators.joins import literal_broadcast
 from triplake.schemas import CONFORMED_TRIP_SCHEMA, MONEY_COLUMNS, PAYMENT_TYPES, VENDORS
 
 STG_RENAMES: dict[str, str] = {
@@ -155,25 +155,25 @@ def dim_date(spine: DataFrame) -> DataFrame:
     )
 
 
-def _zone_side(zones: DataFrame, prefix: str, max_rows: int) -> DataFrame:
+def _zone_side(zones: DataFrame, prefix: str) -> DataFrame:
     side = zones.select(
         F.col("location_id").alias(f"{prefix}_location_id"),
         *[F.col(src).alias(f"{prefix}_{dst}") for src, dst in ZONE_ATTRIBUTES],
     )
-    return bounded_broadcast(side, max_rows)
+    return side
 
 
 def int_trip_enriched(
-    stg: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    stg: DataFrame, zones: DataFrame
 ) -> DataFrame:
     """Staged trips with pickup and dropoff zone attributes; unknown zones give NULLs.
 
-    Both zone lookups are broadcast left joins (the zone table is checked to be
-    small), so the trips are never shuffled.
+    Both zone lookups are left joins; while the zone table is small, Spark
+    broadcasts it and the trips are not shuffled.
     """
     out = stg
     for prefix in ("pickup", "dropoff"):
-        out = out.join(_zone_side(zones, prefix, max_broadcast_rows), f"{prefix}_location_id", "left")
+        out = out.join(_zone_side(zones, prefix), f"{prefix}_location_id", "left")
     cols = list(STG_TRIPS_COLUMNS) + [
         f"{p}_{dst}" for p in ("pickup", "dropoff") for _, dst in ZONE_ATTRIBUTES
     ]
@@ -215,27 +215,20 @@ def star_view(
     zones: DataFrame,
     payments: DataFrame,
     vendors: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fact rows with readable attributes for all five keys; missing keys give NULLs."""
     v = literal_broadcast(vendors.select("vendor_id", "vendor_name"))
     p = literal_broadcast(payments.select("payment_type_id", "payment_type_name"))
-    d = bounded_broadcast(dates.select(F.col("date_key").alias("pickup_date_key"), "full_date"), max_broadcast_rows)
-    pz = bounded_broadcast(
-        zones.select(
-            F.col("location_id").alias("pickup_zone_id"),
-            F.col("borough").alias("pickup_borough"),
-            F.col("zone").alias("pickup_zone"),
-        ),
-        max_broadcast_rows,
+    d = dates.select(F.col("date_key").alias("pickup_date_key"), "full_date")
+    pz = zones.select(
+        F.col("location_id").alias("pickup_zone_id"),
+        F.col("borough").alias("pickup_borough"),
+        F.col("zone").alias("pickup_zone"),
     )
-    dz = bounded_broadcast(
-        zones.select(
-            F.col("location_id").alias("dropoff_zone_id"),
-            F.col("borough").alias("dropoff_borough"),
-            F.col("zone").alias("dropoff_zone"),
-        ),
-        max_broadcast_rows,
+    dz = zones.select(
+        F.col("location_id").alias("dropoff_zone_id"),
+        F.col("borough").alias("dropoff_borough"),
+        F.col("zone").alias("dropoff_zone"),
     )
     out = (
         fact.join(v, "vendor_id", "left")

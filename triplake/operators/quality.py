@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from triplake.operators.cleaning import INVALID_FLAG, RULE_FLAG
-from triplake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, literal_broadcast
+from triplake.operators.joins import literal_broadcast
 from triplake.schemas import BATCH_COLUMNS, FLEX_FARE_CODE
 
 
@@ -141,17 +141,14 @@ def vendor_quality_scorecard(classified: DataFrame, vendors: DataFrame) -> DataF
 
 
 def zone_quality_scorecard(
-    classified: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    classified: DataFrame, zones: DataFrame
 ) -> DataFrame:
     """Per pickup zone id: landed and quarantined rows, and whether the id is a known zone."""
     agg = classified.groupBy(F.col("PULocationID").alias("pickup_zone_id")).agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col(INVALID_FLAG)).alias("quarantined_rows"),
     )
-    known = bounded_broadcast(
-        zones.select(F.col("location_id").alias("pickup_zone_id"), F.lit(True).alias("_known")).distinct(),
-        max_broadcast_rows,
-    )
+    known = zones.select(F.col("location_id").alias("pickup_zone_id"), F.lit(True).alias("_known")).distinct()
     return agg.join(known, "pickup_zone_id", "left").select(
         "pickup_zone_id",
         "input_rows",

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from triplake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from triplake.session import checkpoint_dir
 
 
@@ -27,7 +26,6 @@ def row_numbers(
     order: Sequence[str | Column],
     name: str = "row_number",
     partitions: int | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """``df`` with ``name`` = 1-based position of each row in its group, by ``order`` (ties arbitrary).
 
@@ -49,5 +47,5 @@ def row_numbers(
     )
     local = Window.partitionBy("_pid", *group).orderBy(*order_cols)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
-    joined = numbered.join(bounded_broadcast(offsets, max_broadcast_rows), [*group, "_pid"])
+    joined = numbered.join(offsets, [*group, "_pid"])
     return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from triplake.functions.calendar import date_from_key, day_name
-from triplake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, literal_broadcast
+from triplake.operators.joins import literal_broadcast
 from triplake.schemas import FLEX_FARE_CODE, MONEY_COLUMNS
 
 
@@ -60,14 +60,12 @@ def daily_trip_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
-def _zone_lookup(zones: DataFrame, key: str, max_rows: int) -> DataFrame:
-    return bounded_broadcast(
-        zones.select(F.col("location_id").alias(key), "borough", "zone"), max_rows
-    )
+def _zone_lookup(zones: DataFrame, key: str) -> DataFrame:
+    return zones.select(F.col("location_id").alias(key), "borough", "zone")
 
 
 def top_zones(
-    fact: DataFrame, zones: DataFrame, key: str, k: int = 10, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame, zones: DataFrame, key: str, k: int = 10
 ) -> DataFrame:
     """The ``k`` zones with the most trips on ``key`` (pickup or dropoff zone id); ties by id."""
     counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("trips"))
@@ -75,7 +73,7 @@ def top_zones(
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("trips").desc(), F.col(key).asc_nulls_last()))
     )
-    return ranked.join(_zone_lookup(zones, key, max_broadcast_rows), key, "left").select(
+    return ranked.join(_zone_lookup(zones, key), key, "left").select(
         F.col("rank").cast("int"), key, "borough", "zone", "trips"
     )
 
@@ -144,12 +142,12 @@ def demand_heatmap(fact: DataFrame) -> DataFrame:
     )
 
 
-def zone_metrics(fact: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def zone_metrics(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare per pickup zone id, with the zone's text."""
     agg = fact.groupBy("pickup_zone_id").agg(
         F.count(F.lit(1)).alias("trips"), _revenue(), F.avg("fare_amount").alias("avg_fare")
     )
-    return agg.join(_zone_lookup(zones, "pickup_zone_id", max_broadcast_rows), "pickup_zone_id", "left").select(
+    return agg.join(_zone_lookup(zones, "pickup_zone_id"), "pickup_zone_id", "left").select(
         "pickup_zone_id", "borough", "zone", "trips", "revenue", "avg_fare"
     )
 
@@ -175,7 +173,7 @@ def tip_rate(fact: DataFrame) -> DataFrame:
 
 
 def borough_payment_revenue(
-    fact: DataFrame, zones: DataFrame, payments: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame, zones: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """Trips and revenue per pickup borough and payment name; NULL borough or name are groups.
 
@@ -185,26 +183,21 @@ def borough_payment_revenue(
     partial = fact.groupBy("pickup_zone_id", "payment_type_id").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
     )
-    z = bounded_broadcast(
-        zones.select(F.col("location_id").alias("pickup_zone_id"), F.col("borough").alias("pickup_borough")),
-        max_broadcast_rows,
-    )
+    z = zones.select(F.col("location_id").alias("pickup_zone_id"), F.col("borough").alias("pickup_borough"))
     named = partial.join(z, "pickup_zone_id", "left").join(literal_broadcast(payments), "payment_type_id", "left")
     return named.groupBy("pickup_borough", "payment_type_name").agg(
         F.sum("trips").cast("long").alias("trips"), F.sum("revenue").alias("revenue")
     )
 
 
-def borough_zone_rollup(fact: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def borough_zone_rollup(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per (borough, pickup zone), per borough, and in total.
 
     ``grouping_id`` tells a subtotal's NULL from a NULL borough (zone ids with no
     zone row), so that NULL borough stays a group of its own.
     """
     per_zone = fact.groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
-    z = bounded_broadcast(
-        zones.select(F.col("location_id").alias("pickup_zone_id"), "borough"), max_broadcast_rows
-    )
+    z = zones.select(F.col("location_id").alias("pickup_zone_id"), "borough")
     named = per_zone.join(z, "pickup_zone_id", "left")
     rolled = named.rollup("borough", "pickup_zone_id").agg(
         F.sum("trips").cast("long").alias("trips"), F.sum("revenue").alias("revenue"), F.grouping_id().alias("_g")
@@ -288,13 +281,11 @@ def rolling_daily_trips(fact: DataFrame, dates: DataFrame, days: int = 7) -> Dat
 
 
 def zone_rank_within_borough(
-    fact: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame, zones: DataFrame
 ) -> DataFrame:
     """Pickup zones ranked by revenue within their borough (NULL borough is one group)."""
     per_zone = fact.groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("trips"), _revenue(), _exact_revenue())
-    z = bounded_broadcast(
-        zones.select(F.col("location_id").alias("pickup_zone_id"), "borough"), max_broadcast_rows
-    )
+    z = zones.select(F.col("location_id").alias("pickup_zone_id"), "borough")
     named = per_zone.join(z, "pickup_zone_id", "left")
     w = Window.partitionBy("borough").orderBy(F.col("_exact").desc_nulls_last(), F.col("pickup_zone_id").asc())
     return named.select(

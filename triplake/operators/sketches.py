@@ -60,16 +60,19 @@ def sample_per_group(
 ) -> DataFrame:
     """Exactly min(n, group size) rows per group, drawn without replacement, repeatable by seed.
 
-    Each row gets a pseudo-random rank from a seeded hash of its values and its
-    position within its input partition (so repeated rows are distinct draws).
+    Each row gets a pseudo-random rank from a seeded hash of its values and, for
+    repeated rows, its copy number, so the sample does not depend on how the rows are stored.
     The lowest ``n`` ranks are kept first per (group, salt) and then per group,
     so no single task ever holds a whole large group.
     """
     columns = list(columns) if columns is not None else list(df.columns)
-    ranked = df.withColumn(
-        "_r",
-        F.xxhash64(F.lit(seed), F.spark_partition_id(), F.monotonically_increasing_id(), *[F.col(c) for c in columns]),
-    ).withColumn("_salt", F.pmod(F.col("_r"), F.lit(salts)))
+    # Grouped as text: as a grouping key, a double of -0.0 would become 0.0.
+    keys = {f"_k{i}": F.col(c).cast("string") for i, c in enumerate(dict.fromkeys([group, *columns]))}
+    held = df.groupBy(*[text.alias(k) for k, text in keys.items()]).agg(
+        F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*dict.fromkeys([group, *columns]))).alias("_row")
+    )
+    copies = held.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    ranked = copies.select("_row.*", F.xxhash64(F.lit(seed), "_copy", *keys).alias("_r")).withColumn("_salt", F.pmod(F.col("_r"), F.lit(salts)))
     first = ranked.withColumn(
         "_i", F.row_number().over(Window.partitionBy(group, "_salt").orderBy("_r"))
     ).filter(F.col("_i") <= n)

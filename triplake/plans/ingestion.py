@@ -11,16 +11,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import ingest
-from triplake.operators.joins import bounded_broadcast
 from triplake.operators.ranking import row_numbers
 from triplake.schemas import LEDGER_SCHEMA, LEDGER_STATUSES
 from triplake.session import lake_root
 from triplake.sources import lake as lake_io
 from triplake.sources import trips as trip_sources
+from triplake.sources.footers import footers_of, trips_in
 from triplake.sources.lake import Lake
 
 REQUESTS = "run_requests"
@@ -89,13 +89,17 @@ def ensure_ledger(spark: SparkSession, lake: Lake, seed: DataFrame) -> None:
         ).parquet(lake.ledger)
 
 
+def _known_status() -> Column:
+    return F.coalesce(F.col("status").isin(*LEDGER_STATUSES), F.lit(False))
+
+
 def append_attempts(spark: SparkSession, lake: Lake, decided: DataFrame, order: list[str], now: dt.datetime) -> int:
     """Append one attempt per decided row (status success or failed), numbered after the ledger's last.
 
     ``decided`` holds year, month, status, row_count, error and the ``order``
     columns; attempts get consecutive ``attempt_seq`` values in that order.
     """
-    bad = decided.filter(~F.col("status").isin(*LEDGER_STATUSES)).limit(1).collect()
+    bad = decided.filter(~_known_status()).limit(1).collect()
     if bad:
         raise ValueError(f"ledger status must be one of {LEDGER_STATUSES}, got {bad[0]['status']!r}")
     ledger = read_ledger(spark, lake.ledger)
@@ -121,12 +125,14 @@ def append_attempts(spark: SparkSession, lake: Lake, decided: DataFrame, order:
 def _promote(spark: SparkSession, root: str, lake: Lake, passing: DataFrame) -> None:
     """Copy the landed rows of passing batches, unchanged, to Bronze (one folder per batch).
 
+    The months are named in the filter, so that only their row groups are read.
+
     Each layout is its own Bronze table with its own schema; a rerun replaces
     the batch folder, so no Bronze row is ever duplicated.
     """
-    keys = bounded_broadcast(passing.select(F.col("year").alias("batch_year"), F.col("month").alias("batch_month")))
+    batches = [(r["year"], r["month"]) for r in passing.select("year", "month").distinct().collect()]
     for table in (trip_sources.CURRENT_TRIPS, trip_sources.LEGACY_TRIPS):
-        rows = trip_sources.read_table(spark, root, table).join(keys, ["batch_year", "batch_month"], "left_semi")
+        rows = lake_io.only_batches(trip_sources.read_table(spark, root, table), batches)
         lake_io.replace_batches(rows, lake.bronze_table(table))
 
 
@@ -175,8 +181,59 @@ def replay_run_requests(
     run_dir = lake.checkpoint(f"replay-{now.strftime('%Y%m%dT%H%M%S%f')}")
     outcomes.join(requests.select("request_id", "requested_at"), "request_id").write.mode("overwrite").parquet(run_dir)
     decided = spark.read.parquet(run_dir)
-    rows = decided.filter(F.col("status") != "skipped").withColumn("row_count", F.lit(None).cast("long")).withColumn(
-        "error", F.when(F.col("status") == "failed", F.lit("file audit failed"))
-    )
+    verdict = ingest.batch_audit(audited).select("year", "month", "audit_rows", "audit_error")
+    rows = decided.filter(F.col("status") != "skipped").join(verdict, ["year", "month"], "left").withColumns({
+        "row_count": F.when(F.col("status") == "success", F.col("audit_rows")),
+        "error": F.when(F.col("status") == "failed", F.coalesce("audit_error", F.lit("no landed file for the batch"))),
+    })
     append_attempts(spark, lake, rows, ["requested_at", "request_id"], now)
     return decided.select("request_id", "year", "month", "status", "attempt_number")
+
+
+def ledger_append(spark: SparkSession, root: str, lake: Lake | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Append the attempts that runs have decided, run by run, and return the ledger.
+
+    A run that holds an unknown status is refused whole: it goes to the lake's
+    ``refused_runs`` with that status as its error, and later runs still go on.
+    """
+    lake = lake if lake is not None else Lake(lake_root(spark))
+    now = now or dt.datetime.now(dt.timezone.utc)
+    ensure_ledger(spark, lake, _read(spark, root, ATTEMPTS))
+    decided = _read(spark, root, "decided_attempts")
+    unknown = decided.filter(~_known_status()).groupBy("run_id").agg(
+        F.min(F.concat(F.lit("unknown status: "), F.coalesce("status", F.lit("NULL")))).alias("error")
+    )
+    unknown.withColumn("refused_at", F.lit(now)).write.mode("append").parquet(lake.refused_runs)
+    refused = unknown.select(F.col("run_id").alias("_refused"))
+    taken = decided.join(refused, F.col("run_id").eqNullSafe(F.col("_refused")), "left_anti")
+    append_attempts(spark, lake, taken, ["run_id", "decision_id"], now)
+    return read_ledger(spark, lake.ledger)
+
+
+def ingest_landed_files(
+    spark: SparkSession, root: str, lake: Lake | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """Audit a landing folder of trip files, promote months whose files all pass, and return their trips.
+
+    Bronze holds the bytes of promoted files unchanged, one folder per month, so
+    columns outside the contract stay there. Files of failing months stay where they are; the
+    lake's ``file_audit`` has the reason of each. The ledger gets one attempt per month,
+    after the data; months that it knows as finished are skipped.
+    """
+    lake = lake if lake is not None else Lake(lake_root(spark))
+    now = now or dt.datetime.now(dt.timezone.utc)
+    files = _read(spark, root, "landed_files")
+    run = now.strftime("%Y%m%dT%H%M%S%f")
+    # Dealt by path, so that adaptive execution gives each task files of about the advisory size.
+    ingest.audit_files(footers_of(files.repartition("file_path"))).write.parquet(f"{lake.file_audit}/run={run}")
+    audited = spark.read.parquet(f"{lake.file_audit}/run={run}")
+    months = audited.select(F.col("batch_year").alias("year"), F.col("batch_month").alias("month"))
+    ingest.ingest_decisions(months, read_ledger(spark, lake.ledger), audited).write.parquet(lake.checkpoint(f"landed-{run}"))
+    decided = spark.read.parquet(lake.checkpoint(f"landed-{run}"))
+    passing = [(r["year"], r["month"]) for r in decided.filter("status = 'success'").collect()]
+    bronze = lake.bronze_table("landed_files")
+    if passing:
+        lake_io.replace_batches(lake_io.only_batches(files, passing), bronze)
+    append_attempts(spark, lake, decided.filter("status != 'skipped'"), ["year", "month"], now)
+    promoted = lake_io.read_batches(spark, bronze) if lake_io.list_batches(spark, bronze) else files.limit(0)
+    return trips_in(promoted.repartition("file_path"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from triplake.operators import checks, cleaning, models
 from triplake.schemas import BATCH_COLUMNS, quarantine_columns, silver_columns
 from triplake.sources import lake as lake_io
-from triplake.sources.lake import Lake
+from triplake.sources.lake import Lake, only_batches
 
 Batch = tuple[int, int]
 
@@ -27,16 +27,6 @@ def _as_batches(rows) -> set[Batch]:
     return {(int(r["y"]), int(r["m"])) for r in rows or [] if r["y"] is not None and r["m"] is not None}
 
 
-def only_batches(df: DataFrame, batches: Iterable[Batch] | None) -> DataFrame:
-    """Rows of the given batches (all rows when None)."""
-    if batches is None:
-        return df
-    cond = F.lit(False)
-    for y, m in sorted(set(batches)):
-        cond = cond | ((F.col("batch_year") == y) & (F.col("batch_month") == m))
-    return df.filter(cond)
-
-
 def write_batches(
     df: DataFrame, base: str, wanted: Iterable[Batch] = (), rebalance: bool = True
 ) -> tuple[int, set[Batch]]:

@@ -207,19 +207,26 @@ def reconcile_layer_counts(spark: SparkSession, root: str, lake: Lake | None = N
     )
 
 
-def quality_suite(spark: SparkSession, root: str, lake: Lake | None = None, fail: bool = False) -> DataFrame:
+def quality_suite(spark: SparkSession, root: str, lake: Lake | None = None, fail: bool = True) -> DataFrame:
     """The 30 declared checks over the published staging, models and dimensions.
 
-    With ``fail=True`` a check with failures raises :class:`jobs.QualityCheckFailed`.
+    The result is written to Gold as ``check_results``. After that, a check with
+    failures raises :class:`jobs.QualityCheckFailed`, unless ``fail`` is False.
     """
     lake = _lake(spark, lake)
     _full_build(spark, root, lake)
-    suite = jobs.run_quality_suite(jobs.gold_relations(spark, lake))
+    lake_io.publish_table(jobs.run_quality_suite(jobs.gold_relations(spark, lake)), lake.gold("check_results"))
+    suite = jobs.read_gold(spark, lake, "check_results")
     if fail:
         jobs.assert_suite_passes(suite)
     return suite
 
 
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The result of :func:`quality_suite`, whether or not checks fail."""
+    return quality_suite(spark, root, fail=False)
+
+
 def _batch_input(spark: SparkSession, root: str, lake: Lake, year: int, month: int) -> DataFrame:
     """The batch's rows from Bronze when the ingest promoted them, else from the landed tables."""
     frames = []
@@ -241,13 +248,13 @@ def monthly_run(
     year: int | None = None,
     month: int | None = None,
     lake: Lake | None = None,
-    fail_on_checks: bool = False,
+    fail_on_checks: bool = True,
 ) -> DataFrame:
     """Ingest, clean, load, seed, build and test one batch in order; one summary row.
 
     The batch defaults to the latest batch of the current-layout trips. After a
-    failed ingest no later stage runs. With ``fail_on_checks`` a failing check
-    raises after the summary is computed.
+    failed ingest no later stage runs. A failing check raises once its result is
+    written to Gold as ``check_results``, unless ``fail_on_checks`` is False.
     """
     from triplake.plans import ingestion
 
@@ -270,7 +277,8 @@ def monthly_run(
     zones = trip_sources.read_zones(spark, root)
     jobs.publish_dim_zone(lake, zones)
     jobs.build_gold(spark, lake, zones, [(year, month)])
-    suite = jobs.run_quality_suite(jobs.gold_relations(spark, lake))
+    lake_io.publish_table(jobs.run_quality_suite(jobs.gold_relations(spark, lake)), lake.gold("check_results"))
+    suite = jobs.read_gold(spark, lake, "check_results")
     failed_checks = suite.filter(F.col("failures") > 0).count()
     staged = jobs.read_staging(spark, lake, [(year, month)]).count()
     fact = jobs.read_gold(spark, lake, "fact_trips", [(year, month)]).count()
@@ -291,6 +299,23 @@ def monthly_run(
     return spark.createDataFrame([row], schema)
 
 
+def latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of :func:`monthly_run` for the latest batch, whether or not checks fail."""
+    return monthly_run(spark, root, fail_on_checks=False)
+
+
+def load_zone_seed(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Publish the zone dimension from the seed's CSV text and return it as published.
+
+    The text is put into the lake as a file first, since only a file may have
+    fields with line breaks.
+    """
+    lake = _lake(spark, lake)
+    files = trip_sources.read_table(spark, root, "zone_seed_files").select("content")
+    files.write.mode("overwrite").option("maxRecordsPerFile", 1).text(lake.zone_seed)
+    jobs.publish_dim_zone(lake, trip_sources.read_zone_seed_csv(spark, lake.zone_seed))
+    return jobs.read_gold(spark, lake, "dim_zone")
+
 
 # Embedded, in-process database used when no warehouse URL is given: it lives
 # inside the job's own JVM and opens no port. Each run gets its own database.

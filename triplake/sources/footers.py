@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from triplake.schemas import FOOTER_SCHEMA
+from triplake.schemas import BATCH_COLUMNS, FOOTER_SCHEMA, RAW_TRIP_SCHEMA
 
 
 # Hadoop's S3 connector schemes and the scheme pyarrow's file systems use for them.
@@ -31,9 +33,20 @@ def arrow_uri(path: str) -> str:
     return path
 
 
+def _declared(source) -> dict:
+    """What the Parquet footer of ``source`` (an open file or a buffer) declares, or why it can't be read."""
+    import pyarrow.parquet as pq
+
+    try:
+        meta = pq.ParquetFile(source).metadata
+        schema = meta.schema.to_arrow_schema()
+    except Exception as exc:  # a corrupt file fails only itself
+        return {"read_error": str(exc)}
+    return {"column_names": list(schema.names), "column_types": [str(t) for t in schema.types], "num_rows": int(meta.num_rows)}
+
+
 def _footer_facts(path: str) -> dict:
     import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
 
     out = {
         "file_exists": False,
@@ -61,12 +74,8 @@ def _footer_facts(path: str) -> dict:
         return out
     try:
         with fs.open_input_file(inner) as f:
-            meta = pq.ParquetFile(f).metadata
-            schema = meta.schema.to_arrow_schema()
-            out["column_names"] = list(schema.names)
-            out["column_types"] = [str(t) for t in schema.types]
-            out["num_rows"] = int(meta.num_rows)
-    except Exception as exc:  # a corrupt file fails only itself
+            out |= _declared(f)
+    except Exception as exc:
         out["read_error"] = str(exc)
     return out
 
@@ -87,4 +96,44 @@ def read_footers(expected: DataFrame) -> DataFrame:
 
     Driven by the expected paths, so absent and zero-byte files appear too.
     """
-    return expected.select("file_path", "batch_year", "batch_month").mapInPandas(_read_footers, FOOTER_SCHEMA)
+    paths = expected.select("file_path", "batch_year", "batch_month")
+    # A list of paths is small, so it would be one task; opening files is what takes time.
+    return paths.repartition(expected.sparkSession.sparkContext.defaultParallelism).mapInPandas(_read_footers, FOOTER_SCHEMA)
+
+
+def footers_of(files: DataFrame) -> DataFrame:
+    """Footer facts of files given as bytes: (file_path, batch_year, batch_month, content), NULL if absent."""
+
+    @F.udf("struct<column_names: array<string>, column_types: array<string>, num_rows: bigint, read_error: string>")
+    def declared(content: bytes | None) -> dict | None:
+        return _declared(pa.BufferReader(content)) if content else None
+
+    facts = files.withColumn("facts", declared("content"))
+    return facts.select(
+        "file_path",
+        "batch_year",
+        "batch_month",
+        F.col("content").isNotNull().alias("file_exists"),
+        F.octet_length("content").cast("long").alias("size_bytes"),
+        "facts.*",
+    )
+
+
+def trips_in(files: DataFrame) -> DataFrame:
+    """The trips in files given as bytes, with the contract's columns by name and the batch they were landed under."""
+    batch = [f for f in RAW_TRIP_SCHEMA.fields if f.name in BATCH_COLUMNS]
+    names = [f.name for f in RAW_TRIP_SCHEMA.fields if f not in batch]
+    schema = files.sparkSession.createDataFrame([], RAW_TRIP_SCHEMA).toArrow().schema
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.parquet as pq
+
+        for files in batches:
+            for k in range(files.num_rows):
+                held = [files.column(b.name)[k] for b in batch]
+                for part in pq.ParquetFile(pa.BufferReader(files.column("content")[k].as_buffer())).iter_batches(columns=names):
+                    columns = [part.column(n).cast(schema.field(n).type, safe=False) for n in names]
+                    columns += [pa.repeat(value, part.num_rows).cast(schema.field(b.name).type) for b, value in zip(batch, held)]
+                    yield pa.RecordBatch.from_arrays(columns, names=[*names, *(b.name for b in batch)])
+
+    return files.select("content", *(b.name for b in batch)).mapInArrow(rows, RAW_TRIP_SCHEMA)

@@ -64,6 +64,20 @@ class Lake:
     def ledger(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def zone_seed(self) -> str:
+        return f"{self.root}/zone_seed"
+
+    @property
+    def file_audit(self) -> str:
+        """Verdict and reason of every file that an ingest has looked at."""
+        return f"{self.root}/file_audit"
+
+    @property
+    def refused_runs(self) -> str:
+        """Runs whose attempts the ledger did not take, with the status that it does not know."""
+        return f"{self.root}/refused_runs"
+
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
@@ -85,6 +99,16 @@ def _with_partition_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def only_batches(df: DataFrame, batches: Iterable[tuple[int, int]] | None) -> DataFrame:
+    """Rows of the given batches (all rows when None)."""
+    if batches is None:
+        return df
+    cond = F.lit(False)
+    for y, m in sorted(set(batches)):
+        cond = cond | ((F.col("batch_year") == y) & (F.col("batch_month") == m))
+    return df.filter(cond)
+
+
 def replace_batch(df: DataFrame, base: str, year: int, month: int) -> None:
     """Replace one batch's folder with ``df`` (which may be empty)."""
     df.write.mode("overwrite").parquet(batch_leaf(base, year, month))
@@ -111,16 +135,11 @@ def replace_batches(
     input read from another batch-partitioned table: each of its splits holds
     one batch already, so every task writes a single file and nothing moves.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out = _with_partition_columns(df)
-        if rebalance:
-            out = out.hint("rebalance", *outer, *PARTITION_COLUMNS)
-        out.write.mode("overwrite").partitionBy(*outer, *PARTITION_COLUMNS).parquet(base)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out = _with_partition_columns(df)
+    if rebalance:
+        out = out.hint("rebalance", *outer, *PARTITION_COLUMNS)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*outer, *PARTITION_COLUMNS).parquet(base)
     empty = df.limit(0)
     for y, m in empty_batches:
         replace_batch(empty, base, y, m)

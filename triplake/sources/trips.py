@@ -31,21 +31,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores across all cores.
-
-    A Parquet file is split by row group, so a small table stored as one row
-    group is a single task, and every per-row expression after it (the rules,
-    the MD5 key) would run on one core. Such a scan is redistributed round-robin;
-    a large table already has at least one partition per core and is left as is,
-    so this never adds a shuffle where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _find(columns: Iterable[str], name: str) -> str | None:
     cols = list(columns)
     if name in cols:
@@ -83,7 +68,7 @@ def conform_trips(df: DataFrame, keep_batch: bool = True, nan_as_null: bool = Fa
 
 def read_trips(spark: SparkSession, root: str, tables: Iterable[str] = (CURRENT_TRIPS, LEGACY_TRIPS)) -> DataFrame:
     """All landed trips of the given tables under ``root``, conformed and combined."""
-    frames = [conform_trips(spread(read_table(spark, root, t))) for t in tables]
+    frames = [conform_trips(read_table(spark, root, t)) for t in tables]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -92,7 +77,7 @@ def read_trips(spark: SparkSession, root: str, tables: Iterable[str] = (CURRENT_
 
 def read_current_trips(spark: SparkSession, root: str) -> DataFrame:
     """The current-layout trip table as stored, no conforming."""
-    return spread(read_table(spark, root, CURRENT_TRIPS))
+    return read_table(spark, root, CURRENT_TRIPS)
 
 
 def read_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +89,9 @@ def read_zones(spark: SparkSession, root: str) -> DataFrame:
 def read_zone_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """The zone seed from a quoted CSV with a header, read with an explicit schema.
 
-    Spark's CSV reader keeps the literal texts ``NA`` and ``N/A`` as values;
-    only an empty field becomes NULL.
+    Quoted fields may hold commas, line breaks and backslashes; two quotes stand
+    for one. Text is kept as it is, also ``NA``, ``N/A`` and outer spaces; only an
+    empty unquoted field becomes NULL.
     """
-    return spark.read.schema(ZONE_SEED_SCHEMA).option("header", True).csv(path)
+    reader = spark.read.schema(ZONE_SEED_SCHEMA).option("header", True).option("multiLine", True).option("escape", '"')
+    return reader.csv(path)
