@@ -24,6 +24,17 @@ def test_recurring_templates_go_and_sentences_stay(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_fields_whose_values_recur_stay_variable(spark):
+    """Made-up notices with two word fields: each value is in 30 documents, each combination in one."""
+    names = [chr(97 + k // 26) + chr(97 + k % 26) for k in range(30)]
+    notices = [f"This article was written by {a} for {b} and may not be copied" for a in names for b in names]
+    other = [f"This article was never meant to please {a} or any other reader here" for a in names[:12]]
+    single = "This article was about one thing that nobody else has written on yet"
+    texts = {i: f"{words(i, 5)[0]}\n{line}" for i, line in enumerate([*notices, *other, single])}
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert {i for i in texts if kept[i] == texts[i]} == {0, len(notices), len(texts) - 1}
+
+
 def test_near_copies_are_one_class(spark):
     texts = {}
     for group in range(12):

@@ -2,12 +2,17 @@
 
 Lines are parsed like log messages. A tree of fixed depth puts lines with the
 same number of tokens and the same leading tokens into one leaf; numbers are
-variable fields from the start. Within a leaf, a token that few documents have
-at its place is a variable field too. What stays constant is the line's
-template. A template held by ``min_documents`` documents or more is
-boilerplate: the document with the smallest id keeps its lines, all others lose them.
-
-A line counts only if at least ``min_constant`` of its tokens are constant, so
+variable fields from the start. A line's other tokens are compared with each
+other by how many documents of the leaf have them at their place: the most
+widely held ones, ``min_constant`` of all, are constant, with those held as
+widely as the last of them. The rest are variable fields, however many documents
+share one of their values, so a larger corpus does not split a template. Lines of
+frequent templates are then set aside and the rest of their leaves is counted
+again, until no template is found, so that a common one does not hide a rare one.
+A template held by ``min_documents`` documents or more is boilerplate: the
+document with the smallest id keeps its lines, all others lose them.
+
+A line counts only if ``min_documents`` documents share each constant token, so
 that different sentences with the same beginning are not taken for one.
 
 Null texts stay null; empty lines stay. Rows that repeat a document id are one
@@ -31,6 +36,22 @@ def _lines(text: Column) -> Column:
     return F.split(F.regexp_replace(F.regexp_replace(text, NUMBER, "<*>"), r"[ \t\r]+", " "), "\n")
 
 
+def _templates(tokens: DataFrame, min_documents: int, min_constant: float) -> DataFrame:
+    """The lines whose template is frequent among the lines given: (leaf, line, template)."""
+    shared = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("token_n")).where(F.col("token_n") >= min_documents)
+    known = tokens.join(shared, ["leaf", "place", "token"]).groupBy("leaf", "line", "n", "size").agg(
+        F.sort_array(F.collect_list(F.struct("token_n", "place", "token", "number")), asc=False).alias("known")
+    )
+    # The small difference keeps a share like 0.55 of 20 tokens from being rounded up to 12.
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * min_constant - 1e-9).cast("int"))
+    least = F.get("known", needed - 1)["token_n"]
+    constant = known.where(F.size("known") >= needed).select("leaf", "line", "n", F.filter("known", lambda x: x["token_n"] >= least).alias("constant"))
+    places = F.array_sort(F.transform("constant", lambda x: F.struct(x["place"], x["token"])))
+    lines = constant.where(F.exists("constant", lambda x: ~x["number"])).select("leaf", "line", "n", F.xxhash64("leaf", places).alias("template"))
+    frequent = lines.groupBy("template").agg(F.sum("n").alias("template_n")).where(F.col("template_n") >= min_documents)
+    return lines.join(frequent, "template").select("leaf", "line", "template")
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = 10, min_constant: float = 0.75) -> DataFrame:
     """For each document that loses lines, the hashes of those lines: (doc_id, lines)."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
@@ -55,20 +76,21 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, min_constant: floa
         shown.select(F.get(match, F.lit(0)).alias("w"), "shown")
         .where("w is not null")
         .dropDuplicates(["w"])
-        .select("w.*", F.posexplode(F.split("shown", " ")).alias("place", "token"))
-        .select("line", "leaf", "n", "place", F.xxhash64("token").alias("token"), (F.col("token") == "<*>").alias("number"))
-    )
-    constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("token_n")).where(F.col("token_n") >= min_documents)
-    placed = tokens.join(constant, ["leaf", "place", "token"], "left")
-    fixed = F.col("token_n").isNotNull()
-    templates = placed.groupBy("leaf", "line").agg(
-        F.bit_xor(F.xxhash64("leaf", "place", F.when(fixed, F.col("token")))).alias("template"),
-        F.avg((fixed & ~F.col("number")).cast("int")).alias("constant"),
-        F.avg(fixed.cast("int")).alias("known"),
+        .select("w.*", F.split("shown", " ").alias("tokens"))
+        .select("line", "leaf", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
+        .select("line", "leaf", "n", "size", "place", F.xxhash64("token").alias("token"), (F.col("token") == "<*>").alias("number"))
     )
-    templates = templates.where((F.col("known") >= min_constant) & (F.col("constant") > 0)).select("line", "template")
-
-    members = held.select("doc_id", "line").join(templates, "line")
+    tokens, templates = stored(tokens, "line-tokens"), None
+    while True:
+        found = stored(_templates(tokens, min_documents, min_constant), "line-templates")
+        if templates is not None and found.isEmpty():
+            break
+        templates = found if templates is None else templates.unionByName(found)
+        # Without the lines found, the tokens of their leaves are counted anew; other leaves cannot change.
+        left = tokens.join(found.select("leaf").distinct(), "leaf", "left_semi")
+        tokens = stored(left.join(found.select("line"), "line", "left_anti"), "line-tokens")
+
+    members = held.select("doc_id", "line").join(templates.select("line", "template"), "line")
     recurring = (
         members.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
         .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
