@@ -71,3 +71,15 @@ def test_url_rules_and_models(spark):
     assert [r.verdict for r in rows[:5]] == ["block", "block", "allow", "allow", "block"]
     assert [r.verdict for r in rows[-2:]] == ["allow", "block"]
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_every_decided_url_teaches_the_models_once(spark):
+    """Made-up URLs: one fills most rows, and the number of distinct ones is above that of the sample."""
+    own = [f"http://{''.join(words(i, 2))}.org/{''.join(words(i + 50_000, 2))}" for i in range(9_000)]
+    own = sorted(set(own))
+    rows = [(u, "allow") for u in own] + [("http://often.com/de/x", "block")] * 20_000 + [(f"http://{w}.com/de/", "block") for w in sorted(set(words(3, 50)))]
+    model = url_filter.fit_url_model(spark.createDataFrame(rows, "url string, verdict string"))
+    _, counts, *_ = model.accepted.levels[0]
+    assert counts.sum() == sum(map(len, own))
+    _, counts, *_ = model.rejected.levels[0]
+    assert counts.sum() == sum(len(u) for u in {u for u, verdict in rows if verdict == "block"})

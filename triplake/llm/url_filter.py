@@ -5,8 +5,12 @@ rule decides teach two Markov models of characters, one for accepted and one
 for rejected URLs. Each mixes contexts of up to ``ORDER`` characters, trusting
 a context by how often and with how many different successors it was seen
 (Witten-Bell smoothing). The difference of the two log-likelihoods, divided
-by the URL's length and calibrated on URLs kept out of the counts, decides
-the rest. Digits count as one character, since page numbers carry no meaning.
+by the URL's length, decides the rest. It is calibrated on a sample of URLs, by models
+that have not counted them. Digits count as one character, since page numbers carry no meaning.
+
+Every distinct URL that a rule decides is counted once, however many pages have it.
+The tasks count, and the driver gets the sums, one for each distinct run of
+``ORDER`` + 1 characters, so the models grow with the variety of the URLs.
 
 Null URLs and those without ``://`` have an empty host and path, fit no rule
 and are blocked. If rules decide no URL of one kind, all others are allowed.
@@ -14,6 +18,7 @@ and are blocked. If rules decide no URL of one kind, all others are allowed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +27,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.llm.frames import slices, stored
+
 ORDER = 5
+HELD = 1 << 20
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -78,14 +86,20 @@ def _contexts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys[real], sizes - ORDER
 
 
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the sum of ``times`` for each; keys that sum to zero are left out."""
+    found, at = np.unique(keys, return_inverse=True)
+    counts = np.bincount(at, times, len(found)).astype(np.int64)
+    return found[counts > 0], counts[counts > 0]
+
+
 class CharacterModel:
-    """Counts of characters after each context of 0 to ``ORDER`` characters."""
+    """Counts of characters after each context of 0 to ``ORDER`` characters, from those of the longest contexts."""
 
-    def __init__(self, urls: pa.Array):
-        keys, _ = _contexts(urls)
+    def __init__(self, keys: np.ndarray, times: np.ndarray):
         self.levels = []
         for k in range(ORDER + 1):
-            grams, counts = np.unique(keys & ((1 << 8 * (k + 1)) - 1), return_counts=True)
+            grams, counts = _summed(keys & ((1 << 8 * (k + 1)) - 1), times)
             contexts, first = np.unique(grams >> 8, return_index=True)
             seen = np.add.reduceat(counts, first) if len(first) else counts
             self.levels.append((grams, counts, contexts, seen, np.diff(np.append(first, len(grams)))))
@@ -129,19 +143,54 @@ class UrlModel:
         self.slope, self.shift = w.tolist()
 
 
-def fit_url_model(urls: DataFrame, max_rows: int = 8_000) -> UrlModel | None:
-    """Fit on at most ``max_rows`` accepted and as many rejected URLs (columns ``url`` and ``verdict``), picked by hash."""
-    parts = []
+def context_counts(urls: DataFrame) -> DataFrame:
+    """How often each character follows each longest context, for each verdict: (verdict, key, n)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.int64)
+        held = {"allow": (none, none), "block": (none, none)}
+
+        def counted(verdict: str) -> pa.RecordBatch:
+            keys, times = held[verdict]
+            held[verdict] = none, none
+            return pa.RecordBatch.from_arrays([pa.array([verdict] * len(keys), pa.string()), pa.array(keys), pa.array(times)], ["verdict", "key", "n"])
+
+        for batch in batches:
+            for a, b in slices(batch.column("url")):
+                part = batch.slice(a, b - a)
+                for verdict, (keys, times) in held.items():
+                    new, _ = _contexts(part.filter(pc.equal(part.column("verdict"), verdict)).column("url"))
+                    held[verdict] = _summed(np.concatenate([keys, new]), np.concatenate([times, np.ones(len(new), np.int64)]))
+                    if len(held[verdict][0]) > HELD:
+                        yield counted(verdict)
+        yield from map(counted, held)
+
+    return urls.select("url", "verdict").mapInArrow(count, "verdict string, key long, n long").groupBy("verdict", "key").agg(F.sum("n").alias("n"))
+
+
+def fit_url_model(urls: DataFrame, max_sample: int = 1_600) -> UrlModel | None:
+    """Fit on all accepted and rejected URLs (columns ``url`` and ``verdict``).
+
+    At most ``max_sample`` distinct URLs of each kind, picked by hash and no more than a fifth of them, calibrate.
+    """
+    urls = stored(urls.where("verdict is not null").distinct(), "decided-urls")
+    samples = []
     for verdict in ("allow", "block"):
-        rows = urls.where(F.col("verdict") == verdict).orderBy(F.xxhash64("url"), "url").limit(max_rows).select("url").toPandas()["url"]
+        rows = urls.where(F.col("verdict") == verdict).orderBy(F.xxhash64("url"), "url").limit(5 * max_sample).select("url").toPandas()["url"]
         if len(rows) < 5:
             return None
-        parts.append(rows.to_numpy())
-    taught = [pa.array(x[np.arange(len(x)) % 5 > 0], pa.string()) for x in parts]
-    judged = [x[::5] for x in parts]
-    model = UrlModel(*map(CharacterModel, taught))
-    model.calibrate(pa.array(np.concatenate(judged), pa.string()), np.repeat([1.0, 0.0], [len(x) for x in judged]))
-    return model
+        samples.append(pa.array(rows.to_numpy()[::5], pa.string()))
+    counts = context_counts(urls).toArrow()
+    whole, rest = [], []
+    for verdict, sample in zip(("allow", "block"), samples):
+        found = counts.filter(pc.equal(counts["verdict"], verdict))
+        keys, times = found["key"].to_numpy(), found["n"].to_numpy()
+        own, _ = _contexts(sample)
+        whole.append(CharacterModel(keys, times))
+        rest.append(CharacterModel(np.concatenate([keys, own]), np.concatenate([times, np.full(len(own), -1)])))
+    calibrated = UrlModel(*rest)
+    calibrated.calibrate(pa.concat_arrays(samples), np.repeat([1.0, 0.0], [len(x) for x in samples]))
+    return UrlModel(*whole, calibrated.slope, calibrated.shift)
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
