@@ -7,6 +7,7 @@ import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_texts, words
 from triplake.llm import line_templates, near_duplicates, repeated_passages
@@ -55,6 +56,14 @@ def test_near_copies_are_one_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_have_no_class(spark):
+    text = " ".join(words(1, 50))
+    docs = documents(spark, {1: text, 2: text, 3: text, 4: text}).withColumn("doc_id", F.when(F.col("doc_id") < 3, F.col("doc_id")))
+    classes = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted(map(tuple, classes), key=str) == [(1, 1), (2, 1), (None, None), (None, None)]
+    assert near_duplicates.keep_one_of_each(docs).count() == 3
+
+
 def test_large_bucket_of_loose_copies_loses_no_link(spark):
     """Made-up copies that differ enough for many to be linked only through others."""
     draw, base = random.Random(5), words(5, 150)

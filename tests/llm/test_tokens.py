@@ -48,6 +48,16 @@ def test_pieces_cover_every_document_and_fill_sequences(spark):
     assert packing.pack_documents(documents(spark, texts).limit(0), path).count() == 0
 
 
+def test_rows_without_an_id_are_packed_too(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = documents(spark, {1: "one text", 2: "no id here", 3: None, 4: "x y " * 5000}).withColumn("doc_id", F.when(F.col("doc_id") == 1, 1))
+    rows = packing.pack_documents(docs, path).collect()
+    sizes = [len(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids) + 1 for t in ("no id here", "", "x y " * 5000)]
+    assert sum(r.length for r in rows if r.doc_id is None) == sum(sizes)
+    assert {r.doc_tokens for r in rows if r.doc_id is None} == set(sizes)
+    assert {r.doc_id for r in rows} == {1, None}
+
+
 def test_sentencepiece_ids_and_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts, library = _texts(), sentencepiece.SentencePieceProcessor(model_file=path)

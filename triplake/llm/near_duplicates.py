@@ -19,6 +19,7 @@ are written, never the pairs. Every link is verified on the whole texts.
 Word frequencies are kept for ``SLOTS`` hashed words; words that share a slot
 share their frequency. Null and empty texts count as copies of each other. A text shorter than
 a shingle is one shingle. Rows that repeat an id are one document if their texts agree, else the id belongs to the least of its groups.
+Rows without an id belong to no group: each is returned with a null class.
 """
 
 from __future__ import annotations
@@ -237,6 +238,7 @@ def _agree(left: Column, right: Column) -> Column:
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, class_id) for every document: the smallest id among the documents linked to it, itself included.
 
+    Each row without an id gives a row of two nulls.
     Pairs that agree in so few samples that a similarity of ``least`` has a
     chance below one in ten thousand are not verified.
     """
@@ -285,7 +287,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         component = connected_components(links.unionByName(stored(across, "links")))
 
     classes = first.select("copy", "id").join(component, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
-    return sketches.select("doc_id", "copy").join(classes, "copy").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    found = sketches.select("doc_id", "copy").join(classes, "copy").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    return found.unionByName(docs.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id")))
 
 
 def keep_one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:

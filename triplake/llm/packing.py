@@ -8,7 +8,8 @@ a rest that fits nowhere is cut over the room that is left. What remains of a
 group fills sequences whose lengths are powers of two, which need no padding.
 
 Null and empty texts are documents of one token, the end mark. Repeated ids
-are packed row by row. An empty table gives no pieces.
+are packed row by row, and so are rows without an id, whose pieces have a null id.
+An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -104,14 +105,15 @@ def pack_documents(
     those of its text followed by ``end_id``. ``tokenizer`` is a file that every executor can open.
     """
 
-    def packed(group: list[tuple[np.ndarray, np.ndarray, np.ndarray]], first: int) -> tuple[pa.RecordBatch, int]:
-        doc_ids, lengths, ids = (np.concatenate(x) for x in zip(*group))
+    def packed(group: list[tuple[pa.Array, np.ndarray, np.ndarray]], first: int) -> tuple[pa.RecordBatch, int]:
+        doc_ids = pa.concat_arrays([x for x, _, _ in group])
+        lengths, ids = (np.concatenate(x) for x in list(zip(*group))[1:])
         doc, start, length, sequence, offset = assign(lengths, capacity, linear, quadratic).T
         ends = np.concatenate([[0], np.cumsum(length) * 4]).astype(np.int32)
         binary = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
-        columns = [doc_ids[doc], start, length, binary, lengths[doc], first + sequence, offset]
+        columns = [doc_ids.take(pa.array(doc)), start, length, binary, lengths[doc], first + sequence, offset]
         names = [x.split()[0] for x in PIECES.split(", ")]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names), first + int(sequence.max()) + 1
+        return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names), first + int(sequence.max()) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, group, held = word_tokens(tokenizer), [], 0
@@ -122,7 +124,7 @@ def pack_documents(
                 words, bounds = words_of(part.column("text"))
                 ids, counts = table.expand(words)
                 ends = np.concatenate([[0], np.cumsum(counts)])[bounds[1:]]
-                group.append((part.column("doc_id").to_numpy(), np.diff(ends, prepend=0) + 1, np.insert(ids, ends, end_id)))
+                group.append((part.column("doc_id"), np.diff(ends, prepend=0) + 1, np.insert(ids, ends, end_id)))
                 held += len(group[-1][2])
                 if held >= group_tokens:
                     out, following = packed(group, following)
@@ -131,7 +133,7 @@ def pack_documents(
         if group:
             yield packed(group, following)[0]
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null").mapInArrow(pack, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES)
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
