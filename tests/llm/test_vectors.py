@@ -53,3 +53,17 @@ def test_search_finds_the_nearest(spark):
         assert len(answers) == 10 and answers == sorted(answers, key=lambda a: (-a[1], a[0]))
     assert np.mean(hits) >= 0.9
     assert vector_search.search_vectors(frame.limit(0)).count() == 0
+
+
+def test_each_dimension_is_a_group_of_its_own(spark):
+    rng = np.random.default_rng(8)
+    rows = [rng.standard_normal(16).tolist() for _ in range(50)] + [rng.standard_normal(8).tolist() for _ in range(20)]
+    rows += [rows[3], rows[60], rows[60]]
+    frame = spark.createDataFrame([(i, x, 1, 1, "x") for i, x in enumerate(rows)], SCHEMA)
+    links = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(frame, cosine=0.99).collect()}
+    assert {i: x for i, x in links.items() if x[0]} == {3: (1, 3), 70: (1, 3), 60: (2, 60), 71: (2, 60), 72: (2, 60)}
+    found = {}
+    for r in vector_search.search_vectors(frame, k=5).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(found) == {0, 20, 40, 60} and {71, 72} <= found[60]
+    assert all(len(x) == 5 and {len(rows[i]) for i in x} == {len(rows[q])} for q, x in found.items())

@@ -11,8 +11,9 @@ Vectors of a filter are compared by matrix products, in blocks, so that a
 filter with very many vectors is spread over many tasks. A pair that shares
 several filters counts in the first. Identical vectors are compared once and counted with their number.
 
+Only vectors of one dimension are compared, with filters of their own for each dimension.
 Vectors that are null, zero, or hold null or non-finite components link with
-nothing, as do vectors without a label and those whose dimension is not the usual one.
+nothing, as do vectors without a label.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,21 +190,28 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.998
     holds about as many of them at any size.
     """
     good = vectors.where(usable(F.col("embedding")) & F.col("label").isNotNull()).select("vec_id", "label", "embedding")
-    usual = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimension, rows = (usual["size"], usual["count"]) if usual else (PARTS, 0)
-    good = good.where(F.size("embedding") == dimension)
+    sizes = good.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("rows")).where("rows > 1").orderBy("size").collect()
     copies = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "vectors")
 
-    caps = CapTables(dimension, max(4, round((rows / 200) ** (1 / PARTS))), cosine, recall)
+    # Filters of different dimensions have different numbers, so their vectors never meet.
+    caps, used = {}, 0
+    for size, rows in sizes:
+        caps[size] = CapTables(size, max(4, round((rows / 200) ** (1 / PARTS))), cosine, recall), used
+        used += len(caps[size][0].tables) * caps[size][0].filters
 
     @F.arrow_udf("array<long>")
     def filters(column: pa.Array) -> pa.Array:
         parts = []
         for start in range(0, len(column), 2048):
-            units = directions(matrix(column.slice(start, 2048)))
-            at, names = caps.decode(units)
+            part = column.slice(start, 2048)
+            lengths, found = np.asarray(pc.list_value_length(part)), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for size in np.intersect1d(lengths, list(caps)).tolist():
+                rows, (tables, first) = np.flatnonzero(lengths == size), caps[size]
+                at, names = tables.decode(directions(matrix(part.take(pa.array(rows)))))
+                found.append((rows[at], names + first))
+            at, names = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((names, at))
-            ends = np.searchsorted(at[order], np.arange(len(units) + 1)).astype(np.int32)
+            ends = np.searchsorted(at[order], np.arange(len(part) + 1)).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(names[order])))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 

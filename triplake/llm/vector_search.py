@@ -12,15 +12,16 @@ component that brings it to the length of the longest. So that this adds little,
 indexed apart by length, in steps of a quarter.
 
 Every block answers every query, blocks of queries against blocks of vectors,
-and a query's best answers of all blocks are merged. Vectors that are null,
-zero, or hold null or non-finite components take no part, nor do vectors of another dimension than the usual one.
+and a query's best answers of all blocks are merged. A block holds vectors of one
+dimension, and only queries of that dimension meet it. Vectors that are null,
+zero, or hold null or non-finite components take no part.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.vector_links import matrix, usable
@@ -82,15 +83,19 @@ def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: floa
 
     ``share`` is the part of a block that is verified exactly; more of it finds more of the true neighbours.
     """
-    good = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding")
-    usual = good.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("count")).orderBy(F.desc("count"), "size").first()
-    size, count = (usual["size"], usual["count"]) if usual else (1, 1)
-    good = good.where(F.size("embedding") == size)
-    blocks, query_blocks = -(-count // BLOCK), -(-count // (every * QUERY_BLOCK))
+    good = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding", F.size("embedding").alias("size"))
+    counts = {r["size"]: r["rows"] for r in good.groupBy("size").agg(F.count("*").alias("rows")).collect()}
 
-    def copied(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))))
+    def parts(rows: int) -> Column:
+        """In how many parts of at most about ``rows`` vectors those of a row's dimension are cut."""
+        known = F.create_map(*(F.lit(x) for size, count in counts.items() for x in (size, -(-count // rows)))) if counts else None
+        return F.lit(1) if known is None else known[F.col("size")]
+
+    blocks, query_blocks = parts(BLOCK), parts(every * QUERY_BLOCK)
+
+    def copied(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), other_blocks.cast("long") - 1)))
 
     indexed = copied(good, "block", blocks, "part", query_blocks)
     queries = copied(good.where(F.col("vec_id") % every == 0), "part", query_blocks, "block", blocks)
@@ -109,7 +114,7 @@ def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: floa
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("query_id", "vec_id", "score"), columns, kinds)})
 
-    grouped = indexed.groupBy("block", "part").cogroup(queries.groupBy("block", "part"))
+    grouped = indexed.groupBy("size", "block", "part").cogroup(queries.groupBy("size", "block", "part"))
     found = grouped.applyInArrow(answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
