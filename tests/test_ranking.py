@@ -32,3 +32,9 @@ def test_many_rows_with_wide_columns_lose_no_number(spark):
     df = spark.range(50_000).selectExpr("id % 3 = 0 AS hot", "id", "repeat('x', 40) AS wide").withColumnRenamed("hot", "g")
     got = row_numbers(df, ["g"], ["id"], "n").groupBy("g").agg({"n": "max", "*": "count"}).collect()
     assert sorted((r["count(1)"], r["max(n)"]) for r in got) == [(16_667, 16_667), (33_333, 33_333)]
+
+
+def test_rows_without_a_group_value_are_a_group(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 5), (None, 9)], "g string, key long")
+    got = {(r.g, r.key): (r.n, r.rows) for r in row_numbers(df, ["g"], ["key"], "n", total="rows").collect()}
+    assert got == {(None, 1): (1, 3), (None, 3): (2, 3), (None, 9): (3, 3), ("a", 2): (1, 2), ("a", 5): (2, 2)}

@@ -26,26 +26,31 @@ def row_numbers(
     order: Sequence[str | Column],
     name: str = "row_number",
     partitions: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """``df`` with ``name`` = 1-based position of each row in its group, by ``order`` (ties arbitrary).
 
-    The order columns should make a total order within a group for a stable result.
+    The order columns should make a total order within a group for a stable result. Rows whose
+    group columns are NULL are a group too. ``total`` names a further column for the rows of the group.
     """
     spark = df.sparkSession
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    group_cols = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(parts, *group_cols, *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, *[F.col(g) for g in group], *order_cols).withColumn("_pid", F.spark_partition_id())
     # The bounds of the ranges come from a sample, so they may differ whenever the rows are partitioned
     # again. The checkpoint fixes them for both uses below.
     checkpoint_dir(spark)
-    ranged = ranged.checkpoint()
-    counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_c"))
-    by_group = Window.partitionBy(*group) if group else Window.partitionBy()
+    # NULLs inside a struct are equal to each other, so that no group is lost in the join.
+    ranged = ranged.checkpoint().withColumn("_group", F.struct(*group) if group else F.lit(0))
+    counts = ranged.groupBy("_group", "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    by_group = Window.partitionBy("_group")
     offsets = counts.select(
-        *group, "_pid", (F.sum("_c").over(by_group.orderBy("_pid")) - F.col("_c")).alias("_off")
+        "_group",
+        "_pid",
+        (F.sum("_c").over(by_group.orderBy("_pid")) - F.col("_c")).alias("_off"),
+        *([F.sum("_c").over(by_group).alias(total)] if total else []),
     )
-    local = Window.partitionBy("_pid", *group).orderBy(*order_cols)
+    local = Window.partitionBy("_pid", "_group").orderBy(*order_cols)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
-    joined = numbered.join(offsets, [*group, "_pid"])
-    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
+    joined = numbered.join(offsets, ["_group", "_pid"])
+    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_group", "_pid", "_local", "_off")
