@@ -19,8 +19,10 @@ from triplake.llm import (
     quality,
     toxicity,
     url_filter,
+    vector_approximation,
     vector_links,
     vector_search,
+    whitening,
 )
 from triplake.llm import near_duplicates as copies
 from triplake.llm import repeated_passages as passages
@@ -83,3 +85,14 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that occur earlier."""
     return passages.passage_digests(_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the eight directions of largest variance, whitened."""
+    rows = whitening.whitened_components(_table(spark, root, "embeddings"))
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def exact_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector, in whole steps of 1/64."""
+    return vector_approximation.search_exactly(_table(spark, root, "embeddings"))
