@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import in_batch, trip, trips_frame
 from triplake.operators import models
 from triplake.plans import jobs
-from triplake.sources import lake as lake_io
+from triplake.sources.gold import Gold
 from triplake.sources.lake import Lake
 from triplake.sources.trips import conform_trips
 
@@ -107,8 +107,7 @@ def test_incremental_refresh_matches_full_rebuild(spark, lake):
     jobs.clean_batches(_trips(spark, rows), lake)
     jobs.load_staging(spark, lake)
     jobs.build_gold(spark, lake, _zones(spark))
-    june_parts = lake_io.list_batches(spark, lake.gold("fact_trips"))
-    assert june_parts == [(2026, 5), (2026, 6), (2026, 7)]
+    assert list(Gold(spark, lake).current().batches["fact_trips"]) == ["2026-05", "2026-06", "2026-07"]
     # June is reloaded with one trip fewer; July with no valid trips at all.
     jobs.clean_batches(_trips(spark, [in_batch(2026, 6), in_batch(2026, 7, fare_amount=-2.0)]), lake,
                        [(2026, 6), (2026, 7)])
@@ -148,11 +147,12 @@ def test_refresh_leaves_other_partitions_untouched(spark, lake):
     jobs.clean_batches(_trips(spark, rows), lake)
     jobs.load_staging(spark, lake)
     jobs.build_gold(spark, lake, _zones(spark))
-    may = lake_io.batch_leaf(lake.gold("fact_trips"), 2026, 5)
+    may = f"{lake.root}/{Gold(spark, lake).current().batches['fact_trips']['2026-05']}"
     before = _files(may)
     jobs.clean_batches(_trips(spark, [in_batch(2026, 6, minute=20)]), lake, [(2026, 6)])
     jobs.load_staging(spark, lake, [(2026, 6)])
     jobs.refresh_gold(spark, lake, _zones(spark), [(2026, 6)])
     assert before and _files(may) == before
+    assert may == f"{lake.root}/{Gold(spark, lake).current().batches['fact_trips']['2026-05']}"
     june = jobs.read_gold(spark, lake, "fact_trips", [(2026, 6)]).collect()
     assert [r.pickup_datetime.minute for r in june] == [20]

@@ -69,11 +69,3 @@ def suspicion_columns(
         "high_fare": _fires(F.col("fare_amount") > fare_amount),
         "zero_passengers": _fires(F.col("passenger_count") == 0),
     }
-
-
-def is_suspicious(
-    distance_miles: float = SUSPICIOUS_DISTANCE_MILES, fare_amount: float = SUSPICIOUS_FARE_AMOUNT
-) -> Column:
-    """Distance above the threshold, fare above the threshold, or zero passengers; never NULL."""
-    s = suspicion_columns(distance_miles, fare_amount)
-    return s["long_distance"] | s["high_fare"] | s["zero_passengers"]

@@ -2,9 +2,8 @@
 
 A check returns its offending rows and passes when there are none. The
 suite counts failures of many checks in a few passes: the ``not_null`` and
-``relationships`` checks of one relation share a single scan (the parents'
-key sets are broadcast after a size check), and each ``unique`` check is one
-aggregation.
+``relationships`` checks of one relation share a single scan, and each ``unique``
+check is one aggregation.
 """
 
 from __future__ import annotations
@@ -245,6 +244,28 @@ def fact_relationship_rows(
     )
 
 
+def with_failed_checks(df: DataFrame, relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """``df`` with ``failed_checks``: the names of all checks that a row fails, such as ``unique(trip_id)``.
+
+    A row fails a uniqueness check if any other row holds its value, so all holders fail.
+    """
+    failed, out = [], df
+    for i, c in enumerate(checks):
+        key, mark = F.col(c.column), f"_mark{i}"
+        if c.test == "not_null":
+            fails = key.isNull()
+        elif c.test == "relationships":
+            parent = relations[c.parent].select(F.col(c.parent_column).alias(f"_key{i}"), F.lit(True).alias(mark)).distinct()
+            out, fails = out.join(parent, key == F.col(f"_key{i}"), "left"), key.isNotNull() & F.col(mark).isNull()
+        elif c.test == "unique":
+            shared = unique_failures(df, c.column, hex_key=c.column == "trip_id").select(F.col("unique_field").alias(f"_key{i}"), F.lit(True).alias(mark))
+            out, fails = out.join(shared, key == F.col(f"_key{i}"), "left"), F.col(mark).isNotNull()
+        else:
+            raise ValueError(f"cannot judge rows by {c.test!r}")
+        failed.append(F.when(fails, F.lit(f"{c.test}({c.column})")))
+    return out.select(*df.columns, F.filter(F.array(*failed), lambda x: x.isNotNull()).alias("failed_checks"))
+
+
 def conditional_nulls(trips: DataFrame, columns: Sequence[str] = FLEX_FARE_NULL_COLUMNS) -> DataFrame:
     """Counts of non-flex-fare rows with NULLs among the flex-fare columns, by NULL pattern."""
     nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull())

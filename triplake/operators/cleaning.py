@@ -80,25 +80,22 @@ def quarantine_rows(classified: DataFrame, run_at: dt.datetime | None = None) ->
     )
 
 
-def clean(trips: DataFrame, **kwargs) -> DataFrame:
-    """Valid rows of conformed trips of any number of batches."""
-    return valid_rows(classify(trips, **kwargs))
-
-
 def outside_batch_month(year: str = "batch_year", month: str = "batch_month") -> Column:
     """Pickup year or month differs from the batch (NULL-safe, NULL pickups count as false)."""
     p = F.col("tpep_pickup_datetime")
     return F.coalesce((F.year(p) != F.col(year)) | (F.month(p) != F.col(month)), F.lit(False))
 
 
-def cleaning_metrics(classified: DataFrame) -> DataFrame:
+def cleaning_metrics(classified: DataFrame, *further: str) -> DataFrame:
     """Per-batch counts: input, valid, quarantined, suspicious, valid flex fare, valid outside month.
 
+    ``further`` columns split a batch into smaller groups.
+
     A single partial-then-final aggregation; each task pre-aggregates before the
     shuffle, so a batch holding a third of all rows costs one row per task.
     """
     valid = ~F.col(INVALID_FLAG)
-    return classified.groupBy(*BATCH_COLUMNS).agg(
+    return classified.groupBy(*BATCH_COLUMNS, *further).agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(valid).alias("valid_rows"),
         F.count_if(F.col(INVALID_FLAG)).alias("quarantined_rows"),

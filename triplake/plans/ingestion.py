@@ -9,19 +9,22 @@ a recorded batch without data).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import ingest
 from triplake.operators.ranking import row_numbers
-from triplake.schemas import LEDGER_SCHEMA, LEDGER_STATUSES
+from triplake.schemas import LEDGER_STATUSES
 from triplake.session import lake_root
 from triplake.sources import lake as lake_io
 from triplake.sources import trips as trip_sources
 from triplake.sources.footers import footers_of, trips_in
 from triplake.sources.lake import Lake
+from triplake.sources.ledger import Ledger
 
 REQUESTS = "run_requests"
 ATTEMPTS = "ingest_attempts"
@@ -76,50 +79,66 @@ def pending_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger table at ``path``; a missing ledger reads as empty, not as an error."""
-    if not lake_io.exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return Ledger(spark, path).read()
 
 
 def ensure_ledger(spark: SparkSession, lake: Lake, seed: DataFrame) -> None:
     """Create the lake's ledger from ``seed`` (the attempts so far) when it does not exist yet."""
-    if not lake_io.exists(spark, lake.ledger):
-        seed.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]).write.mode(
-            "errorifexists"
-        ).parquet(lake.ledger)
+    Ledger(spark, lake.ledger).start(seed)
 
 
 def _known_status() -> Column:
     return F.coalesce(F.col("status").isin(*LEDGER_STATUSES), F.lit(False))
 
 
+def _stamped(decided: DataFrame, now: dt.datetime) -> list[Column]:
+    """The ledger's columns of decided attempts, still without numbers, and the ids that came with them."""
+    ids = [F.col(c) if c in decided.columns else F.lit(None) for c in ("run_id", "decision_id")]
+    return [
+        F.lit(None).cast("long").alias("attempt_seq"),
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        "status",
+        F.col("row_count").cast("long"),
+        F.lit(now.astimezone(dt.timezone.utc).isoformat()).alias("ingested_at"),
+        F.col("error").cast("string"),
+        *(c.cast("long").alias(n) for c, n in zip(ids, ("run_id", "decision_id"))),
+    ]
+
+
 def append_attempts(spark: SparkSession, lake: Lake, decided: DataFrame, order: list[str], now: dt.datetime) -> int:
     """Append one attempt per decided row (status success or failed), numbered after the ledger's last.
 
     ``decided`` holds year, month, status, row_count, error and the ``order``
-    columns; attempts get consecutive ``attempt_seq`` values in that order.
+    columns; attempts get consecutive ``attempt_seq`` values in that order. Runs may append at the same time.
     """
     bad = decided.filter(~_known_status()).limit(1).collect()
     if bad:
         raise ValueError(f"ledger status must be one of {LEDGER_STATUSES}, got {bad[0]['status']!r}")
-    ledger = read_ledger(spark, lake.ledger)
-    base = ledger.agg(F.coalesce(F.max("attempt_seq"), F.lit(0)).alias("_base"))
-    stamp = now.astimezone(dt.timezone.utc).isoformat()
-    numbered = row_numbers(decided, [], order, "_n")
-    rows = numbered.crossJoin(base).select(
-        (F.col("_base") + F.col("_n")).cast("long").alias("attempt_seq"),
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        "status",
-        F.col("row_count").cast("long"),
-        F.lit(stamp).alias("ingested_at"),
-        F.col("error").cast("string"),
-    )
-    scratch = lake.checkpoint(f"attempts-{now.strftime('%Y%m%dT%H%M%S%f')}")
-    rows.write.mode("overwrite").parquet(scratch)
-    written = spark.read.parquet(scratch)
-    written.write.mode("append").parquet(lake.ledger)
-    return written.count()
+    ledger, run = Ledger(spark, lake.ledger), f"run-{uuid.uuid4().hex}"
+    row_numbers(decided, [], order, "position").select("position", *_stamped(decided, now)).write.parquet(f"{ledger.runs}/run={run}")
+    rows = spark.read.parquet(f"{ledger.runs}/run={run}").count()
+    ledger.commit(run, rows)
+    return rows
+
+
+def append_runs(spark: SparkSession, lake: Lake, decided: DataFrame, now: dt.datetime, writers: int = 8) -> int:
+    """Append the attempts of many runs, each run as a writer of its own; ``writers`` of them commit at a time.
+
+    The rows of all runs are written in one job, every run to its own folder. Within a
+    run, attempts are numbered by ``decision_id``; which run comes first is open. Returns the number of runs.
+    """
+    ledger, job = Ledger(spark, lake.ledger), uuid.uuid4().hex
+    ledger.start()
+    numbered = row_numbers(decided, ["run_id"], ["decision_id"], "position", total="rows")
+    # A run is one folder, so its rows go to one task; adaptive execution splits a very large one.
+    rows = numbered.select("position", *_stamped(decided, now), F.concat(F.lit(f"{job}-"), F.coalesce(F.col("run_id").cast("string"), F.lit("none"))).alias("run"))
+    rows.hint("rebalance", "run").write.mode("append").partitionBy("run").parquet(ledger.runs)
+    written = spark.read.schema("position long, run string").parquet(ledger.runs).where(F.col("run").startswith(job))
+    sizes = [(r["run"], r["count"]) for r in written.groupBy("run").count().collect()]
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(lambda run: ledger.commit(*run), sizes))
+    return len(sizes)
 
 
 def _promote(spark: SparkSession, root: str, lake: Lake, passing: DataFrame) -> None:
@@ -190,6 +209,16 @@ def replay_run_requests(
     return decided.select("request_id", "year", "month", "status", "attempt_number")
 
 
+def _accepted(lake: Lake, decided: DataFrame, now: dt.datetime) -> DataFrame:
+    """The attempts of runs whose every status is known; the other runs are recorded as refused."""
+    unknown = decided.filter(~_known_status()).groupBy("run_id").agg(
+        F.min(F.concat(F.lit("unknown status: "), F.coalesce("status", F.lit("NULL")))).alias("error")
+    )
+    unknown.withColumn("refused_at", F.lit(now)).write.mode("append").parquet(lake.refused_runs)
+    refused = unknown.select(F.col("run_id").alias("_refused"))
+    return decided.join(refused, F.col("run_id").eqNullSafe(F.col("_refused")), "left_anti")
+
+
 def ledger_append(spark: SparkSession, root: str, lake: Lake | None = None, now: dt.datetime | None = None) -> DataFrame:
     """Append the attempts that runs have decided, run by run, and return the ledger.
 
@@ -200,16 +229,27 @@ def ledger_append(spark: SparkSession, root: str, lake: Lake | None = None, now:
     now = now or dt.datetime.now(dt.timezone.utc)
     ensure_ledger(spark, lake, _read(spark, root, ATTEMPTS))
     decided = _read(spark, root, "decided_attempts")
-    unknown = decided.filter(~_known_status()).groupBy("run_id").agg(
-        F.min(F.concat(F.lit("unknown status: "), F.coalesce("status", F.lit("NULL")))).alias("error")
-    )
-    unknown.withColumn("refused_at", F.lit(now)).write.mode("append").parquet(lake.refused_runs)
-    refused = unknown.select(F.col("run_id").alias("_refused"))
-    taken = decided.join(refused, F.col("run_id").eqNullSafe(F.col("_refused")), "left_anti")
+    taken = _accepted(lake, decided, now)
     append_attempts(spark, lake, taken, ["run_id", "decision_id"], now)
     return read_ledger(spark, lake.ledger)
 
 
+def ledger_parallel_append(
+    spark: SparkSession, root: str, lake: Lake | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """Let every run that has decided attempts append them at the same time as the others; return what was appended.
+
+    Each run gets consecutive numbers, and no number is lost or given twice. Runs with an unknown status are refused
+    whole, as in :func:`ledger_append`.
+    """
+    lake = lake if lake is not None else Lake(lake_root(spark))
+    now = now or dt.datetime.now(dt.timezone.utc)
+    ensure_ledger(spark, lake, _read(spark, root, ATTEMPTS))
+    append_runs(spark, lake, _accepted(lake, _read(spark, root, "decided_attempts"), now), now)
+    appended = Ledger(spark, lake.ledger).appended().where("decision_id is not null")
+    return appended.select("decision_id", "run_id", "attempt_seq", "year", "month", "status", "row_count", "error")
+
+
 def ingest_landed_files(
     spark: SparkSession, root: str, lake: Lake | None = None, now: dt.datetime | None = None
 ) -> DataFrame:

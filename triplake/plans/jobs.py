@@ -1,16 +1,19 @@
 """Write jobs: Silver and quarantine, staging, Gold, incremental refresh.
 
 Each job replaces whole batches (``year=YYYY/month=MM`` folders), so a rerun
-leaves one copy and other batches untouched. Which batches have rows is read
-from the data before anything is replaced, so that a batch is only ever
-cleared when it is known to be empty. Jobs that read what they wrote read it back from the lake,
-which also cuts the lineage a lost executor would otherwise recompute.
+leaves one copy and other batches untouched. Counts come from a few columns of what was
+written, never from metrics of the running job, so a batch is only ever cleared when its
+rows are known to be gone. Jobs that read what they wrote read it back from the lake,
+which also cuts the lineage a lost executor would otherwise recompute. Gold is built
+beside the version that readers see and replaces it in one step (:mod:`triplake.sources.gold`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,65 +21,70 @@ from pyspark.sql import functions as F
 from triplake.operators import checks, cleaning, models
 from triplake.schemas import BATCH_COLUMNS, quarantine_columns, silver_columns
 from triplake.sources import lake as lake_io
+from triplake.sources.gold import Gold, Version
 from triplake.sources.lake import Lake, only_batches
 
 Batch = tuple[int, int]
 
 
-def _as_batches(rows) -> set[Batch]:
-    return {(int(r["y"]), int(r["m"])) for r in rows or [] if r["y"] is not None and r["m"] is not None}
-
-
-def write_batches(
-    df: DataFrame, base: str, wanted: Iterable[Batch] = (), rebalance: bool = True
-) -> tuple[int, set[Batch]]:
-    """Replace the batches present in ``df`` under ``base``; clear ``wanted`` batches that have no rows in it.
-
-    Returns the rows now under the replaced batches, counted from the files' footers, and those batches.
-    """
-    present = _as_batches(df.select(F.col("batch_year").alias("y"), F.col("batch_month").alias("m")).distinct().collect())
-    lake_io.replace_batches(df, base, rebalance=rebalance)
-    for y, m in sorted(set(wanted) - present):
-        lake_io.replace_batch(df.limit(0), base, y, m)
-    return (lake_io.read_batches(df.sparkSession, base, present).count() if present else 0), present
-
-
 def clean_batches(
     trips: DataFrame,
     lake: Lake,
     batches: Iterable[Batch] | None = None,
     run_at: dt.datetime | None = None,
+    keep: Iterable[str] = (),
 ) -> dict[Batch, Row]:
     """Clean the given batches (all present when None) of conformed trips into Silver and quarantine.
 
     Every processed batch's Silver and quarantine folders are replaced, also
     when the batch yields no rows on one side. Returns the counts of
     :func:`~triplake.operators.cleaning.cleaning_metrics` for each batch that has rows, in batch order.
+    ``keep`` names further columns of ``trips`` to store with every row, such as the file it came from.
     """
     classified = cleaning.classify(only_batches(trips, batches))
     invalid = F.col(cleaning.INVALID_FLAG)
-    rows = cleaning.cleaning_metrics(classified).where("batch_year is not null and batch_month is not null").collect()
-    counts = {(r["batch_year"], r["batch_month"]): r for r in sorted(rows, key=lambda r: (r["batch_year"], r["batch_month"]))}
     stamp = F.current_timestamp() if run_at is None else F.lit(run_at).cast("timestamp")
+    run = uuid.uuid4().hex
     both = classified.select(
-        *[c for c in silver_columns() if c != "is_suspicious"],
+        *[c for c in [*silver_columns(), *keep] if c != "is_suspicious"],
         F.when(~invalid, F.col("is_suspicious")).alias("is_suspicious"),
         F.when(invalid, F.col("rejection_reason")).alias("rejection_reason"),
         F.when(invalid, stamp).alias("pipeline_timestamp"),
+        F.lit(run).alias("cleaning_run"),
         F.when(invalid, F.lit("quarantined")).otherwise(F.lit("valid")).alias("outcome"),
     )
     # One job writes both outcomes: a single scan of the input, one commit.
     lake_io.replace_batches(both, lake.cleaned, outer=("outcome",))
-    wanted = set(counts) | set(batches or ())
-    empty_valid = cleaning.valid_rows(classified).limit(0)
-    for y, mo in sorted(b for b in wanted if b not in counts or not counts[b]["valid_rows"]):
-        lake_io.replace_batch(empty_valid, lake.silver, y, mo)
-    empty_quarantine = cleaning.quarantine_rows(classified, run_at).limit(0)
-    for y, mo in sorted(b for b in wanted if b not in counts or not counts[b]["quarantined_rows"]):
-        lake_io.replace_batch(empty_quarantine, lake.quarantine, y, mo)
+
+    # Folders that this run had no rows for still hold those of an earlier run, which the run's name tells apart.
+    wanted = None if batches is None else set(batches)
+    found = {(r["cleaning_run"] == run, r["batch_year"], r["batch_month"]): r for r in _written_counts(trips.sparkSession, lake, wanted)}
+    counts = {(y, m): r for (mine, y, m), r in sorted(found.items(), key=lambda x: x[0]) if mine}
+    emptied = set(counts) | (wanted or set())
+    old = [(y, m, r) for (mine, y, m), r in found.items() if not mine and (y, m) in emptied]
+    for count, empty, folder in (
+        ("valid_rows", cleaning.valid_rows(classified), lake.silver),
+        ("quarantined_rows", cleaning.quarantine_rows(classified, run_at), lake.quarantine),
+    ):
+        stale = {(y, m) for y, m, r in old if r[count]}
+        if wanted:  # so that a requested batch without rows has a folder all the same
+            stale |= {b for b in wanted if b not in counts or not counts[b][count]}
+        for y, m in sorted(stale):
+            lake_io.replace_batch(empty.limit(0), folder, y, m)
     return counts
 
 
+def _written_counts(spark: SparkSession, lake: Lake, batches: set[Batch] | None) -> list[Row]:
+    """Cleaning counts per batch and run of the Silver and quarantine rows in the lake, from a few of their columns."""
+    columns = "batch_year int, batch_month int, tpep_pickup_datetime timestamp_ntz, payment_type bigint, is_suspicious boolean, cleaning_run string"
+    frames = []
+    for folder, invalid in ((lake.silver, False), (lake.quarantine, True)):
+        leaves = [lake_io.batch_leaf(folder, *b) for b in lake_io.list_batches(spark, folder) if batches is None or b in batches]
+        if leaves:
+            frames.append(spark.read.schema(columns).parquet(*leaves).withColumn(cleaning.INVALID_FLAG, F.lit(invalid)))
+    return cleaning.cleaning_metrics(reduce(DataFrame.union, frames), "cleaning_run").collect() if frames else []
+
+
 def read_silver(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:
     return lake_io.read_batches(spark, lake.silver, batches).select(*silver_columns())
 
@@ -97,42 +105,66 @@ def load_staging(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | Non
     """
     wanted = set(batches) if batches is not None else set(lake_io.list_batches(spark, lake.silver))
     silver = read_silver(spark, lake, wanted)
+    rows = {(r["batch_year"], r["batch_month"]): r["count"] for r in silver.groupBy(*BATCH_COLUMNS).count().collect()}
+    staged = models.staging_rows(silver)
     # Silver is batch-partitioned, so each split holds one batch: no reshuffle.
-    write_batches(models.staging_rows(silver), lake.staging, wanted, rebalance=False)
-    loaded = read_staging(spark, lake, wanted).groupBy(*BATCH_COLUMNS).agg(
-        F.count(F.lit(1)).alias("rows_loaded")
-    )
-    all_batches = spark.createDataFrame(sorted(wanted), "batch_year int, batch_month int")
-    return all_batches.join(loaded, list(BATCH_COLUMNS), "left").select(
-        *BATCH_COLUMNS, F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded")
-    )
+    lake_io.replace_batches(staged, lake.staging, empty_batches=sorted(wanted - set(rows)), rebalance=False)
+    loaded = [(*b, rows.get(b, 0)) for b in sorted(wanted)]
+    return spark.createDataFrame(loaded, "batch_year int, batch_month int, rows_loaded bigint")
 
 
-def publish_dim_zone(lake: Lake, zone_seed: DataFrame) -> None:
+def publish_dim_zone(spark: SparkSession, lake: Lake, zone_seed: DataFrame) -> None:
     """Publish the zone dimension from the seed (read with its explicit schema)."""
-    lake_io.publish_table(models.dim_zone(models.stg_zones(zone_seed)), lake.gold("dim_zone"))
+    publish_tables(spark, lake, {"dim_zone": models.dim_zone(models.stg_zones(zone_seed))})
+
 
+def publish_tables(spark: SparkSession, lake: Lake, tables: dict[str, DataFrame]) -> None:
+    """Replace single Gold tables; the others stay as they are."""
+    gold = Gold(spark, lake)
+    gold.publish(gold.write(tables), replaced=())
 
-def publish_dimensions(spark: SparkSession, lake: Lake, staging: DataFrame, zone_seed: DataFrame) -> None:
-    """Rebuild dim_date from all staging and publish the zone, payment and vendor dimensions."""
-    lake_io.publish_table(models.dim_date(models.date_spine(staging)), lake.gold("dim_date"))
-    publish_dim_zone(lake, zone_seed)
-    lake_io.publish_table(models.dim_payment(spark), lake.gold("dim_payment"))
-    lake_io.publish_table(models.dim_vendor(spark), lake.gold("dim_vendor"))
 
+def dimensions(spark: SparkSession, staging: DataFrame, zone_seed: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions; the days span all of ``staging``."""
+    return {
+        "dim_date": models.dim_date(models.date_spine(staging)),
+        "dim_zone": models.dim_zone(models.stg_zones(zone_seed)),
+        "dim_payment": models.dim_payment(spark),
+        "dim_vendor": models.dim_vendor(spark),
+    }
 
-def build_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame, batches: Iterable[Batch] | None = None) -> int:
-    """Publish fact_trips partitions (only the given batches' when given) and all dimensions.
 
-    ``stg_trips`` and ``int_trip_enriched`` stay views over staging. Returns fact rows written.
-    """
+def write_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame, batches: Iterable[Batch] | None = None) -> Version:
+    """Build fact_trips (only the given batches' when given) and all dimensions, unseen by readers until published."""
     staging = read_staging(spark, lake)
-    wanted = set(batches) if batches is not None else set(lake_io.list_batches(spark, lake.staging))
-    fact = models.fact_trips(models.stg_trips(read_staging(spark, lake, wanted)))
-    rows, _ = write_batches(fact, lake.gold("fact_trips"), wanted, rebalance=False)
-    publish_dimensions(spark, lake, staging, zone_seed)
+    fact = models.fact_trips(models.stg_trips(staging if batches is None else read_staging(spark, lake, batches)))
+    return Gold(spark, lake).write(dimensions(spark, staging, zone_seed), fact)
+
+
+def build_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame, batches: Iterable[Batch] | None = None) -> None:
+    """Publish fact_trips (only the given batches' partitions are rewritten when given) and all dimensions together.
+
+    ``stg_trips`` and ``int_trip_enriched`` stay views over staging.
+    """
+    batches = None if batches is None else list(batches)
+    Gold(spark, lake).publish(write_gold(spark, lake, zone_seed, batches), batches)
     publish_views(spark, lake)
-    return rows
+
+
+def write_checked_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame) -> Version:
+    """Build Gold from the staged trips that pass every check on the fact; the others become ``set_aside_trips``.
+
+    Each of these carries the names of all checks that it fails. Trips that share a key are all set aside.
+    """
+    staging, gold = read_staging(spark, lake), Gold(spark, lake)
+    # The dimensions are stored first, so that the trips are judged by the very rows that are published.
+    dims = gold.write(dimensions(spark, staging, zone_seed))
+    relations = {table: gold.read(table, version=dims) for table in dims.tables}
+    fact = models.fact_trips(models.stg_trips(staging))
+    judged = checks.with_failed_checks(fact, relations, [c for c in checks.declared_checks() if c.relation == "fact_trips"])
+    part = F.when(F.size("failed_checks") == 0, "fact_trips").otherwise("set_aside_trips")
+    columns = {"fact_trips": models.FACT_COLUMNS, "set_aside_trips": [*models.FACT_COLUMNS, "failed_checks"]}
+    return dims.with_changes(gold.write({}, judged.withColumn("part", part), columns), None)
 
 
 def publish_views(spark: SparkSession, lake: Lake) -> None:
@@ -152,38 +184,42 @@ def publish_views(spark: SparkSession, lake: Lake) -> None:
         read_gold(spark, lake, table).createOrReplaceTempView(table)
 
 
-def read_gold(spark: SparkSession, lake: Lake, table: str, batches: Iterable[Batch] | None = None) -> DataFrame:
-    if table == "fact_trips":
-        return lake_io.read_batches(spark, lake.gold(table), batches).select(*models.FACT_COLUMNS)
-    return spark.read.parquet(lake.gold(table))
+def read_gold(
+    spark: SparkSession, lake: Lake, table: str, batches: Iterable[Batch] | None = None, version: Version | None = None
+) -> DataFrame:
+    """A Gold table as readers see it, or as it is in a ``version`` that is not published."""
+    return Gold(spark, lake).read(table, batches, version)
 
 
-def refresh_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame, reloaded: Iterable[Batch]) -> int:
+def refresh_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame, reloaded: Iterable[Batch]) -> None:
     """After reloading ``reloaded`` batches into staging, rewrite only their fact partitions.
 
     dim_date is rebuilt from all of staging, so it matches a full rebuild.
     """
-    return build_gold(spark, lake, zone_seed, batches=list(reloaded))
+    build_gold(spark, lake, zone_seed, batches=list(reloaded))
 
 
-def gold_relations(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    """The relations the declared checks run over, read from the published lake."""
-    staging = read_staging(spark, lake)
+def gold_relations(spark: SparkSession, lake: Lake, version: Version | None = None) -> dict[str, DataFrame]:
+    """The relations the declared checks run over: staging, and a version of Gold (the published one by default).
+
+    The fact holds every staged trip with its key, so the staged trips' columns are read from
+    there: the key is not computed again, and both uniqueness checks share one grouping.
+    """
+    gold = Gold(spark, lake)
+    version = version or gold.current()
+    fact = gold.read("fact_trips", version=version)
     return {
-        "stg_taxi_trips": staging,
-        "stg_trips": models.stg_trips(staging),
-        "stg_zones": read_gold(spark, lake, "dim_zone"),
-        "fact_trips": read_gold(spark, lake, "fact_trips"),
-        "dim_date": read_gold(spark, lake, "dim_date"),
-        "dim_zone": read_gold(spark, lake, "dim_zone"),
-        "dim_payment": read_gold(spark, lake, "dim_payment"),
-        "dim_vendor": read_gold(spark, lake, "dim_vendor"),
+        "stg_taxi_trips": read_staging(spark, lake),
+        "stg_trips": fact.withColumnRenamed("payment_type_id", "payment_type"),
+        "stg_zones": gold.read("dim_zone", version=version),
+        "fact_trips": fact,
+        **{table: gold.read(table, version=version) for table in ("dim_date", "dim_zone", "dim_payment", "dim_vendor")},
     }
 
 
 def run_quality_suite(relations: dict[str, DataFrame]) -> DataFrame:
-    """The declared checks' failure counts, one row per check."""
-    return checks.run_checks(relations, checks.declared_checks())
+    """The failure counts of the declared checks on ``relations``, one row per check."""
+    return checks.run_checks(relations, [c for c in checks.declared_checks() if c.relation in relations])
 
 
 class QualityCheckFailed(RuntimeError):
@@ -196,3 +232,29 @@ def assert_suite_passes(suite: DataFrame) -> None:
     if failing:
         names = ", ".join(f"{r['test']}({r['relation']}.{r['column_name']})={r['failures']}" for r in failing)
         raise QualityCheckFailed(f"{len(failing)} data checks failed: {names}")
+
+
+def publish_if_sound(
+    spark: SparkSession,
+    lake: Lake,
+    built: Version,
+    replaced: Iterable[Batch] | None = None,
+    fail: bool = True,
+    only: Iterable[str] | None = None,
+) -> DataFrame:
+    """Check a built Gold as it would be published, record the result, and publish it.
+
+    With ``fail``, any failing check raises instead, and readers keep the version they have.
+    ``only`` names the relations to check, by default all.
+    """
+    gold = Gold(spark, lake)
+    replaced = None if replaced is None else list(replaced)
+    candidate = gold.current().with_changes(built, replaced)
+    relations = {name: df for name, df in gold_relations(spark, lake, candidate).items() if only is None or name in only}
+    lake_io.replace_table(run_quality_suite(relations), lake.check_results)
+    suite = spark.read.parquet(lake.check_results)
+    if fail:
+        assert_suite_passes(suite)
+    gold.publish(built, replaced)
+    publish_views(spark, lake)
+    return suite

@@ -148,14 +148,14 @@ def build_stg_trips(spark: SparkSession, root: str) -> DataFrame:
 def build_dim_zone(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Publish the zone dimension from the seed and return it as published."""
     lake = _lake(spark, lake)
-    jobs.publish_dim_zone(lake, trip_sources.read_zones(spark, root))
+    jobs.publish_dim_zone(spark, lake, trip_sources.read_zones(spark, root))
     return jobs.read_gold(spark, lake, "dim_zone")
 
 
 def build_dim_date(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Publish the date dimension over all staged pickups and return it as published."""
     lake = _lake(spark, lake)
-    lake_io.publish_table(Warehouse(spark, root).dim_date, lake.gold("dim_date"))
+    jobs.publish_tables(spark, lake, {"dim_date": Warehouse(spark, root).dim_date})
     return jobs.read_gold(spark, lake, "dim_date")
 
 
@@ -208,18 +208,15 @@ def reconcile_layer_counts(spark: SparkSession, root: str, lake: Lake | None = N
 
 
 def quality_suite(spark: SparkSession, root: str, lake: Lake | None = None, fail: bool = True) -> DataFrame:
-    """The 30 declared checks over the published staging, models and dimensions.
+    """The 30 declared checks over staging and a new Gold, which readers see only after them.
 
-    The result is written to Gold as ``check_results``. After that, a check with
-    failures raises :class:`jobs.QualityCheckFailed`, unless ``fail`` is False.
+    The result is written to the lake's ``check_results``. After that, a check with
+    failures raises :class:`jobs.QualityCheckFailed` and leaves Gold as it was, unless ``fail`` is False.
     """
     lake = _lake(spark, lake)
-    _full_build(spark, root, lake)
-    lake_io.publish_table(jobs.run_quality_suite(jobs.gold_relations(spark, lake)), lake.gold("check_results"))
-    suite = jobs.read_gold(spark, lake, "check_results")
-    if fail:
-        jobs.assert_suite_passes(suite)
-    return suite
+    jobs.clean_batches(trip_sources.read_trips(spark, root), lake)
+    jobs.load_staging(spark, lake)
+    return jobs.publish_if_sound(spark, lake, jobs.write_gold(spark, lake, trip_sources.read_zones(spark, root)), fail=fail)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -227,6 +224,20 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality_suite(spark, root, fail=False)
 
 
+def publish_checked_gold(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Publish Gold from the trips that pass every data check, and return the fact as readers see it.
+
+    The other trips are published beside it as ``set_aside_trips``, each with the checks it fails. The new Gold is
+    checked before readers can see it; if a check fails or the run stops, they keep the earlier one.
+    """
+    lake = _lake(spark, lake)
+    jobs.clean_batches(trip_sources.read_trips(spark, root), lake)
+    jobs.load_staging(spark, lake)
+    built = jobs.write_checked_gold(spark, lake, trip_sources.read_zones(spark, root))
+    jobs.publish_if_sound(spark, lake, built, only=["fact_trips", "dim_date", "dim_zone", "dim_payment", "dim_vendor"])
+    return jobs.read_gold(spark, lake, "fact_trips")
+
+
 def _batch_input(spark: SparkSession, root: str, lake: Lake, year: int, month: int) -> DataFrame:
     """The batch's rows from Bronze when the ingest promoted them, else from the landed tables."""
     frames = []
@@ -253,8 +264,8 @@ def monthly_run(
     """Ingest, clean, load, seed, build and test one batch in order; one summary row.
 
     The batch defaults to the latest batch of the current-layout trips. After a
-    failed ingest no later stage runs. A failing check raises once its result is
-    written to Gold as ``check_results``, unless ``fail_on_checks`` is False.
+    failed ingest no later stage runs. A failing check raises once its result is written to the lake's
+    ``check_results``, and Gold stays as it was, unless ``fail_on_checks`` is False.
     """
     from triplake.plans import ingestion
 
@@ -274,11 +285,8 @@ def monthly_run(
         return spark.createDataFrame([(year, month, status) + (None,) * 7], schema)
     counts = jobs.clean_batches(_batch_input(spark, root, lake, year, month), lake, [(year, month)]).get((year, month))
     jobs.load_staging(spark, lake, [(year, month)])
-    zones = trip_sources.read_zones(spark, root)
-    jobs.publish_dim_zone(lake, zones)
-    jobs.build_gold(spark, lake, zones, [(year, month)])
-    lake_io.publish_table(jobs.run_quality_suite(jobs.gold_relations(spark, lake)), lake.gold("check_results"))
-    suite = jobs.read_gold(spark, lake, "check_results")
+    built = jobs.write_gold(spark, lake, trip_sources.read_zones(spark, root), [(year, month)])
+    suite = jobs.publish_if_sound(spark, lake, built, [(year, month)], fail_on_checks)
     failed_checks = suite.filter(F.col("failures") > 0).count()
     staged = jobs.read_staging(spark, lake, [(year, month)]).count()
     fact = jobs.read_gold(spark, lake, "fact_trips", [(year, month)]).count()
@@ -294,8 +302,6 @@ def monthly_run(
         fact,
         failed_checks,
     )
-    if fail_on_checks and failed_checks:
-        jobs.assert_suite_passes(suite)
     return spark.createDataFrame([row], schema)
 
 
@@ -313,7 +319,7 @@ def load_zone_seed(spark: SparkSession, root: str, lake: Lake | None = None) ->
     lake = _lake(spark, lake)
     files = trip_sources.read_table(spark, root, "zone_seed_files").select("content")
     files.write.mode("overwrite").option("maxRecordsPerFile", 1).text(lake.zone_seed)
-    jobs.publish_dim_zone(lake, trip_sources.read_zone_seed_csv(spark, lake.zone_seed))
+    jobs.publish_dim_zone(spark, lake, trip_sources.read_zone_seed_csv(spark, lake.zone_seed))
     return jobs.read_gold(spark, lake, "dim_zone")
 
 

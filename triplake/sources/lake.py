@@ -6,8 +6,8 @@ Layer tables live under one lake root::
     <root>/cleaned/outcome=valid/year=YYYY/month=MM/         Silver: valid trips
     <root>/cleaned/outcome=quarantined/year=YYYY/month=MM/   quarantine: invalid trips with reasons
     <root>/staging/year=YYYY/month=MM/     staged trips (warehouse input)
-    <root>/gold/fact_trips/year=YYYY/month=MM/
-    <root>/gold/dim_date/ ... one folder per dimension
+    <root>/gold/build-<id>/                the Gold tables that one build has written
+    <root>/gold/_versions/                 which of these folders are current
     <root>/ledger/                         ingest attempts, append-only
 
 Silver and quarantine are the two outcome folders of one cleaned table, so
@@ -78,6 +78,11 @@ class Lake:
         """Runs whose attempts the ledger did not take, with the status that it does not know."""
         return f"{self.root}/refused_runs"
 
+    @property
+    def check_results(self) -> str:
+        """Failures per data check of the last run, also of one that was not published."""
+        return f"{self.root}/check_results"
+
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
@@ -117,7 +122,6 @@ def replace_batch(df: DataFrame, base: str, year: int, month: int) -> None:
 def replace_batches(
     df: DataFrame,
     base: str,
-    batches: Iterable[tuple[int, int]] = (),
     empty_batches: Iterable[tuple[int, int]] = (),
     outer: Iterable[str] = (),
     rebalance: bool = True,
@@ -172,8 +176,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish_table(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Gold table."""
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.schemas import BATCH_COLUMNS, CONFORMED_TRIP_SCHEMA, ZONE_SEED_SCHEMA
@@ -39,17 +39,12 @@ def _find(columns: Iterable[str], name: str) -> str | None:
     return lowered[0] if lowered else None
 
 
-def _nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
-def conform_trips(df: DataFrame, keep_batch: bool = True, nan_as_null: bool = False) -> DataFrame:
+def conform_trips(df: DataFrame, keep_batch: bool = True) -> DataFrame:
     """Project any trip layout onto the conformed columns and types.
 
     Columns are matched by name (exact case first, then ignoring case, which is
     how ``Airport_fee`` becomes ``airport_fee``). Missing columns become NULL and
-    extra columns are dropped. With ``nan_as_null`` (the staging load), NaN
-    doubles become NULL; cleaning keeps them as landed.
+    extra columns are dropped.
     """
     out = []
     for field in CONFORMED_TRIP_SCHEMA.fields:
@@ -58,8 +53,6 @@ def conform_trips(df: DataFrame, keep_batch: bool = True, nan_as_null: bool = Fa
             c = F.lit(None).cast(field.dataType)
         else:
             c = F.col(f"`{src}`").cast(field.dataType)
-            if nan_as_null and field.dataType.typeName() == "double":
-                c = _nan_to_null(c)
         out.append(c.alias(field.name))
     if keep_batch:
         out += [F.col(b).cast("int").alias(b) for b in BATCH_COLUMNS]
