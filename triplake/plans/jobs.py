@@ -58,7 +58,7 @@ def clean_batches(
 
     # Folders that this run had no rows for still hold those of an earlier run, which the run's name tells apart.
     wanted = None if batches is None else set(batches)
-    found = {(r["cleaning_run"] == run, r["batch_year"], r["batch_month"]): r for r in _written_counts(trips.sparkSession, lake, wanted)}
+    found = {(r["cleaning_run"] == run, r["batch_year"], r["batch_month"]): r for r in written_counts(trips.sparkSession, lake, wanted, "cleaning_run")}
     counts = {(y, m): r for (mine, y, m), r in sorted(found.items(), key=lambda x: x[0]) if mine}
     emptied = set(counts) | (wanted or set())
     old = [(y, m, r) for (mine, y, m), r in found.items() if not mine and (y, m) in emptied]
@@ -74,15 +74,15 @@ def clean_batches(
     return counts
 
 
-def _written_counts(spark: SparkSession, lake: Lake, batches: set[Batch] | None) -> list[Row]:
-    """Cleaning counts per batch and run of the Silver and quarantine rows in the lake, from a few of their columns."""
-    columns = "batch_year int, batch_month int, tpep_pickup_datetime timestamp_ntz, payment_type bigint, is_suspicious boolean, cleaning_run string"
+def written_counts(spark: SparkSession, lake: Lake, batches: set[Batch] | None, by: str) -> list[Row]:
+    """Cleaning counts per batch and value of ``by`` (text) of the rows in Silver and quarantine, from a few of their columns."""
+    columns = f"batch_year int, batch_month int, tpep_pickup_datetime timestamp_ntz, payment_type bigint, is_suspicious boolean, {by} string"
     frames = []
     for folder, invalid in ((lake.silver, False), (lake.quarantine, True)):
         leaves = [lake_io.batch_leaf(folder, *b) for b in lake_io.list_batches(spark, folder) if batches is None or b in batches]
         if leaves:
             frames.append(spark.read.schema(columns).parquet(*leaves).withColumn(cleaning.INVALID_FLAG, F.lit(invalid)))
-    return cleaning.cleaning_metrics(reduce(DataFrame.union, frames), "cleaning_run").collect() if frames else []
+    return cleaning.cleaning_metrics(reduce(DataFrame.union, frames), by).collect() if frames else []
 
 
 def read_silver(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:

@@ -310,16 +310,21 @@ def latest_run(spark: SparkSession, root: str) -> DataFrame:
     return monthly_run(spark, root, fail_on_checks=False)
 
 
-def load_zone_seed(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
-    """Publish the zone dimension from the seed's CSV text and return it as published.
+def zone_seed_from_text(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
+    """The zone seed from its CSV text.
 
     The text is put into the lake as a file first, since only a file may have
     fields with line breaks.
     """
-    lake = _lake(spark, lake)
     files = trip_sources.read_table(spark, root, "zone_seed_files").select("content")
     files.write.mode("overwrite").option("maxRecordsPerFile", 1).text(lake.zone_seed)
-    jobs.publish_dim_zone(spark, lake, trip_sources.read_zone_seed_csv(spark, lake.zone_seed))
+    return trip_sources.read_zone_seed_csv(spark, lake.zone_seed)
+
+
+def load_zone_seed(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Publish the zone dimension from the seed's CSV text and return it as published."""
+    lake = _lake(spark, lake)
+    jobs.publish_dim_zone(spark, lake, zone_seed_from_text(spark, root, lake))
     return jobs.read_gold(spark, lake, "dim_zone")
 
 

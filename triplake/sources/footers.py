@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +34,32 @@ def arrow_uri(path: str) -> str:
     return path
 
 
-def _declared(source) -> dict:
-    """What the Parquet footer of ``source`` (an open file or a buffer) declares, or why it can't be read."""
+def located(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path, and the path there."""
+    uri = arrow_uri(path)
+    if uri.startswith("file:"):
+        uri = "/" + uri.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
+
+
+def _declared(source, pages: bool = False) -> dict:
+    """What the Parquet footer of ``source`` (an open file or a buffer) declares, or why it can't be read.
+
+    With ``pages`` the data are decoded too, since a file with a sound footer may still be damaged.
+    """
     import pyarrow.parquet as pq
 
     try:
-        meta = pq.ParquetFile(source).metadata
-        schema = meta.schema.to_arrow_schema()
+        file = pq.ParquetFile(source)
+        schema = file.metadata.schema.to_arrow_schema()
+        for _ in file.iter_batches() if pages else ():
+            pass
     except Exception as exc:  # a corrupt file fails only itself
         return {"read_error": str(exc)}
-    return {"column_names": list(schema.names), "column_types": [str(t) for t in schema.types], "num_rows": int(meta.num_rows)}
-
+    return {"column_names": list(schema.names), "column_types": [str(t) for t in schema.types], "num_rows": int(file.metadata.num_rows)}
 
-def _footer_facts(path: str) -> dict:
-    import pyarrow.fs as pafs
 
+def _footer_facts(path: str, pages: bool) -> dict:
     out = {
         "file_exists": False,
         "size_bytes": None,
@@ -57,10 +69,7 @@ def _footer_facts(path: str) -> dict:
         "read_error": None,
     }
     try:
-        uri = arrow_uri(path)
-        if uri.startswith("file://"):
-            uri = uri[len("file://"):]
-        fs, inner = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
+        fs, inner = located(path)
         info = fs.get_file_info(inner)
     except Exception as exc:  # an unreachable path is reported, not raised
         out["read_error"] = f"{type(exc).__name__}: {exc}"
@@ -74,31 +83,27 @@ def _footer_facts(path: str) -> dict:
         return out
     try:
         with fs.open_input_file(inner) as f:
-            out |= _declared(f)
+            out |= _declared(f, pages)
     except Exception as exc:
         out["read_error"] = str(exc)
     return out
 
 
-def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for rec in pdf.itertuples(index=False):
-            facts = _footer_facts(rec.file_path)
-            rows.append(
-                {"file_path": rec.file_path, "batch_year": rec.batch_year, "batch_month": rec.batch_month, **facts}
-            )
-        yield pd.DataFrame(rows, columns=[f.name for f in FOOTER_SCHEMA.fields])
-
-
-def read_footers(expected: DataFrame) -> DataFrame:
+def read_footers(expected: DataFrame, pages: bool = False) -> DataFrame:
     """Footer facts for every (file_path, batch_year, batch_month) of ``expected``.
 
-    Driven by the expected paths, so absent and zero-byte files appear too.
+    Driven by the expected paths, so absent and zero-byte files appear too. With ``pages``
+    a file counts as readable only if all its data can be decoded.
     """
+
+    def facts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = [{**rec._asdict(), **_footer_facts(rec.file_path, pages)} for rec in pdf.itertuples(index=False)]
+            yield pd.DataFrame(rows, columns=[f.name for f in FOOTER_SCHEMA.fields])
+
     paths = expected.select("file_path", "batch_year", "batch_month")
     # A list of paths is small, so it would be one task; opening files is what takes time.
-    return paths.repartition(expected.sparkSession.sparkContext.defaultParallelism).mapInPandas(_read_footers, FOOTER_SCHEMA)
+    return paths.repartition(expected.sparkSession.sparkContext.defaultParallelism).mapInPandas(facts, FOOTER_SCHEMA)
 
 
 def footers_of(files: DataFrame) -> DataFrame:

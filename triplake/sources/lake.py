@@ -78,6 +78,16 @@ class Lake:
         """Runs whose attempts the ledger did not take, with the status that it does not know."""
         return f"{self.root}/refused_runs"
 
+    @property
+    def landing(self) -> str:
+        """Files that arrived as bytes, under their own names."""
+        return f"{self.root}/landing"
+
+    @property
+    def finished_stages(self) -> str:
+        """What a backfill has finished for each batch, with its counts and times."""
+        return f"{self.root}/finished_stages"
+
     @property
     def check_results(self) -> str:
         """Failures per data check of the last run, also of one that was not published."""

@@ -39,12 +39,12 @@ def _find(columns: Iterable[str], name: str) -> str | None:
     return lowered[0] if lowered else None
 
 
-def conform_trips(df: DataFrame, keep_batch: bool = True) -> DataFrame:
+def conform_trips(df: DataFrame, keep_batch: bool = True, keep: Iterable[str] = ()) -> DataFrame:
     """Project any trip layout onto the conformed columns and types.
 
     Columns are matched by name (exact case first, then ignoring case, which is
     how ``Airport_fee`` becomes ``airport_fee``). Missing columns become NULL and
-    extra columns are dropped.
+    extra columns are dropped, but for those named by ``keep``.
     """
     out = []
     for field in CONFORMED_TRIP_SCHEMA.fields:
@@ -56,7 +56,7 @@ def conform_trips(df: DataFrame, keep_batch: bool = True) -> DataFrame:
         out.append(c.alias(field.name))
     if keep_batch:
         out += [F.col(b).cast("int").alias(b) for b in BATCH_COLUMNS]
-    return df.select(*out)
+    return df.select(*out, *keep)
 
 
 def read_trips(spark: SparkSession, root: str, tables: Iterable[str] = (CURRENT_TRIPS, LEGACY_TRIPS)) -> DataFrame:
