@@ -15,9 +15,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from triplake.plans import checking, ingestion, lakehouse, profiling, reporting, streams
+from triplake.plans import backfill, checking, ingestion, lakehouse, profiling, reporting, streams, summaries
 
-PLAN_MODULES = (reporting, lakehouse, checking, profiling, ingestion, streams)
+PLAN_MODULES = (reporting, lakehouse, checking, profiling, ingestion, streams, backfill, summaries)
 
 
 def available() -> dict[str, Callable]:

@@ -86,7 +86,7 @@ def _ingested(spark: SparkSession, lake: Lake) -> dict[Batch, int]:
     return {(r["year"], r["month"]): r["last_attempt_seq"] for r in rows}
 
 
-def _clean(spark: SparkSession, lake: Lake, files: DataFrame, months: set[Batch]) -> dict:
+def clean_files(spark: SparkSession, lake: Lake, files: DataFrame, months: set[Batch]) -> dict:
     """Clean the trips in the Bronze files of some months; every row keeps the name of its file."""
     mine = lake_io.only_batches(files, months)
     listed = mine.select("file_path", _bronze_file(lake).alias("path"), "batch_year", "batch_month").collect()
@@ -94,7 +94,7 @@ def _clean(spark: SparkSession, lake: Lake, files: DataFrame, months: set[Batch]
     return jobs.clean_batches(trips, lake, months, keep=[FILE_COLUMN])
 
 
-def _landed(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
+def landed(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
     """The files of the table ``landed_files``, put into the lake's landing folder."""
     files = trip_sources.read_table(spark, root, "landed_files")
     land_files(files, lake.landing)
@@ -104,11 +104,11 @@ def _landed(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
 def trace_landed_files(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Ingest a landing folder by its paths and tell for each file why it failed, or how its trips were judged."""
     lake = lake if lake is not None else Lake(lake_root(spark))
-    files = _landed(spark, root, lake)
+    files = landed(spark, root, lake)
     ingest_paths(spark, lake, files, lake.landing)
     months = set(_ingested(spark, lake))
     if months:
-        _clean(spark, lake, files, months)
+        clean_files(spark, lake, files, months)
     found = [(r[FILE_COLUMN], *(r[c] for c in COUNTS)) for r in jobs.written_counts(spark, lake, months, FILE_COLUMN)] if months else []
     counts = spark.createDataFrame(found, ", ".join(["file_path string", *(f"{c} bigint" for c in COUNTS)]))
     promoted = F.coalesce(F.struct("batch_year", "batch_month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months]), F.lit(False)) if months else F.lit(False)
@@ -118,6 +118,19 @@ def trace_landed_files(spark: SparkSession, root: str, lake: Lake | None = None)
     )
 
 
+def redeliver(spark: SparkSession, lake: Lake, files: DataFrame) -> set[Batch]:
+    """Replace months by their files in the landing folder, also those ingested before; returns the months that passed.
+
+    Bronze, Silver, quarantine and staging of other months stay as they are.
+    """
+    verdicts = ingest.batch_audit(ingest_paths(spark, lake, files, lake.landing, finished=()))
+    months = {(r["year"], r["month"]) for r in verdicts.where("audit_status = 'success'").collect()}
+    if months:
+        clean_files(spark, lake, files, months)
+        jobs.load_staging(spark, lake, months)
+    return months
+
+
 class Stages:
     """The finished stages of a backfill, kept in the lake."""
 
@@ -149,7 +162,7 @@ def backfill_months(
     last: if one fails, the run ends in an error and readers keep the Gold they have, unless ``fail_on_checks`` is False.
     """
     lake = lake if lake is not None else Lake(lake_root(spark))
-    files, stages = _landed(spark, root, lake), Stages(spark, lake)
+    files, stages = landed(spark, root, lake), Stages(spark, lake)
     ingest_paths(spark, lake, files, lake.landing)
     ingested = _ingested(spark, lake)
 
@@ -159,7 +172,7 @@ def backfill_months(
         months = waiting[k : k + months_at_once]
         started, uncleaned = _now(), sorted(set(months) & set(stages.pending("cleaned", ingested)))
         if uncleaned:
-            stages.record("cleaned", ingested, uncleaned, started, _clean(spark, lake, files, set(uncleaned)))
+            stages.record("cleaned", ingested, uncleaned, started, clean_files(spark, lake, files, set(uncleaned)))
         started = _now()
         jobs.load_staging(spark, lake, months)
         stages.record("staged", ingested, months, started)

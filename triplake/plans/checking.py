@@ -7,10 +7,16 @@ passes) or a report of the data's own oddities.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from triplake.operators import checks, quality, sketches
+from triplake.operators import checks, models, quality, sketches
+from triplake.plans import jobs
 from triplake.plans.warehouse import Warehouse
 from triplake.schemas import FLEX_FARE_NULL_COLUMNS
+from triplake.session import lake_root
+from triplake.sources import trips as trip_sources
+from triplake.sources.key_register import KeyRegister
+from triplake.sources.lake import Lake
 
 FACT_KEYS = ("trip_id", "vendor_id", "pickup_date_key", "pickup_zone_id", "dropoff_zone_id", "payment_type_id")
 
@@ -71,3 +77,23 @@ def approx_distinct_trip_keys(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_od_pairs(spark: SparkSession, root: str, min_share: float = 0.005) -> DataFrame:
     """Zone pairs carrying at least ``min_share`` of all trips."""
     return sketches.heavy_hitters(Warehouse(spark, root).fact_trips, ["pickup_zone_id", "dropoff_zone_id"], min_share)
+
+
+def keep_key_register(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Check the trip keys of each arriving month against all earlier months through a stored register of keys.
+
+    Months arrive in order. Each reads its own staged trips and meets the register bucket by bucket; earlier trips
+    are not read. Returns the counts of every month, and the keys in the register after it.
+    """
+    lake = lake if lake is not None else Lake(lake_root(spark))
+    months = sorted(jobs.clean_batches(trip_sources.read_trips(spark, root), lake))
+    jobs.load_staging(spark, lake)
+    register = KeyRegister(spark, lake.key_register)
+    rows, held = [], 0
+    for year, month in months:
+        staged = models.stg_trips(jobs.read_staging(spark, lake, [(year, month)]))
+        counts = register.add(staged.select(F.unhex("trip_id").alias("key")), 100 * year + month)
+        held += counts["distinct_keys"] - counts["known_keys"]
+        rows.append((year, month, *counts.values(), held))
+    names = ["trips", "distinct_keys", "repeated_keys", "known_keys", "register_keys"]
+    return spark.createDataFrame(rows, ", ".join(["batch_year int", "batch_month int", *(f"{n} bigint" for n in names)]))

@@ -88,6 +88,15 @@ class Lake:
         """What a backfill has finished for each batch, with its counts and times."""
         return f"{self.root}/finished_stages"
 
+    @property
+    def key_register(self) -> str:
+        """All trip keys seen so far."""
+        return f"{self.root}/key_register"
+
+    def summary(self, name: str) -> str:
+        """A table of summaries per batch, or a report made from them."""
+        return f"{self.root}/summaries/{name}"
+
     @property
     def check_results(self) -> str:
         """Failures per data check of the last run, also of one that was not published."""
