@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -36,6 +37,27 @@ def test_fields_whose_values_recur_stay_variable(spark):
     assert {i for i in texts if kept[i] == texts[i]} == {0, len(notices), len(texts) - 1}
 
 
+def test_one_document_of_very_many_lines(spark):
+    """A made-up log whose lines are all different, and a notice that it shares with others; it recurs within the log."""
+    log = [f"{a} {b} {words(a * 400 + b, 1)[0]}" for a, b in ((k // 300, k % 300) for k in range(100_000))]
+    log = [line.replace("0", "zero").translate(str.maketrans("123456789", "abcdefghi")) for line in log]
+    notice = "This notice may be copied by anyone"
+    texts = {i: f"{words(i, 9)}\n{notice}" for i in range(15)} | {20: "\n".join([notice, *log[:50_000], notice, notice, *log[50_000:], notice])}
+    start = time.monotonic()
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert kept[20] == "\n".join(log) and kept[0] == texts[0] and all(kept[i] == str(words(i, 9)) for i in range(1, 15))
+    assert time.monotonic() - start < 120
+
+
+def test_repeated_ids_with_other_texts_lose_their_own_lines(spark):
+    notice = "This notice may be copied by anyone"
+    texts = [(i, f"{notice}\nown {words(i, 3)}") for i in range(12)]
+    texts += [(5, f"first\nsecond\n{notice}"), (5, "no such line"), (5, None), (None, notice)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    want = [(i, t if i in (0, None) or t is None else "\n".join(x for x in t.split("\n") if x != notice)) for i, t in texts]
+    assert sorted(map(str, map(tuple, line_templates.drop_recurring_lines(docs).collect()))) == sorted(map(str, want))
+
+
 def test_near_copies_are_one_class(spark):
     texts = {}
     for group in range(12):

@@ -18,6 +18,7 @@ that different sentences with the same beginning are not taken for one.
 Null texts stay null; empty lines stay. Rows that repeat a document id are one
 document. A null id belongs to no document, and its text stays as it is. All
 steps are DataFrame operations; lines seen in many documents are counted before they meet.
+Lines are found again by their place in the text, so the work grows with a document's lines, not with their square.
 """
 
 from __future__ import annotations
@@ -52,11 +53,18 @@ def _templates(tokens: DataFrame, min_documents: int, min_constant: float) -> Da
     return lines.join(frequent, "template").select("leaf", "line", "template")
 
 
+def _once(array: Column) -> Column:
+    """An array that is worked out once for a row, however often later expressions index it."""
+    return F.explode(F.array(array))
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = 10, min_constant: float = 0.75) -> DataFrame:
-    """For each document that loses lines, the hashes of those lines: (doc_id, lines)."""
+    """The hashes of the lines that documents lose: (doc_id, line)."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    held = texts.select("doc_id", F.explode(F.array_distinct(_lines(F.col("text")))).alias("line")).select(
+    distinct = F.array_distinct(_lines(F.col("text")))
+    held = texts.select("doc_id", F.posexplode(distinct).alias("place", "line")).select(
         "doc_id",
+        "place",
         F.xxhash64("line").alias("line"),
         F.xxhash64(F.length("line") - F.length(F.replace("line", F.lit(" "))), F.substring_index("line", " ", LEADING_TOKENS)).alias("leaf"),
         (F.trim("line") != "").alias("real"),
@@ -64,19 +72,19 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, min_constant: floa
     held = stored(held, "line-hashes")
 
     # Only leaves with enough documents can hold a recurring template.
-    lines = held.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    lines = held.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place"))
     leaves = lines.groupBy("leaf").agg(F.sum("n").alias("leaf_n")).where(F.col("leaf_n") >= min_documents)
     frequent = lines.join(leaves.select("leaf"), "leaf")
 
-    # One document for each distinct line gives its tokens.
-    wanted = frequent.groupBy("doc_id").agg(F.collect_list(F.struct("line", "leaf", "n")).alias("wanted"))
-    shown = texts.join(wanted, "doc_id").select("wanted", F.explode(F.array_distinct(_lines(F.col("text")))).alias("shown"))
-    match = F.filter("wanted", lambda w: w["line"] == F.xxhash64("shown"))
+    # One document for each distinct line gives its tokens. Rows that repeat its id may have another text.
+    wanted = frequent.groupBy("doc_id").agg(F.collect_list(F.struct("line", "leaf", "n", "place")).alias("wanted"))
+    shown = texts.join(wanted, "doc_id").select("wanted", _once(distinct).alias("all"))
     tokens = (
-        shown.select(F.get(match, F.lit(0)).alias("w"), "shown")
-        .where("w is not null")
-        .dropDuplicates(["w"])
-        .select("w.*", F.split("shown", " ").alias("tokens"))
+        shown.select(F.inline(F.transform("wanted", lambda w: F.struct(w["line"], w["leaf"], w["n"], F.get("all", w["place"]).alias("shown")))))
+        .toDF("line", "leaf", "n", "shown")
+        .where(F.col("line") == F.xxhash64("shown"))
+        .dropDuplicates(["line", "leaf"])
+        .select("line", "leaf", "n", F.split("shown", " ").alias("tokens"))
         .select("line", "leaf", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
         .select("line", "leaf", "n", "size", "place", F.xxhash64("token").alias("token"), (F.col("token") == "<*>").alias("number"))
     )
@@ -96,15 +104,28 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, min_constant: floa
         .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
-    lost = members.join(recurring, "template").where("doc_id != keeper")
-    return lost.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    return members.join(recurring, "template").where("doc_id != keeper").select("doc_id", "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_constant: float = 0.75) -> DataFrame:
     """``docs`` with the recurring lines taken out of ``text``; all rows and other columns stay as they are."""
-    lines, key = free_name(docs, "lines"), free_name(docs, "document")
-    lost = recurring_lines(docs, min_documents, min_constant).select(F.col("doc_id").alias(key), F.col("lines").alias(lines))
-    pairs = F.arrays_zip(F.split("text", "\n").alias("raw"), _lines(F.col("text")).alias("line"))
-    kept = F.filter(pairs, lambda x: ~F.array_contains(lines, F.xxhash64(x["line"])))
-    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda x: x["raw"]), "\n"))
-    return docs.join(lost, F.col("doc_id") == F.col(key), "left").withColumn("text", text).drop(lines, key)
+    lost = stored(recurring_lines(docs, min_documents, min_constant), "lost-lines")
+    # Rows that repeat an id may differ in their text, so a text is named by both.
+    texts = docs.select("doc_id", "text").join(lost.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    hashes = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))
+    places = texts.select("doc_id", F.xxhash64("text").alias("content"), F.posexplode(hashes).alias("place", "line")).join(lost, ["doc_id", "line"])
+    names = {c: free_name(docs, c) for c in ("document", "content", "places", "raw")}
+    places = places.groupBy(F.col("doc_id").alias(names["document"]), F.col("content").alias(names["content"])).agg(
+        F.sort_array(F.collect_list("place")).alias(names["places"])
+    )
+    same = (F.col("doc_id") == F.col(names["document"])) & (F.xxhash64("text") == F.col(names["content"]))
+    joined = docs.join(places, same, "left").select("*", _once(F.split("text", "\n")).alias(names["raw"]))
+    raw, gone = F.col(names["raw"]), F.col(names["places"])
+
+    def between(k: Column) -> Column:
+        """The lines between two that go."""
+        start = F.coalesce(F.get(gone, k - 1) + 1, F.lit(0))
+        return F.slice(raw, start + 1, F.coalesce(F.get(gone, k), F.size(raw)) - start)
+
+    kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), between)), "\n")
+    return joined.withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(kept)).drop(*names.values())
