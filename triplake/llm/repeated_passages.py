@@ -15,7 +15,8 @@ equal representatives. Neighbouring windows mostly share one, so there are few t
 
 Only symbols that occur more than once matter. Where the words around two
 occurrences agree as far as the windows reach, all windows of the later one are repeats. Where they differ,
-at the edges of passages, the windows themselves are compared.
+at the edges of passages, the windows themselves are compared. Passages count as equal if two independent
+hashes of 64 bits agree, so that chance matches are not to be expected in any corpus.
 
 Null and empty texts have no words. Texts shorter than a window lose nothing.
 Rows that repeat an id are one document: a word goes if it goes in any of them.
@@ -56,12 +57,12 @@ def exact_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class Spans:
-    """Hashes of any run of words in a batch of texts."""
+    """Hashes of any run of words in a batch of texts; another ``seed`` gives independent ones."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, seed: int = 0):
         words, self.bounds = exact_words(texts)
         coded = words.dictionary_encode()
-        hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+        hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), hash_key=f"{seed:016d}", categorize=False)
         self.words = _mixed(hashes)[np.asarray(coded.indices)] if len(hashes) else np.zeros(0, np.uint64)
         # Sums of word * BASE ** position; dividing by BASE ** start makes a span's sum independent of its place.
         powers, self.inverses = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(self.words), x)]), dtype=np.uint64) for x in (BASE, INVERSE))
@@ -128,11 +129,11 @@ def representatives(spans: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, starts[first], np.diff(np.append(first, len(starts)))
 
 
-def _later(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which entries have an earlier entry of the same key."""
-    order = np.lexsort((starts, ids, keys))
+def _later(keys: np.ndarray, checks: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which entries have an earlier entry of the same key and check."""
+    order = np.lexsort((starts, ids, checks, keys))
     out = np.zeros(len(keys), bool)
-    out[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+    out[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
     return out
 
 
@@ -150,23 +151,24 @@ def _represented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.searchsorted(spans.bounds, starts, "right") - 1
             ids, own = part.column("doc_id").to_numpy()[text], starts - spans.bounds[text]
             around = spans.hash(starts, starts + counts + WINDOW - 1)
-            repeated = _later(around ^ keys, ids, own)
+            repeated = _later(keys, around, ids, own)
             yield _batch({"symbol": keys, "around": around, "doc_id": ids, "start": own.astype(np.int32), "windows": counts.astype(np.int32), "repeated": repeated})
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every window in the given runs of each document."""
+    """Two hashes of every window in the given runs of each document."""
     for batch in batches:
         for a, b in slices(batch.column("text")):
             part = batch.slice(a, b - a)
-            spans, runs = Spans(part.column("text")), part.column("runs")
+            spans, other, runs = Spans(part.column("text")), Spans(part.column("text"), seed=1), part.column("runs")
             values, per_text = runs.flatten(), np.asarray(pc.list_value_length(runs))
             first, counts = (values.field(k).to_numpy().astype(np.int64) for k in (0, 1))
             text = np.repeat(np.repeat(np.arange(b - a), per_text), counts)
             own = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first, counts)
             start = own + spans.bounds[:-1][text]
-            keys, ids = spans.hash(start, start + WINDOW), part.column("doc_id").to_numpy()[text]
-            yield _batch({"window": keys, "doc_id": ids, "start": own.astype(np.int32), "repeated": _later(keys, ids, own)})
+            keys, checks = (s.hash(start, start + WINDOW) for s in (spans, other))
+            ids = part.column("doc_id").to_numpy()[text]
+            yield _batch({"window": keys, "check": checks, "doc_id": ids, "start": own.astype(np.int32), "repeated": _later(keys, checks, ids, own)})
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -174,8 +176,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     shape = "symbol long, around long, doc_id long, start int, windows int, repeated boolean"
     runs = texts.mapInArrow(_represented, shape)
-    # A symbol has at most one row for each place in a text, so no symbol holds a large share of the rows.
-    seen = F.count(F.when(~F.col("repeated"), 1)).over(Window.partitionBy("symbol"))
+    # Only first occurrences within a batch need to meet those of other batches. The others, which may be very
+    # many of one symbol, stay in any case, so they are dealt to groups of their own.
+    apart = F.when(F.col("repeated"), F.xxhash64("doc_id", "start")).otherwise(0)
+    seen = F.count(F.when(~F.col("repeated"), 1)).over(Window.partitionBy("symbol", apart))
     runs = stored(runs.withColumn("seen", seen).where("repeated or seen > 1").drop("seen"), "repeated-symbols")
 
     place = F.struct("doc_id", "start")
@@ -185,9 +189,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     several = first.groupBy("symbol").agg(F.count("*").alias("n")).where("n > 1").select("symbol")
     edges = first.join(several, "symbol").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.windows")).alias("runs"))
 
-    windows = stored(texts.join(edges, "doc_id").mapInArrow(_windows, "window long, doc_id long, start int, repeated boolean"), "edge-windows")
-    earliest = windows.where("not repeated").groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    late = windows.where("not repeated").join(earliest, "window").where(place != F.col("first"))
+    windows = stored(texts.join(edges, "doc_id").mapInArrow(_windows, "window long, check long, doc_id long, start int, repeated boolean"), "edge-windows")
+    earliest = windows.where("not repeated").groupBy("window", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    late = windows.where("not repeated").join(earliest, ["window", "check"]).where(place != F.col("first"))
 
     one = F.lit(1).alias("windows")
     found = runs.where("repeated").select("doc_id", "start", "windows").unionByName(later.select("doc_id", "start", "windows"))
