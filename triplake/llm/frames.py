@@ -95,14 +95,15 @@ class WordTable:
     def _rows(self, words: pa.Array) -> np.ndarray:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > self.limit:
-            self._clear()
         if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
         return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[np.asarray(coded.indices)]
 
     def expand(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all ``words`` end to end, and how many each word has."""
+        # Only here: the rows of words and of their endings must lie in the same memory.
+        if len(self.known) > self.limit:
+            self._clear()
         coded = words.dictionary_encode()
         cores = pc.utf8_rtrim(coded.dictionary, characters=CLOSING)
         closed = pc.and_(pc.match_substring_regex(cores, f"{LETTER}$"), pc.not_equal(cores, coded.dictionary))
