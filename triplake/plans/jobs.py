@@ -86,7 +86,10 @@ def written_counts(spark: SparkSession, lake: Lake, batches: set[Batch] | None,
 
 
 def read_silver(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:
-    return lake_io.read_batches(spark, lake.silver, batches).select(*silver_columns())
+    """The valid trips, with those that were moved to their month from another month's quarantine."""
+    batches = None if batches is None else set(batches)
+    parts = [p for p in (lake.silver, lake.refiled) if p == lake.silver or lake_io.exists(spark, p)]
+    return reduce(DataFrame.union, [lake_io.read_batches(spark, p, batches).select(*silver_columns()) for p in parts])
 
 
 def read_quarantine(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | None = None) -> DataFrame:
@@ -103,7 +106,7 @@ def load_staging(spark: SparkSession, lake: Lake, batches: Iterable[Batch] | Non
     Creates the staging table when absent. A batch with no Silver rows is
     cleared. Returns the rows now staged per loaded batch.
     """
-    wanted = set(batches) if batches is not None else set(lake_io.list_batches(spark, lake.silver))
+    wanted = set(batches) if batches is not None else {b for p in (lake.silver, lake.refiled) for b in lake_io.list_batches(spark, p)}
     silver = read_silver(spark, lake, wanted)
     rows = {(r["batch_year"], r["batch_month"]): r["count"] for r in silver.groupBy(*BATCH_COLUMNS).count().collect()}
     staged = models.staging_rows(silver)

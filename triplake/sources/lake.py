@@ -5,6 +5,7 @@ Layer tables live under one lake root::
     <root>/bronze/<layout>/year=YYYY/month=MM/               landed trips, unchanged
     <root>/cleaned/outcome=valid/year=YYYY/month=MM/         Silver: valid trips
     <root>/cleaned/outcome=quarantined/year=YYYY/month=MM/   quarantine: invalid trips with reasons
+    <root>/cleaned/outcome=refiled/year=YYYY/month=MM/       Silver too: trips moved here from other months' quarantine
     <root>/staging/year=YYYY/month=MM/     staged trips (warehouse input)
     <root>/gold/build-<id>/                the Gold tables that one build has written
     <root>/gold/_versions/                 which of these folders are current
@@ -56,6 +57,16 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.cleaned}/outcome=quarantined"
 
+    @property
+    def refiled(self) -> str:
+        """Valid trips that were landed under another month, by their own month and the one they came from."""
+        return f"{self.cleaned}/outcome=refiled"
+
+    @property
+    def refiling_plan(self) -> str:
+        """Where a run that has not finished moves the trips in quarantine; empty when it has."""
+        return f"{self.root}/refiling_plan"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
@@ -143,6 +154,7 @@ def replace_batches(
     base: str,
     empty_batches: Iterable[tuple[int, int]] = (),
     outer: Iterable[str] = (),
+    inner: Iterable[str] = (),
     rebalance: bool = True,
 ) -> None:
     """Replace every batch present in ``df`` in one job; clear ``empty_batches``.
@@ -150,7 +162,7 @@ def replace_batches(
     Uses dynamic partition overwrite, so batches absent from ``df`` are untouched.
     ``empty_batches`` are batches the caller processed that produced no rows; their
     old folders are replaced by empty ones. ``outer`` names partition columns
-    above the batch folders (such as the cleaning outcome). The rows are rebalanced on the batch
+    above the batch folders (such as the cleaning outcome), ``inner`` names those below. The rows are rebalanced on the batch
     columns first: adaptive execution then writes files of the advisory size,
     splitting a batch that holds a third of all rows over many tasks and merging
     small batches, instead of every task writing a small file into every batch.
@@ -162,7 +174,7 @@ def replace_batches(
     if rebalance:
         out = out.hint("rebalance", *outer, *PARTITION_COLUMNS)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*outer, *PARTITION_COLUMNS).parquet(base)
+    writer.partitionBy(*outer, *PARTITION_COLUMNS, *inner).parquet(base)
     empty = df.limit(0)
     for y, m in empty_batches:
         replace_batch(empty, base, y, m)
