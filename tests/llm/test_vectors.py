@@ -67,3 +67,25 @@ def test_each_dimension_is_a_group_of_its_own(spark):
         found.setdefault(r.query_id, set()).add(r.vec_id)
     assert set(found) == {0, 20, 40, 60} and {71, 72} <= found[60]
     assert all(len(x) == 5 and {len(rows[i]) for i in x} == {len(rows[q])} for q, x in found.items())
+
+
+def test_missing_and_repeated_ids(spark):
+    rng = np.random.default_rng(2)
+    a, b, c, *others = [rng.standard_normal(16).astype(np.float32).tolist() for _ in range(43)]
+    rows = [(7, a), (7, b), (7, b), (None, a), (9, b), (None, c), (None, c), (20, a), (20, a), (20, others[0])]
+    rows += [(100 + i, x) for i, x in enumerate(others)]
+    frame = spark.createDataFrame([(i, x, 1, 1, "x") for i, x in rows], SCHEMA)
+    links = sorted(((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in vector_links.link_vectors(frame).collect()))
+    assert len(links) == len(rows) and links[:10] == [
+        (0, 1, 0, True), (0, 1, 0, True), (0, 3, 7, False), (7, 2, 7, True), (7, 2, 7, True), (7, 3, 7, True),
+        (9, 2, 7, False), (20, 1, 20, True), (20, 3, 7, False), (20, 3, 7, False),
+    ]
+    found = {}
+    for r in vector_search.search_vectors(frame, k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert set(found) == {20, 100, 120}
+    # Of the three rows with id 20 the least vector counts.
+    least = np.array(min(a, others[0]), float)
+    for vec_id, score in found[20]:
+        assert vec_id not in (None, 20) and score in [float((np.array(x, float) * least).sum()) for i, x in rows if i == vec_id]
+    assert all(len({i for i, _ in answers}) == 5 for answers in found.values())

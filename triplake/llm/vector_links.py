@@ -13,7 +13,8 @@ several filters counts in the first. Identical vectors are compared once and cou
 
 Only vectors of one dimension are compared, with filters of their own for each dimension.
 Vectors that are null, zero, or hold null or non-finite components link with
-nothing, as do vectors without a label.
+nothing, as do vectors without a label. Every row counts as a vector of its own, also if
+its id is missing or repeated.
 """
 
 from __future__ import annotations
@@ -186,12 +187,16 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.998
 
     ``n_links`` counts the other vectors with at least ``cosine``, ``component_id``
     is the smallest id reachable over links, and ``kept`` marks the vector that stands for its component.
+    ``component_id`` is null only where no vector of the component has an id; then all of them are kept.
     ``recall`` is the chance to find a link at exactly that cosine. Filters grow in number with the vectors, so that each
     holds about as many of them at any size.
     """
-    good = vectors.where(usable(F.col("embedding")) & F.col("label").isNotNull()).select("vec_id", "label", "embedding")
+    linkable = usable(F.col("embedding")) & F.col("label").isNotNull()
+    good = vectors.where(linkable).select("vec_id", "label", "embedding")
     sizes = good.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("rows")).where("rows > 1").orderBy("size").collect()
-    copies = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "vectors")
+    copies = good.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("n"))
+    # Ids may repeat, so each distinct vector gets a number, which the stored table keeps.
+    copies = stored(copies.withColumn("id", F.monotonically_increasing_id()), "vectors")
 
     # Filters of different dimensions have different numbers, so their vectors never meet.
     caps, used = {}, 0
@@ -231,10 +236,12 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.998
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("id != other").select(F.col("id").alias("a"), F.col("other").alias("b")))
+    groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
+    names = copies.select("id", "first").join(groups, "id").groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = groups.join(names, "component").select("id", "component_id")
     classes = copies.join(counts, "id", "left").join(groups, "id", "left").select(
-        "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+        "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component_id", "first").alias("component_id")
     )
-    members = good.join(classes, ["label", "embedding"]).select(F.col("vec_id").alias("id"), "n_links", "component_id")
-    out = vectors.select("vec_id").join(members, F.col("vec_id") == F.col("id"), "left")
-    component = F.coalesce("component_id", "vec_id")
-    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+    linked = good.join(classes, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    alone = vectors.where(~linkable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))

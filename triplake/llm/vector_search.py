@@ -14,7 +14,8 @@ indexed apart by length, in steps of a quarter.
 Every block answers every query, blocks of queries against blocks of vectors,
 and a query's best answers of all blocks are merged. A block holds vectors of one
 dimension, and only queries of that dimension meet it. Vectors that are null,
-zero, or hold null or non-finite components take no part.
+zero, or hold null or non-finite components take no part, nor do those without an id. Of rows of one
+dimension that repeat an id, the one with the least vector counts.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.llm.vector_approximation import distinct_rows
 from triplake.llm.vector_links import matrix, usable
 
 PROJECTIONS = 96
@@ -83,7 +85,7 @@ def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: floa
 
     ``share`` is the part of a block that is verified exactly; more of it finds more of the true neighbours.
     """
-    good = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding", F.size("embedding").alias("size"))
+    good = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", "embedding", F.size("embedding").alias("size"))
     counts = {r["size"]: r["rows"] for r in good.groupBy("size").agg(F.count("*").alias("rows")).collect()}
 
     def parts(rows: int) -> Column:
@@ -103,8 +105,7 @@ def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: floa
     def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if rows.num_rows and asked.num_rows:
-            ids, indexed, own = rows["vec_id"].to_numpy(), matrix(rows["embedding"].combine_chunks()), asked["vec_id"].to_numpy()
-            queries = matrix(asked["embedding"].combine_chunks())
+            (ids, indexed), (own, queries) = (distinct_rows(t["vec_id"].to_numpy(), matrix(t["embedding"].combine_chunks())) for t in (rows, asked))
             step = np.floor(np.log(np.linalg.norm(indexed, axis=1)) / np.log(1.25) + 0.5)
             for length in np.unique(step):
                 index = CollisionIndex(ids[step == length], indexed[step == length])
