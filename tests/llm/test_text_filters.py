@@ -83,3 +83,21 @@ def test_every_decided_url_teaches_the_models_once(spark):
     assert counts.sum() == sum(map(len, own))
     _, counts, *_ = model.rejected.levels[0]
     assert counts.sum() == sum(len(u) for u in {u for u, verdict in rows if verdict == "block"})
+
+
+def test_one_url_of_each_kind_is_enough_for_the_models(spark):
+    """Made-up URLs: the others go to the kind that they are like."""
+    urls = ["http://a.org/gardens/roses", "http://a.com/de/zzqqxx", "http://b.net/gardens/roses", "http://b.net/de/zzqqxx"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert [r.verdict for r in url_filter.judge_urls(pages).orderBy("page_id").collect()] == ["allow", "block"] * 2
+    assert [r.verdict for r in url_filter.judge_urls(pages.where("page_id != 1")).orderBy("page_id").collect()] == ["allow"] * 3
+
+
+def test_a_task_may_hold_urls_of_one_kind_only(spark):
+    rows = spark.createDataFrame([("http://a.org/x", "allow")], "url string, verdict string")
+    assert url_filter.context_counts(rows).agg(F.sum("n")).first()[0] == len("http://a.org/x")
+
+
+def test_a_document_without_an_id_is_held_out(spark):
+    docs, labels = documents(spark, {1: "a b"}).withColumn("doc_id", F.lit(None).cast("long")), spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    assert [r.held_out for r in toxicity.toxicity_scores(docs, labels).collect()] == [True]

@@ -13,7 +13,9 @@ The tasks count, and the driver gets the sums, one for each distinct run of
 ``ORDER`` + 1 characters, so the models grow with the variety of the URLs.
 
 Null URLs and those without ``://`` have an empty host and path, fit no rule
-and are blocked. If rules decide no URL of one kind, all others are allowed.
+and are blocked. If rules decide no URL of one kind, there is nothing to compare with, and all others
+are allowed. One URL of each kind is enough for the models; with fewer than five of a kind none is left
+for calibration, and the plain difference decides.
 """
 
 from __future__ import annotations
@@ -80,7 +82,7 @@ def _contexts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = pc.binary_join_element_wise("\0" * ORDER, plain, "")
     sizes = np.asarray(pc.binary_length(padded)).astype(np.int64)
     data = np.frombuffer("".join(padded.to_pylist()).encode(), np.uint8).astype(np.int64)
-    keys = sum(np.concatenate([np.zeros(k, np.int64), data[: len(data) - k]]) << 8 * k for k in range(ORDER + 1))
+    keys = sum(np.concatenate([np.zeros(k, np.int64), data])[: len(data)] << 8 * k for k in range(ORDER + 1))
     ends = np.cumsum(sizes)
     real = np.arange(len(data)) - np.repeat(ends - sizes, sizes) >= ORDER
     return keys[real], sizes - ORDER
@@ -108,6 +110,8 @@ class CharacterModel:
         """The log probability of each character after the characters before it."""
 
         def found(known: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+            if not len(known):
+                return [np.zeros(len(wanted), np.int64) for _ in values]
             at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
             return [np.where(known[at] == wanted, v[at], 0) for v in values]
 
@@ -177,9 +181,9 @@ def fit_url_model(urls: DataFrame, max_sample: int = 1_600) -> UrlModel | None:
     samples = []
     for verdict in ("allow", "block"):
         rows = urls.where(F.col("verdict") == verdict).orderBy(F.xxhash64("url"), "url").limit(5 * max_sample).select("url").toPandas()["url"]
-        if len(rows) < 5:
+        if not len(rows):
             return None
-        samples.append(pa.array(rows.to_numpy()[::5], pa.string()))
+        samples.append(pa.array(rows.to_numpy()[::5][: len(rows) // 5], pa.string()))
     counts = context_counts(urls).toArrow()
     whole, rest = [], []
     for verdict, sample in zip(("allow", "block"), samples):
@@ -189,7 +193,8 @@ def fit_url_model(urls: DataFrame, max_sample: int = 1_600) -> UrlModel | None:
         whole.append(CharacterModel(keys, times))
         rest.append(CharacterModel(np.concatenate([keys, own]), np.concatenate([times, np.full(len(own), -1)])))
     calibrated = UrlModel(*rest)
-    calibrated.calibrate(pa.concat_arrays(samples), np.repeat([1.0, 0.0], [len(x) for x in samples]))
+    if all(map(len, samples)):
+        calibrated.calibrate(pa.concat_arrays(samples), np.repeat([1.0, 0.0], [len(x) for x in samples]))
     return UrlModel(*whole, calibrated.slope, calibrated.shift)
 
 
