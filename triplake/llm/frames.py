@@ -125,11 +125,11 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterable[tuple[int, int]]:
-    """Row ranges of about ``max_bytes`` of text each, so that a batch of long texts stays small in memory."""
+    """Row ranges of about ``max_bytes`` of text each, so that a batch of long texts stays small in memory, and of at most 65,536 rows."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
     start, held = 0, 0
     for i, size in enumerate(sizes.tolist()):
-        if held and held + size > max_bytes:
+        if held and (held + size > max_bytes or i - start == 1 << 16):
             yield start, i
             start, held = i, 0
         held += size + 1

@@ -138,7 +138,8 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, max_terms: int = 5
     """Terms that toxic texts hold more often than others, with the lower bound of their log odds as weight.
 
     The bound is 1.5 standard errors below the estimate, so that a term seen
-    in few texts needs a clearer difference.
+    in few texts needs a clearer difference. The ``max_terms`` terms with the highest bounds are kept,
+    since every task holds the lexicon.
     """
     totals = {bool(r[0]): r[1] for r in labelled.groupBy(F.col(label) == 1).count().collect()}
     toxic, clean = totals.get(True, 0), totals.get(False, 0)
@@ -196,7 +197,8 @@ def fit_toxicity(
     """Fit on the labelled documents, at most ``max_rows`` of them.
 
     Half of the rows teach the lexicon, a quarter the trees and a quarter the
-    calibration, so that no part is judged on texts it has seen.
+    calibration, so that no part is judged on texts it has seen. Only if a quarter would
+    hold fewer than two texts of a kind do all rows teach all parts.
     """
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4))
     chosen = (
@@ -234,8 +236,8 @@ def fit_toxicity(
 
 
 def is_held_out(id_column: str = "doc_id", folds: int = 5) -> Column:
-    """Whether a document belongs to the fold kept out of fitting: its id's CRC-32 is a multiple of ``folds``."""
-    return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == 0
+    """Whether a document belongs to the fold kept out of fitting: its id's CRC-32 is a multiple of ``folds``, or it has no id."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == 0, F.lit(True))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
