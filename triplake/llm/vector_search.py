@@ -2,10 +2,11 @@
 
 Vectors are indexed in blocks. A block keeps its vectors sorted by each of
 ``PROJECTIONS`` random projections. A query opens a window around its own value
-in every sorted array and widens all windows together, doubling a common
+in every sorted array and widens all windows together, by a common
 radius (virtual rehashing). A vector that lies in enough windows becomes a candidate.
-Widening stops when the candidates make up the wanted share of the block;
-their exact inner products decide.
+Widening starts at the radius that a few queries need, and stops when the candidates make up the wanted share of
+the block. Their inner products decide: single precision leaves those that may be among the best, and
+double precision ranks them.
 
 Inner products order like distances once every indexed vector gets one more
 component that brings it to the length of the longest. So that this adds little, vectors are
@@ -31,6 +32,7 @@ from triplake.llm.vector_links import matrix, usable
 PROJECTIONS = 96
 BLOCK = 8192
 QUERY_BLOCK = 2048
+TRIALS = 8
 
 
 class CollisionIndex:
@@ -38,7 +40,8 @@ class CollisionIndex:
         self.ids, self.vectors = ids, vectors
         rng = np.random.default_rng(seed)
         self.axes = rng.standard_normal((vectors.shape[1] + 1, PROJECTIONS))
-        self.longest = longest = np.linalg.norm(vectors, axis=1).max()
+        longest = np.linalg.norm(vectors, axis=1).max()
+        self.rough = (vectors / longest).astype(np.float32)
         rest = np.sqrt(np.maximum(0.0, 1.0 - ((vectors / longest) ** 2).sum(axis=1)))
         values = np.column_stack([vectors / longest, rest]) @ self.axes
         order = np.argsort(values, axis=0, kind="stable")
@@ -52,12 +55,21 @@ class CollisionIndex:
         last = np.column_stack([np.searchsorted(line, c + radius, "right") for line, c in zip(self.sorted, centres.T)])
         return first.astype(self.place.dtype), (last - first).astype(self.place.dtype)
 
+    def radius(self, centre: np.ndarray, wanted: int, needed: int) -> float:
+        """How wide a query's windows must be for ``wanted`` vectors to lie in ``needed`` of them."""
+        gaps = np.abs(np.take_along_axis(self.sorted, self.place.astype(np.int64), axis=1) - centre[:, None])
+        return np.partition(np.partition(gaps, needed - 1, axis=0)[needed - 1], wanted - 1)[wanted - 1]
+
     def nearest(self, queries: np.ndarray, own: np.ndarray, k: int, share: float, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the ids and inner products of the ``k`` best candidates, nearest first, ties to the smaller id."""
         # Only a query's direction matters for the order.
-        centres = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self.axes[:-1]
-        wanted, needed = min(len(self.ids), max(8 * k, int(share * len(self.ids)))), threshold * PROJECTIONS
-        open_, radius = np.arange(len(queries)), 0.35
+        units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        centres, rough_units = units @ self.axes[:-1], units.astype(np.float32)
+        wanted, needed = min(len(self.ids), max(8 * k, int(share * len(self.ids)))), max(1, round(threshold * PROJECTIONS))
+        # Above what single precision can be off by, for two products.
+        slack = (queries.shape[1] + 2) * 2.0**-21
+        open_ = np.arange(len(queries))
+        radius = max([0.1, *(self.radius(c, wanted, needed) for c in centres[:: -(-len(centres) // TRIALS)])])
         out: list = [None] * len(queries)
         while len(open_):
             starts, widths = self.windows(centres[open_], radius)
@@ -73,14 +85,17 @@ class CollisionIndex:
                 if len(at) > 2 * wanted:  # too wide a step: the most collisions first
                     at = np.flatnonzero(counts >= np.partition(counts, -wanted)[-wanted])
                 at = at[self.ids[at] != own[q]]
+                if len(at) > k:
+                    rough = self.rough[at] @ rough_units[q]
+                    at = at[rough >= np.partition(rough, -k)[-k] - slack]
                 scores = (self.vectors[at] * queries[q]).sum(axis=1)
                 best = np.lexsort((self.ids[at], -scores))[:k]
                 out[q] = self.ids[at][best], scores[best]
-            open_, radius = np.array(left, np.int64), 2 * radius
+            open_, radius = np.array(left, np.int64), 1.25 * radius
         return out
 
 
-def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: float = 0.25, threshold: float = 0.5) -> DataFrame:
+def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: float = 0.3, threshold: float = 0.5) -> DataFrame:
     """The ``k`` nearest other vectors of every vector whose id is divisible by ``every``: (query_id, rank, vec_id, score).
 
     ``share`` is the part of a block that is verified exactly; more of it finds more of the true neighbours.
