@@ -95,7 +95,7 @@ class CollisionIndex:
         return out
 
 
-def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: float = 0.3, threshold: float = 0.5) -> DataFrame:
+def search_vectors(vectors: DataFrame, every: int = 20, k: int = 20, share: float = 0.35, threshold: float = 0.5) -> DataFrame:
     """The ``k`` nearest other vectors of every vector whose id is divisible by ``every``: (query_id, rank, vec_id, score).
 
     ``share`` is the part of a block that is verified exactly; more of it finds more of the true neighbours.
