@@ -189,14 +189,14 @@ def block_similarity(left: pa.Array, right: pa.Array, weights: np.ndarray, width
 
 
 def links_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, weights: np.ndarray, least: float, enough: int) -> DataFrame:
-    """Links (a, b) that join different groups within a bucket, from all pairs that lie across groups.
+    """Links (a, b) between groups that share a bucket, from all pairs of documents that lie across groups.
 
-    ``members`` holds (id, bucket), ``groups`` (id, component) and ``texts``
+    ``members`` holds (id, bucket, component), ``groups`` (id, component) and ``texts``
     (id, text, sketch). Buckets with the same main group are worked on together, so a
     pair that shares many buckets is compared once. Each task holds two blocks of bounded size.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    held = members.select("id", "bucket").join(groups, "id").join(sizes, "component")
+    held = members.select("id", "bucket", "component").join(sizes, "component")
     main = held.groupBy("bucket").agg(F.max_by("component", F.struct("size", -F.col("component"))).alias("main"))
     around = held.join(main, "bucket").select("main", "id", "component", (F.col("component") != F.col("main")).alias("apart")).distinct()
     around = stored(around.join(texts.select("id", F.octet_length("text").cast("long").alias("bytes")), "id"), "around-groups")
@@ -211,10 +211,9 @@ def links_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame,
 
     def compare(block: pa.Table) -> pa.Table:
         sides = [block.filter(pc.equal(block["asks"], side)).combine_chunks() for side in (True, False)]
-        a, b = (np.asarray(side["id"]).astype(np.int64) for side in sides)
         group_a, group_b = (np.asarray(side["component"]).astype(np.int64) for side in sides)
         picks = [np.array(side["sketch"].to_pylist(), np.int32).reshape(-1, SAMPLES) for side in sides]
-        same = np.zeros((len(a), len(b)), np.int16)
+        same = np.zeros((len(group_a), len(group_b)), np.int16)
         for k in range(SAMPLES):
             same += picks[0][:, k, None] == picks[1][None, :, k]
         likely = (same >= enough) & (group_a[:, None] != group_b[None, :])
@@ -223,12 +222,18 @@ def links_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame,
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         left, right = (pa.concat_arrays(side["text"].take(pa.array(at)).chunks) for side, at in zip(sides, (rows, columns)))
         i, j = np.nonzero((block_similarity(left, right, weights) >= least) & likely[np.ix_(rows, columns)])
-        found = pd.DataFrame({"a": a[rows[i]], "b": b[columns[j]], "group": group_b[columns[j]]}).drop_duplicates(["a", "group"])
-        return pa.table({"a": found["a"].to_numpy(), "b": found["b"].to_numpy()})
+        joined = np.unique(np.column_stack([group_a[rows[i]], group_b[columns[j]]]), axis=0)
+        return pa.table({"a": joined[:, 0], "b": joined[:, 1]})
 
     return asking.unionByName(asked).join(texts, "id").groupBy("main", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, component) after joining the components that ``links`` (a, b) connect."""
+    merged = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("into"))
+    return stored(groups.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component")), "groups")
+
+
 def _agree(left: Column, right: Column) -> Column:
     """In how many samples two documents agree."""
     same = F.zip_with(left, right, lambda a, b: (a == b).cast("int"))
@@ -264,29 +269,29 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     deviation = (SAMPLES * least * (1 - least)) ** 0.5
     enough = int(SAMPLES * least - 4 * deviation)
     is_lead = F.col("id") == F.col("lead")
-    groups, links = members.select("id").distinct().withColumn("component", F.col("id")), None
+    groups = members.select("id").distinct().withColumn("component", F.col("id"))
+    members = members.withColumn("component", F.col("id"))
     # First the most central member of each bucket leads, then all of a small bucket and a few, by draw, of a large one.
     for leads in (is_lead, ~is_lead & ((F.col("n") <= SMALL) | (F.col("draw") * F.col("n") < LEADERS))):
-        grouped = members.join(groups, "id")
-        chosen = grouped.where(leads).select("bucket", F.col("id").alias("a"), F.col("component").alias("group_a"))
-        pairs = grouped.join(chosen, "bucket").where("component != group_a").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+        chosen = members.where(leads).select("bucket", F.struct("id", "component").alias("leader"))
+        one, other = F.col("leader"), F.struct("id", "component")
+        pairs = members.join(chosen, "bucket").where("component != leader.component").select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+        pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.component").alias("group_a"), F.col("b.component").alias("group_b"))
         pairs = pairs.join(looks.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
         pairs = pairs.join(looks.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        pairs = stored(pairs.where(_agree(F.col("sketch_a"), F.col("sketch_b")) >= enough).select("a", "b"), "pairs")
+        pairs = stored(pairs.where(_agree(F.col("sketch_a"), F.col("sketch_b")) >= enough).drop("sketch_a", "sketch_b"), "pairs")
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        found = stored(both.where(similarity(F.col("text_a"), F.col("text_b"), weights) >= least).select("a", "b"), "links")
-        links = found if links is None else links.unionByName(found)
-        component = connected_components(links)
-        groups = stored(members.select("id").distinct().join(component, "id", "left").withColumn("component", F.coalesce("component", "id")), "groups")
+        found = both.where(similarity(F.col("text_a"), F.col("text_b"), weights) >= least)
+        groups = _merged(groups, found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
         # Only buckets with several groups, and with members that have not led, go on.
-        several = members.join(groups, "id").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = stored(members.where("n > 2").join(several.where("low != high").select("bucket"), "bucket", "left_semi"), "bucket-members")
+        members = members.where("n > 2").drop("component").join(groups, "id")
+        several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        members = stored(members.join(several.select("bucket"), "bucket", "left_semi"), "bucket-members")
     large = members.where(F.col("n") > SMALL)
     if not large.isEmpty():
-        across = links_across_groups(large, groups, texts.join(looks, "id"), weights, least, enough)
-        component = connected_components(links.unionByName(stored(across, "links")))
+        groups = _merged(groups, links_across_groups(large, groups, texts.join(looks, "id"), weights, least, enough))
 
-    classes = first.select("copy", "id").join(component, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
+    classes = first.select("copy", "id").join(groups, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
     found = sketches.select("doc_id", "copy").join(classes, "copy").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     return found.unionByName(docs.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id")))
 
