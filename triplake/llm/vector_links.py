@@ -6,6 +6,8 @@ surely, two ordinary ones rarely. The directions form a product code: the rotate
 space is cut into ``PARTS`` blocks, each with a few random code words, and every
 combination of code words is a direction. A vector's filters are thus found by
 extending partial sums that can still reach the threshold, not by trying all directions.
+Directions that differ in their last code words only are near each other, and a vector that
+exceeds one often exceeds several. Up to ``JOINED`` of them therefore make one filter, which gets the vector once.
 
 Vectors of a filter are compared by matrix products, in blocks, so that a
 filter with very many vectors is spread over many tasks. A pair that shares
@@ -31,6 +33,7 @@ from triplake.llm.components import connected_components
 from triplake.llm.frames import stored
 
 PARTS = 4
+JOINED = 16
 BLOCK = 1024
 
 
@@ -63,7 +66,7 @@ class CapFilters:
         self.threshold = np.quantile(directions(rng.standard_normal((50_000, self.size)))[:, 0], 1 - share)
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and filter numbers of all pairs of a vector and a filter that it exceeds."""
+        """The rows and filter numbers of all pairs of a vector and a filter with a direction that it exceeds."""
         blocks = (units @ self.turn).reshape(len(units), PARTS, -1)
         gains = np.einsum("npk,pwk->pnw", blocks, self.codes)
         best_rest = np.cumsum(gains.max(axis=2)[::-1], axis=0)[::-1]
@@ -75,7 +78,10 @@ class CapFilters:
             reach = total + (best_rest[p + 1][rows][:, None] if p + 1 < PARTS else 0) >= least
             at, word = np.nonzero(reach)
             rows, names, sums = rows[at], names[at] * gains.shape[2] + word, total[at, word]
-        return rows, names
+        # Both come sorted, by row and then by direction.
+        names //= JOINED
+        new = np.append(True, (np.diff(rows) != 0) | (np.diff(names) != 0))[: len(rows)]
+        return rows[new], names[new]
 
 
 class CapTables:
@@ -84,11 +90,11 @@ class CapTables:
     That number is measured on random pairs whose cosine is exactly the bound; nearer pairs are found more often.
     """
 
-    def __init__(self, dimension: int, words: int, cosine: float, recall: float, filters_each: float = 3.0, samples: int = 2000):
+    def __init__(self, dimension: int, words: int, cosine: float, recall: float, filters_each: float = 2.0, samples: int = 2000):
         rng = np.random.default_rng(5)
         a, b = (directions(rng.standard_normal((samples, dimension))) for _ in range(2))
         b = cosine * a + (1 - cosine**2) ** 0.5 * directions(b - (a * b).sum(axis=1, keepdims=True) * a) if dimension > 1 else a
-        self.tables, self.filters, found = [], words**PARTS, np.zeros(samples, bool)
+        self.tables, self.filters, found = [], -(-(words**PARTS) // JOINED), np.zeros(samples, bool)
         while found.mean() < recall:
             table = CapFilters(dimension, words, filters_each, seed=len(self.tables))
             (rows, names), (others, theirs) = table.decode(a), table.decode(b)
@@ -100,14 +106,14 @@ class CapTables:
         return np.concatenate([r for r, _ in parts]), np.concatenate([n + k * self.filters for k, (_, n) in enumerate(parts)])
 
 
-def _linked(a: dict, b: dict, same: bool, cosine: float, number: int) -> np.ndarray:
-    """Which rows of two blocks are linked and share no filter before ``number``."""
+def _linked(a: dict, b: dict, same: bool, cosine: float) -> np.ndarray:
+    """Which rows of two blocks are linked and share no earlier filter."""
     near = a["unit"] @ b["unit"].T >= cosine
     if same:
         near &= np.tri(len(near), k=-1, dtype=bool)
     if not near.any():
         return near
-    earlier = [[f[f < number] for f in x["filters"]] for x in (a, b)]
+    earlier = [x["earlier"] for x in (a, b)]
     known = np.unique(np.concatenate([y for x in earlier for y in x]))
     marks = []
     for lists in earlier:
@@ -139,20 +145,19 @@ def _compare(cosine: float):
         data = {
             "id": rows["id"].to_numpy(), "n": rows["n"].to_numpy(),
             "unit": directions(matrix(rows["vector"].combine_chunks())),
-            "filters": rows["filters"].combine_chunks(),
+            "earlier": rows["earlier"].combine_chunks(),
         }
-        number = rows["filter"][0].as_py()
         same = rows["i"][0].as_py() == rows["j"][0].as_py()
         parts = []
         for s in (0, 0 if same else 1):
             at = np.flatnonzero(side == s)
-            lists = data["filters"].take(pa.array(at))
+            lists = data["earlier"].take(pa.array(at))
             values, ends = lists.flatten().to_numpy(), np.asarray(lists.offsets)
-            parts.append({"id": data["id"][at], "n": data["n"][at], "unit": data["unit"][at], "filters": np.split(values, ends[1:-1] - ends[0])})
+            parts.append({"id": data["id"][at], "n": data["n"][at], "unit": data["unit"][at], "earlier": np.split(values, ends[1:-1] - ends[0])})
         a, b = parts
         if not len(a["id"]) or not len(b["id"]):
             return []
-        near = _linked(a, b, same, cosine, number)
+        near = _linked(a, b, same, cosine)
         if not near.any():
             return []
         out = [(int(i), int(c), int(i)) for x, counts in ((a, near @ b["n"]), (b, a["n"] @ near)) for i, c in zip(x["id"], counts) if c]
@@ -221,7 +226,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.998
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
     coded = stored(copies.withColumn("filters", filters("embedding")), "vector-filters")
-    entries = coded.select("id", "n", F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector"), "filters", F.explode("filters").alias("filter"))
+    entries = coded.select("id", "n", F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector"), "filters", F.posexplode("filters").alias("place", "filter"))
+    entries = entries.withColumn("earlier", F.slice("filters", 1, F.col("place"))).drop("filters", "place")
     sizes = entries.groupBy("label", "filter").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("members")).where("members > 1")
     sizes = stored(sizes.drop("members"), "filter-sizes")
     mine, last = F.pmod(F.xxhash64("id"), "blocks"), F.col("blocks") - 1
