@@ -71,3 +71,15 @@ def test_every_decided_run_appends_its_attempts(spark):
         assert all(x == list(range(x[0], x[0] + len(x))) for x in by_run.values())
         assert {r.run_id for r in spark.read.parquet(lake.refused_runs).collect()} == refused
         assert ingestion.read_ledger(spark, lake.ledger).count() == len(before) + len(got)
+
+
+def test_many_runs_need_few_entries(spark):
+    lake = _lake()
+    rows = [(k, k // 3, 2026, 1 + k % 12, "success", k, None) for k in range(900)]
+    decided = spark.createDataFrame(rows, f"decision_id long, run_id long, {DECIDED}")
+    ingestion.append_runs(spark, lake, decided, NOW, writers=4)
+    ledger = Ledger(spark, lake.ledger)
+    assert len(ledger.commits.numbers()) == 5  # the ledger's start, and one for each writer
+    got = ledger.appended().orderBy("attempt_seq").collect()
+    assert [r.attempt_seq for r in got] == list(range(1, 901))
+    assert all(got[i].run_id == got[i + 2].run_id and got[i].decision_id + 2 == got[i + 2].decision_id for i in range(0, 900, 3))

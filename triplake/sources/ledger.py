@@ -49,10 +49,12 @@ class Ledger:
     def commit(self, run: str, rows: int) -> int:
         """Give the ``rows`` attempts written for ``run`` the next free numbers and show them; returns the first."""
         self.start()
+        taken = self.commits.last()[1]
         while rows:
-            first = json.loads(self.commits.last()[1])["last"] + 1
+            first = json.loads(taken)["last"] + 1
             if self.commits.add(first, json.dumps({"run": run, "first": first, "last": first + rows - 1})):
                 return first
+            taken = self.commits.read(first)  # another writer's, which says where the next range begins
         return 0
 
     def appended(self) -> DataFrame:
