@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import trip, trips_frame
+from tests.conftest import data_dir
 from triplake.operators import checks, cleaning, models, quality
+from triplake.plans import checking
 from triplake.sources.trips import conform_trips
 
 
@@ -118,3 +120,8 @@ def test_failing_suite_fails_the_run(spark):
     with pytest.raises(jobs.QualityCheckFailed, match="unique"):
         jobs.assert_suite_passes(suite)
     jobs.assert_suite_passes(suite.filter("failures = 0"))
+
+
+def test_trips_stay_where_they_are_to_meet_code_tables(spark):
+    found = checking.check_fact_relationships(spark, data_dir("sf0.01"))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import checks, models, quality, sketches
+from triplake.operators.joins import literal_broadcast
 from triplake.plans import jobs
 from triplake.plans.warehouse import Warehouse
 from triplake.schemas import FLEX_FARE_NULL_COLUMNS
@@ -40,7 +41,9 @@ def check_accepted_payment_types(spark: SparkSession, root: str) -> DataFrame:
 def check_fact_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose vendor, date, zone or payment key has no dimension row."""
     w = Warehouse(spark, root)
-    dims = {"dim_vendor": w.dim_vendor, "dim_date": w.dim_date, "dim_zone": w.dim_zone, "dim_payment": w.dim_payment}
+    # Spark takes a table of literals for a huge one, and would move all trips by their vendor to join it.
+    codes = {"dim_vendor": literal_broadcast(w.dim_vendor), "dim_payment": literal_broadcast(w.dim_payment)}
+    dims = {**codes, "dim_date": w.dim_date, "dim_zone": w.dim_zone}
     return checks.fact_relationship_rows(w.fact_trips, dims)
 
 
