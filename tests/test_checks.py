@@ -125,3 +125,12 @@ def test_failing_suite_fails_the_run(spark):
 def test_trips_stay_where_they_are_to_meet_code_tables(spark):
     found = checking.check_fact_relationships(spark, data_dir("sf0.01"))
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_are_equal_in_every_column(spark):
+    rows = [(2026, 6, 1, None, 0.0), (2026, 6, 1, None, -0.0), (2026, 6, None, 1, 0.0), (2026, 6, None, None, None), (2026, 7, 1, None, 0.0)]
+    report = quality.duplicate_row_report(spark.createDataFrame(rows, "batch_year int, batch_month int, a int, b int, c double"))
+    assert sorted(map(tuple, report.collect())) == [(2026, 6, 4, 3, 1, 2), (2026, 7, 1, 1, 0, 1)]
+    # Whole rows are neither moved nor held in memory.
+    moved = [x for x in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x]
+    assert moved and not any("a#" in x for x in moved)

@@ -161,10 +161,15 @@ def zone_quality_scorecard(
 def duplicate_row_report(trips: DataFrame) -> DataFrame:
     """Exact repeated rows per batch (NULL equals NULL); nothing is removed.
 
-    Copies are combined map-side first, so a row repeated millions of times
+    Rows are told apart by 128 bits of hashes over all columns, so that a task holds a few numbers per
+    row and not the row. Copies are combined map-side first, so a row repeated millions of times
     costs one partial row per task.
     """
-    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    values = [c for c in trips.columns if c not in BATCH_COLUMNS]
+    # A hash passes over NULLs, so the places of the NULLs are hashed first.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in values])
+    hashes = [F.xxhash64(F.lit(seed), nulls, *values).alias(f"_hash{seed}") for seed in (1, 2)]
+    copies = trips.select(*BATCH_COLUMNS, *hashes).groupBy(*BATCH_COLUMNS, "_hash1", "_hash2").agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy(*BATCH_COLUMNS).agg(
         F.sum("_copies").alias("input_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
