@@ -129,3 +129,15 @@ def test_register_is_not_moved_and_goes_on(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_a_stored_register_is_never_sorted(spark, tmp_path):
+    keys = spark.range(50).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("key"))
+    register = KeyRegister(spark, str(tmp_path), buckets=6)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = register._met(keys)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in plan and "BuildLeft" in plan and "Sort " not in plan

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +39,25 @@ class KeyRegister:
     def _met(self, keys: DataFrame) -> DataFrame:
         """Each key of a batch with its number of rows and the batch that first brought it, if any has."""
         own = keys.repartition(self.buckets, "key").groupBy("key").agg(F.count("*").alias("rows"))
-        return own.join(self.read(), "key", "left")
+        # The batch's keys are hashed and the stored ones pass by them, so the register is never sorted.
+        return own.hint("shuffle_hash").join(self.read(), "key", "left")
 
     def add(self, keys: DataFrame, batch: int) -> dict[str, int]:
         """Register a batch's keys (column ``key``, repeats allowed) and count how they meet earlier ones.
 
         Adding a batch again adds nothing, and its own keys do not count as known.
         """
-        new = self._met(keys).where("first_batch IS NULL").select("key", F.lit(batch).alias("first_batch"))
-        new.write.insertInto(self.table)
+        met = self._met(keys).persist(StorageLevel.DISK_ONLY)  # read twice: to count, and to store the new keys
+        try:
+            counts = met.agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("trips"),
+                F.count("*").alias("distinct_keys"),
+                F.count_if(F.col("rows") > 1).alias("repeated_keys"),
+                F.count_if(F.col("first_batch") < batch).alias("known_keys"),
+            ).first()
+            new = met.where("first_batch IS NULL").select("key", F.lit(batch).alias("first_batch"))
+            new.write.insertInto(self.table)
+        finally:
+            met.unpersist()
         self.spark.catalog.refreshTable(self.table)
-        counts = self._met(keys).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("trips"),
-            F.count("*").alias("distinct_keys"),
-            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
-            F.count_if(F.col("first_batch") < batch).alias("known_keys"),
-        )
-        return counts.first().asDict()
+        return counts.asDict()
