@@ -13,6 +13,7 @@ from tests.builders import in_batch, trip, trips_frame
 from triplake.operators import models
 from triplake.plans import jobs
 from triplake.sources.gold import Gold
+from triplake.sources import lake as lake_io
 from triplake.sources.lake import Lake
 from triplake.sources.trips import conform_trips
 
@@ -156,3 +157,17 @@ def test_refresh_leaves_other_partitions_untouched(spark, lake):
     assert may == f"{lake.root}/{Gold(spark, lake).current().batches['fact_trips']['2026-05']}"
     june = jobs.read_gold(spark, lake, "fact_trips", [(2026, 6)]).collect()
     assert [r.pickup_datetime.minute for r in june] == [20]
+
+
+def test_cleaning_moves_only_landed_columns(spark, tmp_path, monkeypatch):
+    plans, write = [], lake_io.replace_batches
+
+    def watched(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(lake_io, "replace_batches", watched)
+    lake = Lake(str(tmp_path))
+    jobs.clean_batches(conform_trips(trips_frame(spark, [in_batch(2026, 6), in_batch(2026, 7)])), lake)
+    above, moved = plans[0].split("RebalancePartitions")
+    assert "trip_duration_minutes" in above and "trip_duration_minutes" not in moved

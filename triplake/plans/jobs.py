@@ -41,7 +41,8 @@ def clean_batches(
     :func:`~triplake.operators.cleaning.cleaning_metrics` for each batch that has rows, in batch order.
     ``keep`` names further columns of ``trips`` to store with every row, such as the file it came from.
     """
-    classified = cleaning.classify(only_batches(trips, batches))
+    # The landed columns alone are brought together by batch; what is derived from them never moves.
+    classified = cleaning.classify(only_batches(trips, batches).hint("rebalance", *BATCH_COLUMNS))
     invalid = F.col(cleaning.INVALID_FLAG)
     stamp = F.current_timestamp() if run_at is None else F.lit(run_at).cast("timestamp")
     run = uuid.uuid4().hex
@@ -54,7 +55,7 @@ def clean_batches(
         F.when(invalid, F.lit("quarantined")).otherwise(F.lit("valid")).alias("outcome"),
     )
     # One job writes both outcomes: a single scan of the input, one commit.
-    lake_io.replace_batches(both, lake.cleaned, outer=("outcome",))
+    lake_io.replace_batches(both, lake.cleaned, outer=("outcome",), rebalance=False)
 
     # Folders that this run had no rows for still hold those of an earlier run, which the run's name tells apart.
     wanted = None if batches is None else set(batches)
