@@ -171,3 +171,9 @@ def test_cleaning_moves_only_landed_columns(spark, tmp_path, monkeypatch):
     jobs.clean_batches(conform_trips(trips_frame(spark, [in_batch(2026, 6), in_batch(2026, 7)])), lake)
     above, moved = plans[0].split("RebalancePartitions")
     assert "trip_duration_minutes" in above and "trip_duration_minutes" not in moved
+
+
+def test_stored_batches_are_packed_tightly(spark, tmp_path):
+    jobs.clean_batches(conform_trips(trips_frame(spark, [in_batch(2026, 6)])), Lake(str(tmp_path)))
+    files = [p.name for p in tmp_path.glob("cleaned/outcome=*/*/*/*.parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)

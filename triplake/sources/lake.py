@@ -173,7 +173,8 @@ def replace_batches(
     out = _with_partition_columns(df)
     if rebalance:
         out = out.hint("rebalance", *outer, *PARTITION_COLUMNS)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Trip keys are random hex digits, which zstd halves and the default codec leaves as they are.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
     writer.partitionBy(*outer, *PARTITION_COLUMNS, *inner).parquet(base)
     empty = df.limit(0)
     for y, m in empty_batches:
