@@ -80,3 +80,22 @@ def test_rows_are_told_every_check_they_fail(spark):
              checks.Check("relationships", "t", "code", parent="p", parent_column="id")]
     got = {(r.name, r.code): r.failed_checks for r in checks.with_failed_checks(df, {"p": parent}, rules).collect()}
     assert got == {("a", 1): ["unique(name)"], ("a", 9): ["unique(name)", "relationships(code)"], (None, None): ["not_null(name)"], ("b", 1): []}
+
+
+def test_trips_are_judged_without_being_moved(spark, lake, monkeypatch):
+    zones = _stage(spark, lake, [in_batch(2026, 6), in_batch(2026, 6), in_batch(2026, 7)])
+    plans, write = [], Gold.write
+
+    def watched(gold, tables, fact=None, parts=None):
+        if fact is not None:
+            plans.append(fact._jdf.queryExecution().executedPlan().toString())
+        return write(gold, tables, fact, parts)
+
+    monkeypatch.setattr(Gold, "write", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        jobs.write_checked_gold(spark, lake, zones)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "hashpartitioning(trip_id" not in plans[0] and "SortMergeJoin" not in plans[0]

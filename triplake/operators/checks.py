@@ -8,7 +8,7 @@ check is one aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -244,10 +244,16 @@ def fact_relationship_rows(
     )
 
 
-def with_failed_checks(df: DataFrame, relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def with_failed_checks(
+    df: DataFrame,
+    relations: dict[str, DataFrame],
+    checks: Sequence[Check],
+    stored: Callable[[DataFrame], DataFrame] = lambda shared: shared,
+) -> DataFrame:
     """``df`` with ``failed_checks``: the names of all checks that a row fails, such as ``unique(trip_id)``.
 
-    A row fails a uniqueness check if any other row holds its value, so all holders fail.
+    A row fails a uniqueness check if any other row holds its value, so all holders fail. ``stored`` may keep
+    the shared values (column ``unique_field``) and return them as read back, so that their size is known to the join.
     """
     failed, out = [], df
     for i, c in enumerate(checks):
@@ -258,7 +264,8 @@ def with_failed_checks(df: DataFrame, relations: dict[str, DataFrame], checks: S
             parent = relations[c.parent].select(F.col(c.parent_column).alias(f"_key{i}"), F.lit(True).alias(mark)).distinct()
             out, fails = out.join(parent, key == F.col(f"_key{i}"), "left"), key.isNotNull() & F.col(mark).isNull()
         elif c.test == "unique":
-            shared = unique_failures(df, c.column, hex_key=c.column == "trip_id").select(F.col("unique_field").alias(f"_key{i}"), F.lit(True).alias(mark))
+            shared = stored(unique_failures(df, c.column, hex_key=c.column == "trip_id").select("unique_field"))
+            shared = shared.select(F.col("unique_field").alias(f"_key{i}"), F.lit(True).alias(mark))
             out, fails = out.join(shared, key == F.col(f"_key{i}"), "left"), F.col(mark).isNotNull()
         else:
             raise ValueError(f"cannot judge rows by {c.test!r}")

@@ -25,6 +25,8 @@ from triplake.sources.gold import Gold, Version
 from triplake.sources.lake import Lake, only_batches
 
 Batch = tuple[int, int]
+#: So many keys take about 100 MB of an executor's memory.
+FEW_KEYS = 1_000_000
 
 
 def clean_batches(
@@ -165,7 +167,15 @@ def write_checked_gold(spark: SparkSession, lake: Lake, zone_seed: DataFrame) ->
     dims = gold.write(dimensions(spark, staging, zone_seed))
     relations = {table: gold.read(table, version=dims) for table in dims.tables}
     fact = models.fact_trips(models.stg_trips(staging))
-    judged = checks.with_failed_checks(fact, relations, [c for c in checks.declared_checks() if c.relation == "fact_trips"])
+
+    def stored(shared: DataFrame) -> DataFrame:
+        """Shared keys, counted before the trips meet them: if they are few, they go to the trips and no trip moves."""
+        path = lake.checkpoint(f"shared-keys-{uuid.uuid4().hex}")
+        shared.write.parquet(path)
+        shared = spark.read.parquet(path)
+        return F.broadcast(shared) if shared.count() <= FEW_KEYS else shared
+
+    judged = checks.with_failed_checks(fact, relations, [c for c in checks.declared_checks() if c.relation == "fact_trips"], stored)
     part = F.when(F.size("failed_checks") == 0, "fact_trips").otherwise("set_aside_trips")
     columns = {"fact_trips": models.FACT_COLUMNS, "set_aside_trips": [*models.FACT_COLUMNS, "failed_checks"]}
     return dims.with_changes(gold.write({}, judged.withColumn("part", part), columns), None)
