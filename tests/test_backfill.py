@@ -105,6 +105,19 @@ def test_a_large_file_is_read_in_parts(spark, tmp_path):
     assert {r.source_file for r in got.collect()} == {"large"}
 
 
+def test_small_files_share_their_tasks(spark, tmp_path):
+    listed = [(f"small-{k}", str(tmp_path / f"{k}.parquet"), 2026, 6 + k % 2) for k in range(40)]
+    content = _bytes(spark, [in_batch(2026, 6, fare_amount=7.0), in_batch(2026, 6, fare_amount=8.0)])
+    for _, path, _, _ in listed:
+        with open(path, "wb") as out:
+            out.write(content)
+    got = read_trip_files(spark, listed)
+    tasks = spark.sparkContext.defaultParallelism
+    assert tasks <= got.rdd.getNumPartitions() <= 2 * tasks
+    rows = sorted((r.source_file, r.batch_month, r.fare_amount) for r in got.collect())
+    assert rows == sorted((name, month, fare) for name, _, _, month in listed for fare in (7.0, 8.0))
+
+
 def test_damaged_pages_are_found_on_request(spark, tmp_path):
     name, _, _, content = _months(spark)[3]
     (tmp_path / name).write_bytes(content)

@@ -52,6 +52,16 @@ def test_a_month_without_valid_trips_has_rows(spark):
     assert got[2025, "fare_amount"] == (1, 1.0) and got[2025, "trip_distance"] == got[2026, "fare_amount"] == (0, None) and len(got) == 8
 
 
+def test_trips_are_not_multiplied_for_their_measures(spark):
+    trips = spark.createDataFrame([(2025, 1, 1.0, 2.0, None, 4.0), (2025, 1, 3.0, 2.0, None, 5.0)], "batch_year int, batch_month int, fare_amount double, total_amount double, trip_distance double, trip_duration_minutes double")
+    sketches = summaries.measure_sketches(trips)
+    plan = sketches._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # the plan's last step comes first
+    assert {(r.measure, r.value_count, r.min, r.max) for r in sketches.collect()} == {
+        ("fare_amount", 2, 1.0, 3.0), ("total_amount", 2, 2.0, 2.0), ("trip_distance", 0, None, None), ("trip_duration_minutes", 2, 4.0, 5.0)
+    }
+
+
 def _written(path: str) -> dict[str, float]:
     return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
 

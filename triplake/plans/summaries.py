@@ -42,13 +42,18 @@ def trip_totals(staging: DataFrame) -> DataFrame:
 
 def measure_sketches(staging: DataFrame) -> DataFrame:
     """Count, extremes and sketch of each measure's values per batch, without NULLs."""
-    values = F.explode(F.create_map(*[x for m in MEASURES for x in (F.lit(m), F.col(m))])).alias("measure", "value")
-    return staging.select(*BATCH_COLUMNS, values).groupBy(*BATCH_COLUMNS, "measure").agg(
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"),
-    )
+    # The measures become rows of their own only after they are summed up, so that trips are not multiplied.
+    found = [
+        F.struct(
+            F.lit(m).alias("measure"),
+            F.count(m).alias("value_count"),
+            F.min(m).alias("min"),
+            F.max(m).alias("max"),
+            F.kll_sketch_agg_double(m, SKETCH_SIZE).alias("sketch"),
+        )
+        for m in MEASURES
+    ]
+    return staging.groupBy(*BATCH_COLUMNS).agg(F.array(*found).alias("found")).select(*BATCH_COLUMNS, F.inline("found"))
 
 
 SUMMARIES = {"trip_totals": trip_totals, "measure_sketches": measure_sketches}

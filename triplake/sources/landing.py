@@ -1,7 +1,7 @@
 """Landed trip files, read from their paths.
 
-``read_trip_files`` is a Spark data source that plans its tasks from the files' sizes: a small
-file is one partition, a large one several, each with the row groups that begin in
+``read_trip_files`` is a Spark data source that plans its tasks from the files' sizes: small
+files share a partition, a large one has several, each with the row groups that begin in
 its part of the file. Spark's own reader takes one schema for all files, while
 landed files differ in column order and number types; here every file is matched by name.
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,45 +26,61 @@ from triplake.sources.footers import located
 
 FILE_COLUMN = "source_file"
 PART_BYTES = 256 << 20
-
+#: Opening a file counts as much as reading so many bytes.
+OPEN_BYTES = 4 << 20
 
 TRIP_FILE_SCHEMA = T.StructType([*RAW_TRIP_SCHEMA.fields, T.StructField(FILE_COLUMN, T.StringType())])
 
 
-class FilePart(InputPartition):
+class FilePart(NamedTuple):
     """The row groups of a file that begin from byte ``start`` up to ``end``."""
 
-    def __init__(self, name: str, path: str, year: int, month: int, start: int, end: int):
-        super().__init__((path, start))
-        self.name, self.path, self.batch, self.start, self.end = name, path, (year, month), start, end
+    name: str
+    path: str
+    batch: tuple[int, int]
+    start: int
+    end: int
 
 
 class TripFileReader(DataSourceReader):
-    def __init__(self, schema, files: Sequence[Sequence], part_bytes: int):
-        self.schema, self.files, self.part_bytes = schema, files, part_bytes
+    def __init__(self, schema, files: Sequence[Sequence], part_bytes: int, tasks: int):
+        self.schema, self.files, self.part_bytes, self.tasks = schema, files, part_bytes, tasks
 
-    def partitions(self) -> list[FilePart]:
+    def partitions(self) -> list[InputPartition]:
+        """Parts of files, put together in their order up to ``part_bytes``, or less where that gives fewer than ``tasks``."""
         parts = []
         for name, path, year, month in self.files:
             fs, inner = located(path)
-            size = fs.get_file_info(inner).size or 0
-            cuts = range(0, max(size, 1), self.part_bytes)
-            parts += [FilePart(name, path, year, month, start, start + self.part_bytes) for start in cuts]
-        return parts
-
-    def read(self, partition: FilePart) -> Iterator[pa.RecordBatch]:
+            size = max(fs.get_file_info(inner).size or 0, 1)
+            parts += [FilePart(name, path, (year, month), at, min(at + self.part_bytes, size)) for at in range(0, size, self.part_bytes)]
+        costs = [part.end - part.start + OPEN_BYTES for part in parts]
+        most = min(self.part_bytes, sum(costs) / self.tasks)
+        shared, held = [], most
+        for part, cost in zip(parts, costs):
+            if held + cost > most:
+                shared.append([])
+                held = 0
+            shared[-1].append(part)
+            held += cost
+        return [InputPartition(together) for together in shared]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for part in partition.value:
+            yield from self._trips(part)
+
+    def _trips(self, part: FilePart) -> Iterator[pa.RecordBatch]:
         import pyarrow.parquet as pq
 
         schema = to_arrow_schema(self.schema)
         names = [n for n in schema.names if n not in (*BATCH_COLUMNS, FILE_COLUMN)]
-        fs, inner = located(partition.path)
+        fs, inner = located(part.path)
         with fs.open_input_file(inner) as source:
             file = pq.ParquetFile(source)
             groups = [file.metadata.row_group(g) for g in range(file.num_row_groups)]
             first = [min(g.column(c).dictionary_page_offset or g.column(c).data_page_offset for c in range(g.num_columns)) for g in groups]
-            mine = [g for g, at in enumerate(first) if partition.start <= at < partition.end]
+            mine = [g for g, at in enumerate(first) if part.start <= at < part.end]
             for batch in file.iter_batches(row_groups=mine, columns=names) if mine else ():
-                constant = dict(zip((*BATCH_COLUMNS, FILE_COLUMN), (*partition.batch, partition.name)))
+                constant = dict(zip((*BATCH_COLUMNS, FILE_COLUMN), (*part.batch, part.name)))
                 columns = [
                     pa.repeat(pa.scalar(constant[f.name], f.type), batch.num_rows) if f.name in constant else batch.column(f.name).cast(f.type, safe=False)
                     for f in schema
@@ -82,13 +99,14 @@ class TripFiles(DataSource):
         return TRIP_FILE_SCHEMA
 
     def reader(self, schema) -> TripFileReader:
-        return TripFileReader(schema, json.loads(self.options["files"]), int(self.options.get("partbytes", PART_BYTES)))
+        return TripFileReader(schema, json.loads(self.options["files"]), int(self.options.get("partbytes", PART_BYTES)), int(self.options.get("tasks", 1)))
 
 
 def read_trip_files(spark: SparkSession, files: Sequence[Sequence], part_bytes: int = PART_BYTES) -> DataFrame:
     """The trips in ``files`` (name, path, batch year, batch month), each with its batch and the name of its file."""
     spark.dataSource.register(TripFiles)
-    return spark.read.format("trip_files").option("files", json.dumps([list(f) for f in files])).option("partbytes", part_bytes).load()
+    reader = spark.read.format("trip_files").option("files", json.dumps([list(f) for f in files]))
+    return reader.option("partbytes", part_bytes).option("tasks", spark.sparkContext.defaultParallelism).load()
 
 
 def _written(target: str, write: Callable[[pa.NativeFile], None]) -> None:
